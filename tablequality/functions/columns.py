@@ -98,6 +98,11 @@ def record_key_expr(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
+def trim_white_space(c: Column) -> Column:
+    """``c`` without leading and trailing white space, the non-breaking space included."""
+    return F.regexp_replace(c, r"^[\s\u00A0]+|[\s\u00A0]+$", "")
+
+
 def _nfkc_key(value: str) -> str:
     # NFKC folds full-width letters and turns the non-breaking space into a
     # plain space; strip() then removes all Unicode white space at both ends.

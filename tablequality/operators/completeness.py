@@ -66,13 +66,17 @@ def value_counts(
         row_unit = F.col("pos").isNull() | (F.col("pos") == 0)
     else:
         row_unit = F.lit(True)
-    value = F.col("v").cast("string")
-    if key is not None:
-        value = key(value)
-    long = long.select(*by_cols, "subject", value.alias("value"), row_unit.alias("row_unit"))
-    return long.groupBy(*by_cols, "subject", "value").agg(
+    long = long.select(*by_cols, "subject", F.col("v").cast("string").alias("value"), row_unit.alias("row_unit"))
+    counts = long.groupBy(*by_cols, "subject", "value").agg(
         F.count("value").alias("k"), F.count_if("row_unit").alias("rows")
     )
+    if key is None:
+        return counts
+    # Map keys on the distinct raw values only, then add up the counts per key.
+    keyed = counts.select(*by_cols, "subject", key(F.col("value")).alias("value"), "k", "rows")
+    return keyed.groupBy(*by_cols, "subject", "value").agg(
+        F.sum("k").alias("k"), F.sum("rows").alias("rows")
+    )
 
 
 def learn_profile(counts: DataFrame) -> DataFrame:
