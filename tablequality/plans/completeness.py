@@ -147,3 +147,95 @@ def late_arrival_share(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at")) > F.lit(24 * 3_600_000_000)).cast("double"),
     )
     return score_conditions(df, {"late": late}, by="day").select("day", "a", "b", "x")
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as
+# views under their names.
+
+_DOUBLES = ("temperature", "humidity", "pressure")
+
+
+def _filled_sql(c: str) -> str:
+    check = f"{c} IS NOT NULL AND NOT isnan({c})" if c in _DOUBLES else f"{c} IS NOT NULL"
+    return f"CASE WHEN {check} THEN 1 ELSE 0 END"
+
+
+def _share_sql(items: tuple[str, ...]) -> str:
+    return "(" + " + ".join(_filled_sql(c) for c in items) + f") / {float(len(items))}"
+
+
+RECORD_COMPLETENESS_SQL = (
+    f"SELECT 'table' AS subject, CAST(coalesce(sum({_share_sql(REPORTED_ITEMS)}), 0) AS DOUBLE) AS a, "
+    f"CAST(count(*) AS DOUBLE) AS b, CASE WHEN count(*) > 0 THEN sum({_share_sql(REPORTED_ITEMS)}) / count(*) END AS x "
+    "FROM incoming_readings"
+)
+
+_COMPLETE = " AND ".join(
+    f"{c} IS NOT NULL AND NOT isnan({c})" if c in _DOUBLES else f"{c} IS NOT NULL" for c in REPORTED_ITEMS
+)
+COMPLETE_RECORDS_SQL = (
+    f"SELECT 'table' AS subject, CAST(count(*) FILTER (WHERE {_COMPLETE}) AS DOUBLE) AS a, "
+    f"CAST(count(*) AS DOUBLE) AS b, CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE {_COMPLETE}) / count(*) END AS x "
+    "FROM incoming_readings"
+)
+
+CELL_COMPLETENESS_BY_COLUMN_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS subject, CAST(sum({_filled_sql(c)}) AS DOUBLE) AS a, CAST(count(*) AS DOUBLE) AS b, "
+    f"CASE WHEN count(*) > 0 THEN sum({_filled_sql(c)}) / count(*) END AS x FROM incoming_readings"
+    for c in INCOMING_COLUMNS
+)
+
+LABEL_COMPLETENESS_SQL = (
+    "WITH units AS (SELECT DISTINCT reading_id FROM incoming_readings), "
+    "labelled AS (SELECT DISTINCT reading_id FROM annotations WHERE label IS NOT NULL), "
+    "t AS (SELECT count(*) FILTER (WHERE l.reading_id IS NULL) AS a, count(*) AS b "
+    "FROM units u LEFT JOIN labelled l USING (reading_id)) "
+    "SELECT 'label' AS subject, CAST(a AS DOUBLE) AS a, CAST(b AS DOUBLE) AS b, "
+    "CASE WHEN b > 0 THEN 1 - a / b END AS x FROM t"
+)
+
+ANNOTATOR_LABEL_COMPLETENESS_SQL = (
+    "WITH t AS (SELECT annotator, label, regexp_replace(label, '^[\\s\\x{00A0}\\x{000B}]+|"
+    "[\\s\\x{00A0}\\x{000B}]+$', '', 'g') AS trimmed FROM annotations) "
+    "SELECT annotator, CAST(count(*) FILTER (WHERE label IS NULL OR trimmed = '' OR upper(trimmed) = 'N/A') AS DOUBLE) AS a, "
+    "CAST(count(*) AS DOUBLE) AS b, "
+    "1 - count(*) FILTER (WHERE label IS NULL OR trimmed = '' OR upper(trimmed) = 'N/A') / count(*) AS x "
+    "FROM t GROUP BY annotator"
+)
+
+REGISTERED_DEVICE_SHARE_SQL = (
+    "WITH t AS (SELECT count(*) FILTER (WHERE EXISTS (SELECT 1 FROM devices d WHERE d.device_id = i.device_id "
+    "AND d.installed_at <= i.ts AND (d.retired_at IS NULL OR i.ts < d.retired_at))) AS a, count(*) AS b "
+    "FROM incoming_readings i) "
+    "SELECT 'device_registered' AS subject, CAST(a AS DOUBLE) AS a, CAST(b AS DOUBLE) AS b, "
+    "CASE WHEN b > 0 THEN a / b END AS x FROM t"
+)
+
+_HOURS = "(epoch_us(received_at) - epoch_us(ts)) / 3600000000.0"
+CUSTOM_CONDITION_SQL = (
+    f"WITH c AS (SELECT CASE WHEN received_at IS NULL THEN NULL WHEN {_HOURS} <= 1 THEN 1.0 "
+    f"WHEN {_HOURS} >= 24 THEN 0.0 ELSE (24 - {_HOURS}) / 23 END AS u FROM incoming_readings) "
+    "SELECT 'freshness' AS subject, CAST(coalesce(sum(u), 0) AS DOUBLE) AS a, CAST(count(u) AS DOUBLE) AS b, "
+    "CASE WHEN count(u) > 0 THEN sum(u) / count(u) END AS x FROM c"
+)
+
+RULE_CONFORMANCE_SQL = (
+    "WITH r AS (SELECT received_at >= ts AS arrival_after_measurement, "
+    "CASE WHEN humidity IS NULL THEN NULL WHEN isnan(humidity) THEN false "
+    "ELSE humidity >= 0 AND humidity <= 100 END AS humidity_physical, "
+    "CASE WHEN pressure IS NULL THEN NULL WHEN isnan(pressure) THEN false ELSE pressure >= 800 END AS pressure_hpa "
+    "FROM incoming_readings) " + " UNION ALL ".join(
+        f"SELECT '{n}' AS subject, CAST(count(*) FILTER (WHERE {n}) AS DOUBLE) AS a, CAST(count({n}) AS DOUBLE) AS b, "
+        f"CASE WHEN count({n}) > 0 THEN count(*) FILTER (WHERE {n}) / count({n}) END AS x FROM r"
+        for n in ("arrival_after_measurement", "humidity_physical", "pressure_hpa")
+    )
+)
+
+LATE_ARRIVAL_SHARE_SQL = (
+    "SELECT CAST(ts AS DATE) AS day, "
+    "CAST(count(*) FILTER (WHERE received_at IS NOT NULL AND epoch_us(received_at) - epoch_us(ts) > 86400000000) "
+    "AS DOUBLE) AS a, CAST(count(received_at) AS DOUBLE) AS b, "
+    "CASE WHEN count(received_at) > 0 THEN count(*) FILTER (WHERE received_at IS NOT NULL AND "
+    "epoch_us(received_at) - epoch_us(ts) > 86400000000) / count(received_at) END AS x "
+    "FROM incoming_readings GROUP BY day"
+)

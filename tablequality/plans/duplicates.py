@@ -100,14 +100,18 @@ def device_registry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_per_reading(df: DataFrame) -> DataFrame:
     """One row per reading_id: latest received_at (null oldest), then greatest batch_id.
 
-    ``max_by`` is an ordinary aggregate with a partial step, so a reading id
-    sent many times costs one row per map task before the shuffle.
+    Rows still tied are ordered by their remaining columns, so the result never
+    depends on partitioning. ``max_by`` is an ordinary aggregate with a partial
+    step, so a reading id sent many times costs one row per map task before
+    the shuffle.
     """
     columns = list(INCOMING_COLUMNS)
+    rest = [c for c in columns if c not in ("reading_id", "received_at", "batch_id")]
     order = F.struct(
         F.col("received_at").isNotNull(),
-        F.coalesce(F.col("received_at"), F.lit(0).cast("timestamp").cast("timestamp_ntz")),
+        F.col("received_at"),
         F.col("batch_id"),
+        *[F.col(c) for c in rest],
     )
     latest = df.groupBy("reading_id").agg(F.max_by(F.struct(*columns), order).alias("row"))
     return latest.select("row.*")
@@ -125,3 +129,61 @@ def upsert_curated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     table.replace(merged)
     return table.read()
 
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as
+# views under their names.
+
+_ALL = ", ".join(INCOMING_COLUMNS)
+
+DUPLICATES_PREDICT_SQL = (
+    "SELECT reading_id, batch_id, "
+    f"CASE WHEN row_number() OVER (PARTITION BY {_ALL}) > 1 THEN 1.0 ELSE 0.0 END AS excess "
+    "FROM incoming_readings"
+)
+
+DUPLICATES_SCORE_SQL = (
+    "WITH t AS (SELECT count(*) AS b, (SELECT count(*) FROM (SELECT DISTINCT * FROM incoming_readings)) AS d "
+    "FROM incoming_readings) "
+    "SELECT 'table' AS subject, CAST(b - d AS DOUBLE) AS a, CAST(b AS DOUBLE) AS b, "
+    "CASE WHEN b > 0 THEN (b - d) / b END AS x FROM t"
+)
+
+DUPLICATES_BY_KEY_SQL = (
+    "WITH t AS (SELECT count(*) AS b, count(DISTINCT reading_id) AS d FROM incoming_readings) "
+    "SELECT 'table' AS subject, CAST(b - d AS DOUBLE) AS a, CAST(b AS DOUBLE) AS b, "
+    "CASE WHEN b > 0 THEN (b - d) / b END AS x FROM t"
+)
+
+DUPLICATE_SHARE_BY_BATCH_SQL = (
+    f"WITH g AS (SELECT {_ALL}, count(*) AS g FROM incoming_readings GROUP BY ALL) "
+    "SELECT batch_id, CAST(sum(g - 1) AS DOUBLE) AS a, CAST(sum(g) AS DOUBLE) AS b, sum(g - 1) / sum(g) AS x "
+    "FROM g GROUP BY batch_id"
+)
+
+DUPLICATE_SHARE_BY_DEVICE_SQL = (
+    "SELECT device_id, CAST(count(*) - count(DISTINCT reading_id) AS DOUBLE) AS a, CAST(count(*) AS DOUBLE) AS b, "
+    "(count(*) - count(DISTINCT reading_id)) / count(*) AS x FROM incoming_readings GROUP BY device_id"
+)
+
+CONFLICTING_COPIES_SQL = (
+    "WITH v AS (SELECT " + ", ".join(c for c in INCOMING_COLUMNS if c != "batch_id")
+    + ", count(*) AS g, min(received_at) AS f, max(received_at) AS l FROM incoming_readings GROUP BY ALL) "
+    "SELECT reading_id, CAST(sum(g) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS versions, "
+    "min(f) AS first_received, max(l) AS last_received FROM v GROUP BY reading_id HAVING count(*) >= 2"
+)
+
+DEVICE_REGISTRY_DUPLICATES_SQL = (
+    "WITH k AS (SELECT regexp_replace(upper(regexp_replace(serial_no, '^[\\s\\x{00A0}\\x{000B}]+|"
+    "[\\s\\x{00A0}\\x{000B}]+$', '', 'g')), '^SN-?', 'SN-') AS key FROM devices) "
+    "SELECT 'serial_no' AS subject, CAST(count(*) - count(DISTINCT key) AS DOUBLE) AS a, "
+    "CAST(count(*) AS DOUBLE) AS b, (count(*) - count(DISTINCT key)) / count(*) AS x, "
+    "CAST(count(DISTINCT key) AS BIGINT) AS n_devices FROM k"
+)
+
+UPSERT_CURATED_READINGS_SQL = (
+    f"SELECT {_ALL} FROM (SELECT *, row_number() OVER (PARTITION BY reading_id "
+    "ORDER BY received_at DESC NULLS LAST, batch_id DESC, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in INCOMING_COLUMNS if c not in ("reading_id", "received_at", "batch_id"))
+    + ") AS rn FROM incoming_readings) WHERE rn = 1"
+)

@@ -87,3 +87,57 @@ def detection_recall_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 def inject_outliers(spark: SparkSession, data_dir: str, error_rate: float = 0.1, seed: int = 42) -> DataFrame:
     """A corrupted copy of the trusted readings with exactly a tenth of each column's cells replaced."""
     return inject(trusted(spark, data_dir).select("reading_id", *MEASURED), MEASURED, error_rate, seed)
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as
+# views under their names.
+
+
+def _detection_sql(bounds: str, columns: str) -> str:
+    cells = " UNION ALL ".join(
+        f"SELECT i.reading_id, '{c}' AS subject, "
+        f"coalesce({c} IS NOT NULL AND NOT isnan({c}) AND ({c} < b.{c}_lo OR {c} > b.{c}_hi), false) AS flagged "
+        f"FROM incoming_readings i, bounds b"
+        for c in MEASURED
+    )
+    return (
+        f"WITH bounds AS ({bounds}), cells AS ({cells}), "
+        "inj AS (SELECT DISTINCT reading_id, column_name AS subject FROM injected_cells), "
+        "j AS (SELECT c.subject, c.flagged, inj.reading_id IS NOT NULL AS injected FROM cells c "
+        "LEFT JOIN inj ON inj.reading_id = c.reading_id AND inj.subject = c.subject), "
+        "t AS (SELECT subject, count(*) FILTER (WHERE injected) AS injected, count(*) FILTER (WHERE flagged) AS flagged, "
+        "count(*) FILTER (WHERE flagged AND injected) AS tp, count(*) FILTER (WHERE flagged AND NOT injected) AS fp, "
+        "count(*) FILTER (WHERE injected AND NOT flagged) AS fn FROM j GROUP BY subject) "
+        f"SELECT {columns}, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision, "
+        "CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall FROM t"
+    )
+
+
+_LEARNED_BOUNDS = "SELECT " + ", ".join(
+    f"min({c}) FILTER (WHERE NOT isnan({c})) AS {c}_lo, max({c}) FILTER (WHERE NOT isnan({c})) AS {c}_hi"
+    for c in MEASURED
+) + " FROM trusted_readings"
+
+_DATASHEET_BOUNDS = "SELECT " + ", ".join(
+    f"any_value(low) FILTER (WHERE column_name = '{c}') AS {c}_lo, "
+    f"any_value(high) FILTER (WHERE column_name = '{c}') AS {c}_hi"
+    for c in MEASURED
+) + " FROM range_specs WHERE spec_set = 'datasheet'"
+
+_COUNTS = ", ".join(f"CAST({n} AS BIGINT) AS {n}" for n in ("injected", "flagged", "tp", "fp", "fn"))
+EVALUATE_RANGE_DETECTION_SQL = _detection_sql(_LEARNED_BOUNDS, "subject, " + _COUNTS)
+DETECTION_EVAL_SQL = _detection_sql(
+    _DATASHEET_BOUNDS, "subject, " + ", ".join(f"CAST({n} AS BIGINT) AS {n}" for n in ("tp", "fp", "fn"))
+)
+
+DETECTION_RECALL_BY_KIND_SQL = (
+    f"WITH b AS ({_LEARNED_BOUNDS}), j AS (SELECT l.column_name, l.error_kind, CASE l.column_name "
+    + " ".join(
+        f"WHEN '{c}' THEN coalesce(i.{c} IS NOT NULL AND NOT isnan(i.{c}) AND (i.{c} < b.{c}_lo OR i.{c} > b.{c}_hi), false)"
+        for c in MEASURED
+    )
+    + " ELSE false END AS flagged FROM injected_cells l JOIN incoming_readings i USING (reading_id), b) "
+    "SELECT column_name AS subject, error_kind, CAST(count(*) AS BIGINT) AS injected, "
+    "CAST(count(*) FILTER (WHERE flagged) AS BIGINT) AS caught, "
+    "count(*) FILTER (WHERE flagged) / count(*) AS recall FROM j GROUP BY column_name, error_kind"
+)

@@ -145,3 +145,107 @@ def firmware_occurrence_rollout(spark: SparkSession, data_dir: str) -> DataFrame
     )
     return per_value.unionByName(totals)
 
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as
+# views under their names. Profiles are paired with every scored group, the
+# literal definition of the measure.
+
+
+def _cells(table: str, columns: tuple[str, ...], group: str = "") -> str:
+    extra = f"{group} AS g, " if group else ""
+    return " UNION ALL ".join(
+        f"SELECT {extra}'{c}' AS subject, CAST({c} AS VARCHAR) AS value FROM {table}" for c in columns
+    )
+
+
+def _occurrence_sql(
+    profile: str, table: str, columns: tuple[str, ...], group: str = "", group_name: str = ""
+) -> str:
+    """Occurrence scores of ``table`` against the CTE body ``profile`` (subject, value, proportion)."""
+    g = "g, " if group else ""
+    join_g = " AND k.g = n.g" if group else ""
+    return (
+        f"WITH profile AS ({profile}), cells AS ({_cells(table, columns, group)}), "
+        f"n AS (SELECT {g}subject, count(*) AS n FROM cells GROUP BY ALL), "
+        f"k AS (SELECT {g}subject, value, count(*) AS k FROM cells WHERE value IS NOT NULL GROUP BY ALL), "
+        f"terms AS (SELECT {'n.g, ' if group else ''}n.subject, p.proportion * n.n AS e, coalesce(k.k, 0) AS k "
+        f"FROM n JOIN profile p ON p.subject = n.subject "
+        f"LEFT JOIN k ON k.subject = n.subject AND k.value = p.value{join_g}), "
+        f"scored AS (SELECT {'n.g, ' if group else ''}n.subject, coalesce(sum(least(t.k, t.e)), 0) AS a, "
+        f"coalesce(sum(t.e), 0) AS b FROM n LEFT JOIN terms t ON t.subject = n.subject"
+        f"{' AND t.g = n.g' if group else ''} GROUP BY ALL) "
+        f"SELECT {'g AS ' + group_name + ', ' if group else ''}subject, CAST(a AS DOUBLE) AS a, "
+        f"CAST(b AS DOUBLE) AS b, CASE WHEN b > 0 THEN a / b END AS x FROM scored"
+    )
+
+
+_LEARNED = (
+    "SELECT subject, value, count(*) / any_value(total) AS proportion FROM ("
+    + _cells("trusted_readings", ("site", "status", "firmware"))
+    + ") c, (SELECT count(*) AS total FROM trusted_readings) t WHERE value IS NOT NULL GROUP BY subject, value"
+)
+
+
+def _spec(spec_set: str) -> str:
+    return (
+        "SELECT column_name AS subject, value, proportion FROM occurrence_specs "
+        f"WHERE spec_set = '{spec_set}'"
+    )
+
+
+OCCURRENCE_FIT_SQL = _LEARNED
+OCCURRENCE_SCORE_SQL = _occurrence_sql(_LEARNED, "incoming_readings", ("site", "status", "firmware"))
+OCCURRENCE_SPECIFIED_SQL = _occurrence_sql(_spec("status_expected"), "incoming_readings", ("status",))
+OCCURRENCE_PARTIAL_SQL = _occurrence_sql(
+    f"SELECT * FROM ({_LEARNED}) WHERE subject <> 'status' UNION ALL {_spec('status_expected')}",
+    "incoming_readings",
+    ("site", "status", "firmware"),
+)
+LABEL_OCCURRENCE_SCORE_SQL = _occurrence_sql(_spec("label_expected"), "annotations", ("label",))
+OCCURRENCE_SCORE_DAILY_SQL = (
+    "SELECT day, a, b, x FROM ("
+    + _occurrence_sql(
+        f"SELECT * FROM ({_LEARNED}) WHERE subject = 'status'", "incoming_readings", ("status",),
+        "CAST(ts AS DATE)",
+        "day",
+    )
+    + ")"
+)
+
+TAG_OCCURRENCE_SCORE_SQL = (
+    "WITH tn AS (SELECT count(*) AS n FROM trusted_readings), "
+    "profile AS (SELECT tag AS value, count(*) / any_value(tn.n) AS proportion "
+    "FROM (SELECT unnest(tags) AS tag FROM trusted_readings) t, tn WHERE tag IS NOT NULL GROUP BY tag), "
+    "n AS (SELECT count(*) AS n FROM incoming_readings), "
+    "k AS (SELECT tag AS value, count(*) AS k FROM (SELECT unnest(tags) AS tag FROM incoming_readings) "
+    "WHERE tag IS NOT NULL GROUP BY tag), "
+    "terms AS (SELECT p.proportion * n.n AS e, coalesce(k.k, 0) AS k FROM profile p CROSS JOIN n "
+    "LEFT JOIN k USING (value)) "
+    "SELECT 'tags' AS subject, CAST(coalesce(sum(least(k, e)), 0) AS DOUBLE) AS a, "
+    "CAST(coalesce(sum(e), 0) AS DOUBLE) AS b, "
+    "CASE WHEN sum(e) > 0 THEN sum(least(k, e)) / sum(e) END AS x FROM terms"
+)
+
+OCCURRENCE_SCORE_PER_SPEC_SET_SQL = (
+    "WITH specs AS (SELECT spec_set, column_name AS subject, value, proportion FROM occurrence_specs), "
+    "cells AS (SELECT 'label' AS subject, label AS value, count(*) OVER () AS n FROM annotations "
+    "UNION ALL " + " UNION ALL ".join(
+        f"SELECT '{c}', {c}, count(*) OVER () FROM incoming_readings" for c in ("site", "status", "firmware")
+    ) + "), n AS (SELECT subject, any_value(n) AS n FROM cells GROUP BY subject), "
+    "k AS (SELECT subject, value, count(*) AS k FROM cells WHERE value IS NOT NULL GROUP BY ALL), "
+    "terms AS (SELECT s.spec_set, s.subject, s.proportion * n.n AS e, coalesce(k.k, 0) AS k FROM specs s "
+    "JOIN n USING (subject) LEFT JOIN k ON k.subject = s.subject AND k.value = s.value) "
+    "SELECT spec_set, subject, CAST(sum(least(k, e)) AS DOUBLE) AS a, CAST(sum(e) AS DOUBLE) AS b, "
+    "CASE WHEN sum(e) > 0 THEN sum(least(k, e)) / sum(e) END AS x FROM terms GROUP BY spec_set, subject"
+)
+
+FIRMWARE_OCCURRENCE_ROLLOUT_SQL = (
+    "WITH plan AS (SELECT value, proportion FROM occurrence_specs WHERE spec_set = 'firmware_rollout'), "
+    "n AS (SELECT count(*) AS n FROM incoming_readings), "
+    "k AS (SELECT firmware AS value, count(*) AS k FROM incoming_readings GROUP BY firmware), "
+    "rows AS (SELECT p.value, p.proportion * n.n AS expected, CAST(coalesce(k.k, 0) AS BIGINT) AS observed, "
+    "least(coalesce(k.k, 0), p.proportion * n.n) AS met FROM plan p CROSS JOIN n LEFT JOIN k USING (value)) "
+    "SELECT value, expected, observed, met FROM rows UNION ALL "
+    "SELECT NULL, sum(expected), CAST(sum(observed) AS BIGINT), sum(met) FROM rows"
+)

@@ -196,63 +196,159 @@ def outlier_risk_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _outliers(spark, data_dir, exact=False)
 
 
-# Shared by the oracle queries below: trusted bounds ignoring null and NaN.
-_BOUNDS_SQL = """
-WITH bounds AS (
-  SELECT {cols} FROM trusted_readings
-)"""
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as
+# views under their names. Each states the result independently of the code.
+
+_BOUNDS = "bounds AS (SELECT " + ", ".join(
+    f"min({c}) FILTER (WHERE NOT isnan({c})) AS {c}_lo, max({c}) FILTER (WHERE NOT isnan({c})) AS {c}_hi"
+    for c in MEASURED
+) + " FROM trusted_readings)"
 
 
-def _bounds_cte() -> str:
-    cols = ", ".join(
-        f"min(CASE WHEN NOT isnan({c}) THEN {c} END) AS {c}_lo, max(CASE WHEN NOT isnan({c}) THEN {c} END) AS {c}_hi"
+def _cells(by: str = "", by_name: str = "") -> str:
+    """Measured cells of incoming readings with their trusted bounds, one row per cell."""
+    extra = f"{by} AS {by_name}, " if by else ""
+    return " UNION ALL ".join(
+        f"SELECT {extra}'{c}' AS subject, {c} AS v, {c}_lo AS lo, {c}_hi AS hi FROM incoming_readings, bounds"
         for c in MEASURED
     )
-    return _BOUNDS_SQL.format(cols=cols)
 
 
-def _range_score_sql(op_low: str, op_high: str) -> str:
-    parts = []
-    for c in MEASURED:
-        parts.append(
-            f"SELECT '{c}' AS subject, "
-            f"CAST(count(*) FILTER (WHERE {c} {op_low} {c}_lo AND {c} {op_high} {c}_hi) AS DOUBLE) AS a, "
-            f"CAST(count(*) AS DOUBLE) AS b "
-            f"FROM incoming_readings, bounds WHERE {c} IS NOT NULL AND NOT isnan({c})"
-        )
-    body = " UNION ALL ".join(parts)
-    return f"{_bounds_cte()} SELECT subject, a, b, CASE WHEN b > 0 THEN a / b END AS x FROM ({body})"
+def range_score_sql(inside: str, by: str = "", by_name: str = "") -> str:
+    """Range scores against trusted bounds, optionally per group ``by`` named ``by_name``."""
+    extra = f"{by_name}, " if by else ""
+    in_scope = "v IS NOT NULL AND NOT isnan(v)"
+    return (
+        f"WITH {_BOUNDS}, cells AS ({_cells(by, by_name)}) "
+        f"SELECT {extra}subject, "
+        f"CAST(count(*) FILTER (WHERE {in_scope} AND {inside}) AS DOUBLE) AS a, "
+        f"CAST(count(*) FILTER (WHERE {in_scope}) AS DOUBLE) AS b, "
+        f"CASE WHEN count(*) FILTER (WHERE {in_scope}) > 0 THEN "
+        f"count(*) FILTER (WHERE {in_scope} AND {inside}) / count(*) FILTER (WHERE {in_scope}) END AS x "
+        f"FROM cells GROUP BY {extra}subject"
+    )
 
 
-RANGE_SCORE_SQL = _range_score_sql(">=", "<=")
-RANGE_EXCLUSIVE_SQL = _range_score_sql(">", "<")
+INSIDE = "v >= lo AND v <= hi"
 
-RANGE_FIT_SQL = _bounds_cte() + " " + " UNION ALL ".join(
+RANGE_FIT_SQL = f"WITH {_BOUNDS} " + " UNION ALL ".join(
     f"SELECT '{c}' AS subject, {c}_lo AS low, {c}_hi AS high FROM bounds" for c in MEASURED
 )
 
-RANGE_SCALAR_BOUNDS_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS subject, CAST(count(*) FILTER (WHERE {c} BETWEEN 0 AND 100) AS DOUBLE) AS a, "
-    f"CAST(count(*) AS DOUBLE) AS b, "
-    f"CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE {c} BETWEEN 0 AND 100) / count(*) END AS x "
-    f"FROM incoming_readings WHERE {c} IS NOT NULL AND NOT isnan({c})"
-    for c in ("temperature", "humidity")
-)
-
-RANGE_SCORE_DAILY_SQL = _bounds_cte() + " " + " UNION ALL ".join(
-    f"SELECT CAST(ts AS DATE) AS day, '{c}' AS subject, "
-    f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c}) AND {c} >= {c}_lo AND {c} <= {c}_hi) AS DOUBLE) AS a, "
-    f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c})) AS DOUBLE) AS b, "
-    f"CASE WHEN b > 0 THEN a / b END AS x "
-    f"FROM incoming_readings, bounds GROUP BY ALL"
+RANGE_PREDICT_SQL = f"WITH {_BOUNDS} SELECT reading_id, " + ", ".join(
+    f"CASE WHEN {c} IS NULL OR isnan({c}) THEN NULL WHEN {c} >= {c}_lo AND {c} <= {c}_hi THEN 1.0 ELSE 0.0 END "
+    f"AS {c}_u"
     for c in MEASURED
+) + " FROM incoming_readings, bounds"
+
+RANGE_SCORE_SQL = range_score_sql(INSIDE)
+RANGE_EXCLUSIVE_SQL = range_score_sql("v > lo AND v < hi")
+RANGE_SCORE_BY_DEVICE_SQL = range_score_sql(INSIDE, "device_id", "device_id")
+RANGE_SCORE_DAILY_SQL = range_score_sql(INSIDE, "CAST(ts AS DATE)", "day")
+
+RANGE_SCALAR_BOUNDS_SQL = (
+    "WITH cells AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS subject, {c} AS v FROM incoming_readings" for c in ("temperature", "humidity")
+    ) + ") SELECT subject, "
+    "CAST(count(*) FILTER (WHERE v >= 0 AND v <= 100) AS DOUBLE) AS a, CAST(count(*) AS DOUBLE) AS b, "
+    "CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE v >= 0 AND v <= 100) / count(*) END AS x "
+    "FROM cells WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY subject"
 )
 
-RANGE_SCORE_BY_DEVICE_SQL = RANGE_SCORE_DAILY_SQL.replace("CAST(ts AS DATE) AS day", "device_id")
+
+def _resolved_specs(where: str) -> str:
+    """Range specs with every missing bound filled from the trusted minimum or maximum."""
+    learned = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c}_lo AS t_lo, {c}_hi AS t_hi FROM bounds" for c in MEASURED
+    )
+    return (
+        f"{_BOUNDS}, learned AS ({learned}), specs AS ("
+        "SELECT s.spec_set, s.column_name, coalesce(s.low, l.t_lo) AS low, coalesce(s.high, l.t_hi) AS high, "
+        "s.inclusive, s.low IS NULL AS low_learned, s.high IS NULL AS high_learned "
+        f"FROM range_specs s JOIN learned l USING (column_name) {where})"
+    )
+
+
+def _spec_scores_sql(where: str, columns: str) -> str:
+    cells = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS v FROM incoming_readings" for c in MEASURED)
+    inside = "CASE WHEN inclusive THEN v >= low AND v <= high ELSE v > low AND v < high END"
+    return (
+        f"WITH {_resolved_specs(where)}, cells AS ({cells}), scored AS ("
+        "SELECT spec_set, column_name AS subject, low, high, "
+        f"CAST(count(v) FILTER (WHERE NOT isnan(v) AND {inside}) AS DOUBLE) AS a, "
+        "CAST(count(v) FILTER (WHERE NOT isnan(v)) AS DOUBLE) AS b "
+        "FROM specs JOIN cells USING (column_name) GROUP BY ALL) "
+        f"SELECT {columns}, CASE WHEN b > 0 THEN a / b END AS x FROM scored"
+    )
+
+
+RANGE_COLUMN_BOUNDS_SQL = _spec_scores_sql("WHERE spec_set = 'datasheet'", "subject, low, high, a, b")
+RANGE_PARTIAL_BOUNDS_SQL = _spec_scores_sql("WHERE spec_set = 'partial'", "subject, low, high, a, b")
+RANGE_SCORE_PER_SPEC_SET_SQL = _spec_scores_sql("", "spec_set, subject, low, high, a, b")
+RESOLVE_EXPERT_RANGES_SQL = (
+    f"WITH {_resolved_specs('')} "
+    "SELECT spec_set, column_name, low, high, inclusive, low_learned, high_learned FROM specs"
+)
 
 WORST_DEVICES_TOP10_SQL = (
-    "WITH per AS (" + RANGE_SCORE_BY_DEVICE_SQL + "), dev AS ("
+    f"WITH per AS ({RANGE_SCORE_BY_DEVICE_SQL}), dev AS ("
     "SELECT device_id, sum(a) AS a, sum(b) AS b FROM per GROUP BY device_id HAVING sum(b) >= 100) "
     "SELECT CAST(row_number() OVER (ORDER BY a / b, device_id) AS INTEGER) AS rank, device_id, a, b, a / b AS x "
-    "FROM dev QUALIFY rank <= 10"
+    "FROM dev ORDER BY rank LIMIT 10"
 )
+
+LOCATION_RANGE_SCORE_SQL = (
+    "WITH b AS (SELECT "
+    "min(location.lat) FILTER (WHERE NOT isnan(location.lat)) AS lat_lo, "
+    "max(location.lat) FILTER (WHERE NOT isnan(location.lat)) AS lat_hi, "
+    "min(location.lon) FILTER (WHERE NOT isnan(location.lon)) AS lon_lo, "
+    "max(location.lon) FILTER (WHERE NOT isnan(location.lon)) AS lon_hi FROM trusted_readings), "
+    "cells AS (SELECT 'location.lat' AS subject, location.lat AS v, lat_lo AS lo, lat_hi AS hi "
+    "FROM incoming_readings, b UNION ALL "
+    "SELECT 'location.lon', location.lon, lon_lo, lon_hi FROM incoming_readings, b) "
+    "SELECT subject, CAST(count(v) FILTER (WHERE NOT isnan(v) AND v >= lo AND v <= hi) AS DOUBLE) AS a, "
+    "CAST(count(v) FILTER (WHERE NOT isnan(v)) AS DOUBLE) AS b, "
+    "CASE WHEN count(v) FILTER (WHERE NOT isnan(v)) > 0 THEN "
+    "count(v) FILTER (WHERE NOT isnan(v) AND v >= lo AND v <= hi) / count(v) FILTER (WHERE NOT isnan(v)) END AS x "
+    "FROM cells GROUP BY subject"
+)
+
+DEVICE_PROFILE_RANGE_SCORE_SQL = (
+    "WITH bounds AS (SELECT device_id, " + ", ".join(
+        f"min({c}) FILTER (WHERE NOT isnan({c})) AS {c}_lo, max({c}) FILTER (WHERE NOT isnan({c})) AS {c}_hi"
+        for c in MEASURED
+    ) + " FROM trusted_readings GROUP BY device_id), cells AS (" + " UNION ALL ".join(
+        f"SELECT i.device_id, '{c}' AS subject, i.{c} AS v, b.{c}_lo AS low, b.{c}_hi AS high "
+        f"FROM incoming_readings i LEFT JOIN bounds b USING (device_id)"
+        for c in MEASURED
+    ) + "), scored AS (SELECT device_id, subject, any_value(low) AS low, any_value(high) AS high, "
+    "CASE WHEN any_value(low) IS NOT NULL THEN "
+    "CAST(count(v) FILTER (WHERE NOT isnan(v) AND v >= low AND v <= high) AS DOUBLE) END AS a, "
+    "CAST(count(v) FILTER (WHERE NOT isnan(v)) AS DOUBLE) AS b FROM cells GROUP BY device_id, subject) "
+    "SELECT device_id, subject, low, high, a, b, CASE WHEN b > 0 THEN a / b END AS x FROM scored"
+)
+
+
+def _outlier_sql() -> str:
+    quartiles = ", ".join(
+        f"quantile_cont({c}, 0.25) FILTER (WHERE isfinite({c})) AS {c}_q1, "
+        f"quantile_cont({c}, 0.75) FILTER (WHERE isfinite({c})) AS {c}_q3"
+        for c in MEASURED
+    )
+    fences = " UNION ALL ".join(
+        f"SELECT '{c}' AS subject, {c}_q1 - 1.5 * ({c}_q3 - {c}_q1) AS low, {c}_q3 + 1.5 * ({c}_q3 - {c}_q1) AS high "
+        f"FROM q"
+        for c in MEASURED
+    )
+    cells = " UNION ALL ".join(f"SELECT '{c}' AS subject, {c} AS v FROM incoming_readings" for c in MEASURED)
+    return (
+        f"WITH q AS (SELECT {quartiles} FROM trusted_readings), fences AS ({fences}), cells AS ({cells}), "
+        "scored AS (SELECT subject, any_value(low) AS low, any_value(high) AS high, "
+        "CAST(count(v) FILTER (WHERE NOT isnan(v) AND (v < low OR v > high)) AS DOUBLE) AS a, "
+        "CAST(count(v) FILTER (WHERE NOT isnan(v)) AS DOUBLE) AS b "
+        "FROM cells JOIN fences USING (subject) GROUP BY subject) "
+        "SELECT subject, low, high, a, b, CASE WHEN b > 0 THEN a / b END AS x FROM scored"
+    )
+
+
+OUTLIER_RISK_SQL = _outlier_sql()

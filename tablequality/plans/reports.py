@@ -18,9 +18,12 @@ from pyspark.sql import types as T
 from tablequality.operators.accuracy import RangeAccuracy, RangeModel
 from tablequality.operators.completeness import OccurrenceModel, ValueOccurrence
 from tablequality.operators.consistency import RecordConsistency
-from tablequality.plans.common import INCOMING_COLUMNS, incoming, learned_ranges, trusted
+from tablequality.plans import duplicates as duplicates_sql
+from tablequality.plans import occurrences as occurrences_sql
+from tablequality.plans import ranges as ranges_sql
+from tablequality.plans.common import INCOMING_COLUMNS, incoming, learned_ranges, score_ranges, trusted
 from tablequality.plans.duplicates import excess_copies
-from tablequality.sources.specs import load_range_specs, occurrence_profile
+from tablequality.sources.specs import load_range_specs, occurrence_profile, resolve_ranges
 from tablequality.sources.store import RunLog, VersionedTable, job_folder, new_run_id, write_table
 from tablequality.sources.tables import CATEGORICAL, MEASURED, read_table
 
@@ -142,11 +145,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled report from expert specs: datasheet ranges, expected statuses, reading_id copies."""
     dirty = incoming(spark, data_dir)
     specs = load_range_specs(read_table(spark, data_dir, "range_specs"), ["datasheet"])
-    ranges = [
-        RangeAccuracy([s.column], low=s.low, high=s.high, inclusive=s.inclusive).resolve() for s in specs
-    ]
+    ranges = score_ranges(dirty, resolve_ranges(specs, None)).select(
+        F.lit(RangeAccuracy.iso_id).alias("measure"), "subject", "a", "b", "x",
+        F.lit(RangeAccuracy.orientation).alias("orientation"),
+    )
     expected = occurrence_profile(read_table(spark, data_dir, "occurrence_specs"), "status_expected")
-    parts = [m.score(dirty) for m in ranges]
+    parts = [ranges]
     parts.append(ValueOccurrence(["status"], expected=expected).score(dirty))
     parts.append(RecordConsistency(["reading_id"]).score(dirty))
     out = parts[0].select(*REPORT_COLUMNS)
@@ -272,3 +276,97 @@ def gate_batches(
     rejected = decisions.where(F.col("decision") == "reject").select("batch_id")
     dirty.join(rejected, "batch_id", "left_semi").write.parquet(f"{folder}/quarantine")
     return decisions
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as
+# views under their names. The tier-one parts reuse the reference SQL of the
+# single measures.
+
+_ORIENTED = (
+    ("Acc-I-7", "higher-is-better", ranges_sql.RANGE_SCORE_SQL),
+    ("Com-ML-2", "higher-is-better", occurrences_sql.OCCURRENCE_SCORE_SQL),
+    ("Con-ML-1", "lower-is-better", duplicates_sql.DUPLICATES_SCORE_SQL),
+)
+
+SCORE_INCOMING_READINGS_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, subject, a, b, x, '{o}' AS orientation FROM ({q})" for m, o, q in _ORIENTED
+)
+
+TRUSTED_SELF_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, subject, a, b, x FROM ({q.replace('incoming_readings', 'trusted_readings')})"
+    for m, _, q in _ORIENTED
+)
+
+LEARN_READING_PROFILE_SQL = (
+    f"SELECT 'Acc-I-7' AS measure, subject, CAST(NULL AS VARCHAR) AS value, low, high, "
+    f"CAST(NULL AS DOUBLE) AS proportion FROM ({ranges_sql.RANGE_FIT_SQL}) UNION ALL "
+    f"SELECT 'Com-ML-2', subject, value, NULL, NULL, proportion FROM ({occurrences_sql.OCCURRENCE_FIT_SQL})"
+)
+
+_NUMERIC = ("reading_id", "device_id", "temperature", "humidity", "pressure")
+AUTO_COLUMNS_SQL = (
+    "WITH b AS (SELECT " + ", ".join(
+        f"min({c}) FILTER (WHERE NOT isnan({c})) AS {c}_lo, max({c}) FILTER (WHERE NOT isnan({c})) AS {c}_hi"
+        for c in _NUMERIC
+    ) + " FROM trusted_readings), cells AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS subject, CAST({c} AS DOUBLE) AS v, {c}_lo AS lo, {c}_hi AS hi FROM incoming_readings, b"
+        for c in _NUMERIC
+    ) + ") SELECT 'Acc-I-7' AS measure, subject, "
+    "CAST(count(v) FILTER (WHERE NOT isnan(v) AND v >= lo AND v <= hi) AS DOUBLE) AS a, "
+    "CAST(count(v) FILTER (WHERE NOT isnan(v)) AS DOUBLE) AS b, "
+    "count(v) FILTER (WHERE NOT isnan(v) AND v >= lo AND v <= hi) / count(v) FILTER (WHERE NOT isnan(v)) AS x "
+    "FROM cells GROUP BY subject UNION ALL "
+    f"SELECT 'Com-ML-2', subject, a, b, x FROM ({occurrences_sql.OCCURRENCE_SCORE_SQL}) UNION ALL "
+    f"SELECT 'Con-ML-1', subject, a, b, x FROM ({duplicates_sql.DUPLICATES_SCORE_SQL})"
+)
+
+QUALITY_REPORT_SQL = (
+    "SELECT 'Acc-I-7' AS measure, subject, a, b, x, 'higher-is-better' AS orientation "
+    f"FROM ({ranges_sql.RANGE_COLUMN_BOUNDS_SQL}) UNION ALL "
+    f"SELECT 'Com-ML-2', subject, a, b, x, 'higher-is-better' FROM ({occurrences_sql.OCCURRENCE_SPECIFIED_SQL}) "
+    f"UNION ALL SELECT 'Con-ML-1', subject, a, b, x, 'lower-is-better' FROM ({duplicates_sql.DUPLICATES_BY_KEY_SQL})"
+)
+
+_ALL = ", ".join(INCOMING_COLUMNS)
+_BOUNDS_ROW = "SELECT " + ", ".join(
+    f"min({c}) FILTER (WHERE NOT isnan({c})) AS {c}_lo, max({c}) FILTER (WHERE NOT isnan({c})) AS {c}_hi"
+    for c in MEASURED
+) + " FROM trusted_readings"
+
+
+def _ok(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR isnan({c}) THEN NULL WHEN {c} >= {c}_lo AND {c} <= {c}_hi THEN 1.0 ELSE 0.0 END"
+
+
+FLAG_INCOMING_READINGS_SQL = (
+    f"WITH b AS ({_BOUNDS_ROW}) SELECT reading_id, batch_id, received_at, "
+    + ", ".join(f"{_ok(c)} AS {c}_ok" for c in MEASURED)
+    + f", CASE WHEN row_number() OVER (PARTITION BY {_ALL}) > 1 THEN 1.0 ELSE 0.0 END AS excess_copy "
+    "FROM incoming_readings, b"
+)
+
+QUARANTINE_INCOMING_READINGS_SQL = (
+    f"WITH b AS ({_BOUNDS_ROW}), r AS (SELECT {_ALL}, CASE WHEN "
+    + " OR ".join(f"coalesce({_ok(c)} = 0.0, false)" for c in MEASURED)
+    + f" THEN 'out_of_range' WHEN row_number() OVER (PARTITION BY {_ALL}) > 1 THEN 'duplicate' END AS reason "
+    f"FROM incoming_readings, b) SELECT {_ALL}, reason FROM r WHERE reason IS NOT NULL"
+)
+
+SCORE_NEW_BATCHES_SQL = ranges_sql.range_score_sql(ranges_sql.INSIDE, "batch_id", "batch_id")
+
+RECONCILE_BATCH_COUNTS_SQL = (
+    "WITH a AS (SELECT batch_id, count(*) AS n FROM incoming_readings GROUP BY batch_id) "
+    "SELECT coalesce(b.batch_id, a.batch_id) AS batch_id, b.declared_rows, "
+    "CAST(coalesce(a.n, 0) AS BIGINT) AS actual_rows, b.load_status, b.attempt, "
+    "CASE WHEN b.batch_id IS NULL THEN 'unknown_batch' WHEN coalesce(a.n, 0) = b.declared_rows THEN 'complete' "
+    "WHEN coalesce(a.n, 0) < b.declared_rows THEN 'short' ELSE 'over' END AS verdict "
+    "FROM ingest_batches b FULL OUTER JOIN a ON a.batch_id = b.batch_id"
+)
+
+GATE_BATCHES_SQL = (
+    f"WITH r AS (SELECT batch_id, CASE WHEN sum(b) > 0 THEN sum(a) / sum(b) END AS range_x FROM ("
+    f"{SCORE_NEW_BATCHES_SQL}) GROUP BY batch_id), "
+    f"d AS (SELECT batch_id, x AS dup_x FROM ({duplicates_sql.DUPLICATE_SHARE_BY_BATCH_SQL})) "
+    "SELECT batch_id, range_x, dup_x, CASE WHEN range_x < 0.95 OR dup_x > 0.05 THEN 'reject' ELSE 'accept' END "
+    "AS decision FROM r JOIN d USING (batch_id)"
+)

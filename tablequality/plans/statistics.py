@@ -70,3 +70,69 @@ def sample_tightness(spark: SparkSession, data_dir: str) -> DataFrame:
 def gram_matrix_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gram matrix entries of the measured columns per site (as stored), rows with all values finite."""
     return gram_matrix(incoming(spark, data_dir), MEASURED, by="site").select("site", "col_i", "col_j", "n", "g")
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as
+# views under their names.
+
+CUSTOM_STATISTIC_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS subject, t.m AS mean_trusted, t.s AS sd_trusted, i.m AS mean_incoming, "
+    f"CASE WHEN t.s <> 0 THEN abs(i.m - t.m) / t.s END AS x FROM "
+    f"(SELECT avg({c}) FILTER (WHERE isfinite({c})) AS m, stddev_pop({c}) FILTER (WHERE isfinite({c})) AS s "
+    f"FROM trusted_readings) t, (SELECT avg({c}) FILTER (WHERE isfinite({c})) AS m FROM incoming_readings) i"
+    for c in MEASURED
+)
+
+
+def _freq(table: str) -> str:
+    """Relative frequencies per subject of status and site values and of binned measured values."""
+    bins = " UNION ALL ".join(
+        f"SELECT '{c}' AS subject, CAST(CASE WHEN {c} < {c}_lo THEN 0 WHEN {c} > {c}_hi THEN 11 "
+        f"ELSE least(floor(({c} - {c}_lo) / ({c}_hi - {c}_lo) * 10) + 1, 10) END AS BIGINT)::VARCHAR AS value "
+        f"FROM {table}, edges WHERE {c} IS NOT NULL AND NOT isnan({c})"
+        for c in MEASURED
+    )
+    cats = " UNION ALL ".join(
+        f"SELECT '{c}' AS subject, {c} AS value FROM {table} WHERE {c} IS NOT NULL" for c in ("status", "site")
+    )
+    return (
+        f"SELECT subject, value, count(*) / sum(count(*)) OVER (PARTITION BY subject) AS p "
+        f"FROM ({cats} UNION ALL {bins}) GROUP BY subject, value"
+    )
+
+
+DISTRIBUTION_DISTANCE_SQL = (
+    "WITH edges AS (SELECT " + ", ".join(
+        f"min({c}) FILTER (WHERE NOT isnan({c})) AS {c}_lo, max({c}) FILTER (WHERE NOT isnan({c})) AS {c}_hi"
+        for c in MEASURED
+    ) + " FROM trusted_readings), "
+    f"t AS ({_freq('trusted_readings')}), i AS ({_freq('incoming_readings')}) "
+    "SELECT coalesce(t.subject, i.subject) AS subject, 0.5 * sum(abs(coalesce(t.p, 0) - coalesce(i.p, 0))) AS x "
+    "FROM t FULL OUTER JOIN i ON t.subject = i.subject AND t.value = i.value GROUP BY ALL"
+)
+
+DRIFT_BY_WEEK_SQL = (
+    "WITH t AS (SELECT status, count(*) / sum(count(*)) OVER () AS p FROM trusted_readings "
+    "WHERE status IS NOT NULL GROUP BY status), "
+    "w AS (SELECT CAST(date_trunc('week', ts) AS DATE) AS week, status FROM incoming_readings), "
+    "weeks AS (SELECT week, count(status) AS n FROM w GROUP BY week), "
+    "f AS (SELECT week, status, count(*) / sum(count(*)) OVER (PARTITION BY week) AS p FROM w "
+    "WHERE status IS NOT NULL GROUP BY week, status), "
+    "pairs AS (SELECT weeks.week, t.status FROM weeks, t WHERE weeks.n > 0 UNION "
+    "SELECT week, status FROM f), "
+    "d AS (SELECT pairs.week, 0.5 * sum(abs(coalesce(t.p, 0) - coalesce(f.p, 0))) AS x FROM pairs "
+    "LEFT JOIN t ON t.status = pairs.status LEFT JOIN f ON f.week = pairs.week AND f.status = pairs.status "
+    "GROUP BY pairs.week) "
+    "SELECT weeks.week, CAST(weeks.n AS BIGINT) AS n, d.x FROM weeks LEFT JOIN d USING (week)"
+)
+
+_PAIRS = [(MEASURED[i], MEASURED[j]) for i in range(3) for j in range(i, 3)]
+GRAM_MATRIX_BY_SITE_SQL = (
+    "WITH r AS (SELECT * FROM incoming_readings WHERE "
+    + " AND ".join(f"isfinite({c})" for c in MEASURED)
+    + ") " + " UNION ALL ".join(
+        f"SELECT site, '{a}' AS col_i, '{b}' AS col_j, CAST(count(*) AS BIGINT) AS n, sum({a} * {b}) AS g "
+        f"FROM r GROUP BY site"
+        for a, b in _PAIRS
+    )
+)

@@ -20,7 +20,7 @@ def build_session(
     checkpoint_dir: str | None = None,
     driver_memory: str = "8g",
 ) -> SparkSession:
-    """Create or get a session; sets a checkpoint folder only when none is configured."""
+    """Create or get a session; uses a temporary checkpoint folder only when none is configured."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -33,11 +33,12 @@ def build_session(
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", driver_memory)
     )
+    if checkpoint_dir is not None:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir is None and not spark.conf.get("spark.checkpoint.dir", None):
-        checkpoint_dir = tempfile.mkdtemp(prefix="tablequality-")
     if checkpoint_dir is not None:
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    elif not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablequality-"))
     return spark

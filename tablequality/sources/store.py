@@ -31,16 +31,20 @@ from pyspark.sql import types as T
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a temporary one only in local mode."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    """The session's shared checkpoint folder; a temporary one only in local mode.
+
+    ``spark.checkpoint.dir`` is fixed when the session starts, so a folder set
+    here goes to the SparkContext, whose checkpoint folder is then used.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="tablequality-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablequality-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:

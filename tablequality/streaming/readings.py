@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablequality.operators.completeness import ValueOccurrence, score_counts
+from tablequality.plans.occurrences import OCCURRENCE_SCORE_DAILY_SQL
+from tablequality.plans.ranges import INSIDE, range_score_sql
 from tablequality.plans.common import INCOMING_COLUMNS, learned_ranges, trusted
 from tablequality.sources.store import RunLog, job_folder
 from tablequality.sources.tables import MEASURED, SCHEMAS
@@ -192,3 +194,28 @@ def stream_status_occurrence_daily(spark: SparkSession, data_dir: str) -> DataFr
     scored = score_counts(spark, counts, profile, ["status"], by=["day"])
     return scored.select("day", "a", "b", "x")
 
+
+
+# Reference SQL (DuckDB) for the final state of the streams above, equal to
+# the batch answer, over the tables registered as views under their names.
+
+STREAM_RANGE_SCORE_HOURLY_SQL = range_score_sql(INSIDE, "date_trunc('hour', ts)", "window_start")
+
+STREAM_STATUS_OCCURRENCE_DAILY_SQL = OCCURRENCE_SCORE_DAILY_SQL
+
+STREAM_DEDUPE_READINGS_SQL = (
+    f"SELECT {', '.join(INCOMING_COLUMNS)} FROM (SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY pos) "
+    "AS rn FROM (SELECT *, row_number() OVER () AS pos FROM incoming_readings)) WHERE rn = 1"
+)
+
+STREAM_OUT_OF_RANGE_ROWS_SQL = (
+    "WITH b AS (SELECT " + ", ".join(
+        f"min({c}) FILTER (WHERE NOT isnan({c})) AS {c}_lo, max({c}) FILTER (WHERE NOT isnan({c})) AS {c}_hi"
+        for c in MEASURED
+    ) + " FROM trusted_readings), r AS (SELECT reading_id, batch_id, ts, list_filter(["
+    + ", ".join(
+        f"CASE WHEN {c} IS NOT NULL AND NOT isnan({c}) AND ({c} < {c}_lo OR {c} > {c}_hi) THEN '{c}' END"
+        for c in MEASURED
+    ) + "], lambda n: n IS NOT NULL) AS bad_columns FROM incoming_readings, b) "
+    "SELECT * FROM r WHERE len(bad_columns) > 0"
+)
