@@ -35,7 +35,7 @@ def test_metadata_and_no_predict():
         (["red", None], ["red", "purple"], 1.0),
     ],
 )
-def test_fixture_cases(spark, clean, dirty, expected):
+def test_hand_made_cases(spark, clean, dirty, expected):
     assert score(spark, clean, dirty) == pytest.approx(expected)
 
 
