@@ -130,6 +130,31 @@ def score_counts(
     return label_scores(scored, by, measure, orientation)
 
 
+def value_shortfalls(counts: DataFrame, profile: DataFrame) -> DataFrame:
+    """Per expected value: proportion, expectation, observed count, shortfall and covered share.
+
+    The breakdown behind an occurrence score: ``expected = p(v) * n`` and
+    ``covered = min(observed, expected) / expected``; the score's ``a`` is the
+    sum of ``min(observed, expected)``. Ungrouped counts only, so both joined
+    sides hold one row per distinct value.
+    """
+    n = counts.groupBy("subject").agg(F.sum("rows").alias("n"))
+    observed = counts.where(F.col("value").isNotNull()).select("subject", "value", F.col("k").alias("observed"))
+    # One row per measured column: the size bound that makes broadcasting safe.
+    expected = profile.join(F.broadcast(n), "subject").select(
+        "subject", "value", "proportion", (F.col("proportion") * F.col("n")).alias("expected")
+    )
+    joined = expected.join(observed, ["subject", "value"], "left").select(
+        "subject", "value", "proportion", "expected",
+        F.coalesce(F.col("observed"), F.lit(0)).cast("long").alias("observed"),
+    )
+    return joined.select(
+        "*",
+        F.greatest(F.col("expected") - F.col("observed"), F.lit(0.0)).alias("shortfall"),
+        F.try_divide(F.least(F.col("observed").cast("double"), F.col("expected")), F.col("expected")).alias("covered"),
+    )
+
+
 def _profile_frame(spark: SparkSession, expected: Mapping[str, Mapping[Any, float]]) -> DataFrame:
     rows = []
     for column, domain in expected.items():
@@ -226,6 +251,10 @@ class OccurrenceModel:
             self.iso_id, self.orientation,
         )
 
+    def shortfalls(self, df: DataFrame) -> DataFrame:
+        """Per expected value of each measured column: expectation, observed count and shortfall."""
+        return value_shortfalls(self.counts(df), self.profile)
+
     def checkpoint(self) -> OccurrenceModel:
         """Materialise the profile in the session's checkpoint folder.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablequality.functions.columns import trim_white_space
+from tablequality.functions.columns import quoted, trim_white_space
 from tablequality.operators.consistency import RecordConsistency
 from tablequality.plans.common import INCOMING_COLUMNS, incoming, incoming_with_position
 from tablequality.sources.store import VersionedTable, job_folder
@@ -97,6 +97,17 @@ def device_registry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every group of identical incoming rows stored more than once, with its number of copies.
+
+    The hash aggregate over all columns collapses copies map-side, so a row
+    resent a million times costs one row per task before the shuffle.
+    """
+    df = incoming(spark, data_dir)
+    sizes = df.groupBy(*[quoted(c) for c in INCOMING_COLUMNS]).agg(F.count(F.lit(1)).alias("copies"))
+    return sizes.where(F.col("copies") > 1).select("reading_id", "batch_id", "received_at", "copies")
+
+
 def latest_per_reading(df: DataFrame) -> DataFrame:
     """One row per reading_id: latest received_at (null oldest), then greatest batch_id.
 
@@ -187,3 +198,8 @@ UPSERT_CURATED_READINGS_SQL = (
     + ", ".join(f"{c} DESC NULLS LAST" for c in INCOMING_COLUMNS if c not in ("reading_id", "received_at", "batch_id"))
     + ") AS rn FROM incoming_readings) WHERE rn = 1"
 )
+
+COPY_GROUPS_SQL = (
+    f"SELECT reading_id, batch_id, received_at, count(*) AS copies FROM incoming_readings "
+    f"GROUP BY {_ALL} HAVING count(*) > 1"
+)

@@ -73,6 +73,16 @@ def status_occurrence_normalized(spark: SparkSession, data_dir: str) -> DataFram
     return model.score(incoming(spark, data_dir)).select(*SCORE_COLUMNS)
 
 
+def occurrence_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per categorical column and trusted value: how far incoming readings fall short of its expectation.
+
+    The per-value breakdown of the occurrence score, showing which sites,
+    statuses or firmware versions are missing from a load.
+    """
+    model = ValueOccurrence(list(CATEGORICAL)).fit(trusted(spark, data_dir))
+    return model.shortfalls(incoming(spark, data_dir))
+
+
 def tag_occurrence_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrence completeness of installation tags, each list element one occurrence."""
     model = ValueOccurrence(["tags"], elements=True).fit(trusted(spark, data_dir))
@@ -249,3 +259,13 @@ FIRMWARE_OCCURRENCE_ROLLOUT_SQL = (
     "SELECT value, expected, observed, met FROM rows UNION ALL "
     "SELECT NULL, sum(expected), CAST(sum(observed) AS BIGINT), sum(met) FROM rows"
 )
+
+OCCURRENCE_SHORTFALL_SQL = (
+    f"WITH profile AS ({_LEARNED}), cells AS ({_cells('incoming_readings', ('site', 'status', 'firmware'))}), "
+    "n AS (SELECT subject, count(*) AS n FROM cells GROUP BY subject), "
+    "k AS (SELECT subject, value, count(*) AS k FROM cells WHERE value IS NOT NULL GROUP BY ALL), "
+    "e AS (SELECT p.subject, p.value, p.proportion, p.proportion * n.n AS expected, coalesce(k.k, 0) AS observed "
+    "FROM profile p JOIN n ON n.subject = p.subject LEFT JOIN k ON k.subject = p.subject AND k.value = p.value) "
+    "SELECT subject, value, proportion, expected, observed, greatest(expected - observed, 0.0) AS shortfall, "
+    "CASE WHEN expected <> 0 THEN least(observed, expected) / expected END AS covered FROM e"
+)

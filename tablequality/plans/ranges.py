@@ -105,6 +105,34 @@ def range_score_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return summed.select("site_key", "subject", "a", "b", F.try_divide("a", "b").alias("x"))
 
 
+def range_score_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range score per load batch and measured column, against the trusted interval."""
+    model = learned_ranges(spark, data_dir)
+    return model.score(incoming(spark, data_dir), by="batch_id").select("batch_id", *SCORE_COLUMNS)
+
+
+def out_of_range_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incoming cell of a measured column outside its trusted interval, one row per cell.
+
+    The long list a data team inspects after a low range score. One pruned
+    scan: the three cells of a row become rows with ``inline`` and only the
+    cells whose condition is 0.0 are kept; null and NaN cells are out of scope.
+    """
+    model = learned_ranges(spark, data_dir)
+    df = incoming(spark, data_dir)
+    conditions = model.conditions(df)
+    cells = [
+        F.struct(
+            F.lit(c).alias("subject"), quoted(c).cast("double").alias("value"),
+            F.lit(float(model.low[c])).alias("low"), F.lit(float(model.high[c])).alias("high"),
+            conditions[c].alias("u"),
+        )
+        for c in MEASURED
+    ]
+    long = df.select("reading_id", "batch_id", F.inline(F.array(*cells)))
+    return long.where(F.col("u") == F.lit(0.0)).select("reading_id", "batch_id", "subject", "value", "low", "high")
+
+
 def range_score_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range score per measurement day (date of ts) and column; late rows count on their day."""
     df = incoming(spark, data_dir).withColumn("day", F.to_date("ts"))
@@ -246,6 +274,14 @@ RANGE_EXCLUSIVE_SQL = range_score_sql("v > lo AND v < hi")
 RANGE_SCORE_BY_DEVICE_SQL = range_score_sql(INSIDE, "device_id", "device_id")
 RANGE_SCORE_DAILY_SQL = range_score_sql(INSIDE, "CAST(ts AS DATE)", "day")
 
+RANGE_SCORE_BY_BATCH_SQL = range_score_sql(INSIDE, "batch_id", "batch_id")
+
+OUT_OF_RANGE_CELLS_SQL = f"WITH {_BOUNDS} " + " UNION ALL ".join(
+    f"SELECT reading_id, batch_id, '{c}' AS subject, {c} AS value, {c}_lo AS low, {c}_hi AS high "
+    f"FROM incoming_readings, bounds WHERE {c} IS NOT NULL AND NOT isnan({c}) AND ({c} < {c}_lo OR {c} > {c}_hi)"
+    for c in MEASURED
+)
+
 RANGE_SCALAR_BOUNDS_SQL = (
     "WITH cells AS (" + " UNION ALL ".join(
         f"SELECT '{c}' AS subject, {c} AS v FROM incoming_readings" for c in ("temperature", "humidity")

@@ -82,6 +82,10 @@ CASES = {
     "gram_matrix_by_site": (statistics.gram_matrix_by_site, statistics.GRAM_MATRIX_BY_SITE_SQL),
     "annotator_label_completeness": (
         completeness.annotator_label_completeness, completeness.ANNOTATOR_LABEL_COMPLETENESS_SQL),
+    "range_score_by_batch": (ranges.range_score_by_batch, ranges.RANGE_SCORE_BY_BATCH_SQL),
+    "out_of_range_cells": (ranges.out_of_range_cells, ranges.OUT_OF_RANGE_CELLS_SQL),
+    "copy_groups": (duplicates.copy_groups, duplicates.COPY_GROUPS_SQL),
+    "occurrence_shortfall": (occurrences.occurrence_shortfall, occurrences.OCCURRENCE_SHORTFALL_SQL),
 }
 
 
