@@ -19,7 +19,7 @@ which needs no pairing of every profile value with every group.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablequality.functions.columns import is_filled, quoted
+from tablequality.sources.store import materialize
 from tablequality.operators.base import (
     HIGHER,
     TABLE,
@@ -213,7 +214,11 @@ class ValueOccurrence:
             profile = profile.unionByName(p)
         if not parts:
             profile = spark.createDataFrame([], PROFILE_SCHEMA)
-        return OccurrenceModel(tuple(columns), profile, self.elements, self.key)
+        model = OccurrenceModel(tuple(columns), profile, self.elements, self.key)
+        # A learned profile has one row per distinct value. Writing it once to
+        # the checkpoint folder spares every later score a re-scan of the
+        # trusted table.
+        return model.checkpoint() if learn else model
 
     def resolve(self, spark: SparkSession) -> OccurrenceModel:
         """The model of a fully specified measure; reads no data."""
@@ -255,13 +260,19 @@ class OccurrenceModel:
         """Per expected value of each measured column: expectation, observed count and shortfall."""
         return value_shortfalls(self.counts(df), self.profile)
 
-    def checkpoint(self) -> OccurrenceModel:
-        """Materialise the profile in the session's checkpoint folder.
+    def checkpoint(self, max_local_rows: int = 10_000) -> OccurrenceModel:
+        """The model with its profile computed once, so no later use re-reads the trusted table.
 
-        A lazy profile would re-read the trusted table at every use.
+        A profile has one row per distinct value. Up to ``max_local_rows`` rows
+        it becomes a local relation in the plan (broadcast by size); a larger
+        domain is written to the session's shared folder instead.
         """
-        return OccurrenceModel(self.columns, self.profile.checkpoint(), self.elements, self.key,
-                               self.iso_id, self.orientation)
+        rows = self.profile.limit(max_local_rows + 1).collect()
+        if len(rows) <= max_local_rows:
+            profile = self.profile.sparkSession.createDataFrame(rows, self.profile.schema)
+        else:
+            profile = materialize(self.profile, "occurrence_profile")
+        return replace(self, profile=profile)
 
 
 # ---------------------------------------------------------------------------
