@@ -29,7 +29,7 @@ from tablequality.functions.columns import (
     range_condition,
     without_nan,
 )
-from tablequality.operators.base import HIGHER, LOWER, NotResolvedError, as_list, score_conditions
+from tablequality.operators.base import HIGHER, LOWER, NotResolvedError, Params, as_list, score_conditions
 
 Bound = float | int | Mapping[str, Any] | None
 
@@ -76,7 +76,7 @@ def learn_min_max(
 
 
 @dataclass(frozen=True)
-class RangeAccuracy:
+class RangeAccuracy(Params):
     """Share of values inside a required interval, per column (Acc-I-7).
 
     ``low`` and ``high`` may each be a number for every column, a
@@ -335,7 +335,7 @@ def approx_quantiles(
 
 
 @dataclass(frozen=True)
-class OutlierRisk:
+class OutlierRisk(Params):
     """Share of cells outside Tukey fences learned from trusted data (Acc-I-4).
 
     Fences are ``Q1 - k * IQR`` and ``Q3 + k * IQR`` of the trusted finite

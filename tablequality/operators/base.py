@@ -19,7 +19,7 @@ aggregate runs before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,23 @@ class NotResolvedError(RuntimeError):
     """A measure was used before its columns and profile were known."""
 
 
+class Params:
+    """Read and change the constructor parameters of a measure.
+
+    Measures are immutable, so ``set_params`` returns a new measure with the
+    changed parameters, validated like a freshly built one.
+    """
+
+    def get_params(self) -> dict[str, Any]:
+        return {f.name: getattr(self, f.name) for f in fields(self)}
+
+    def set_params(self, **params: Any):
+        unknown = sorted(set(params) - {f.name for f in fields(self)})
+        if unknown:
+            raise ValueError(f"{type(self).__name__} has no parameters {unknown}")
+        return replace(self, **params)
+
+
 def ratio(a: Column, b: Column) -> Column:
     """``a / b`` as a double, null when ``b`` is 0 or null (never an error)."""
     return F.try_divide(a.cast("double"), b.cast("double"))
@@ -122,7 +139,7 @@ def to_dict(scores: DataFrame) -> dict[str, float]:
 
 
 @dataclass(frozen=True)
-class ConditionMeasure:
+class ConditionMeasure(Params):
     """A user-defined positional measure: one condition column per subject.
 
     Each condition must evaluate to a value in [0, 1] per row, or null when the
@@ -148,7 +165,7 @@ class ConditionMeasure:
 
 
 @dataclass(frozen=True)
-class StatisticMeasure:
+class StatisticMeasure(Params):
     """A user-defined score-only measure with its own learned profile.
 
     ``learn(column)`` gives named aggregate expressions computed on the trusted

@@ -32,6 +32,7 @@ from tablequality.operators.base import (
     HIGHER,
     TABLE,
     NotResolvedError,
+    Params,
     as_list,
     label_scores,
     score_conditions,
@@ -167,7 +168,7 @@ def _profile_frame(spark: SparkSession, expected: Mapping[str, Mapping[Any, floa
 
 
 @dataclass(frozen=True)
-class ValueOccurrence:
+class ValueOccurrence(Params):
     """Value-occurrence completeness per column (Com-ML-2).
 
     ``expected`` gives whole profiles for some columns, as
@@ -288,7 +289,7 @@ def _filled(df: DataFrame, columns: Sequence[str]) -> list[Column]:
 
 
 @dataclass(frozen=True)
-class RecordCompleteness:
+class RecordCompleteness(Params):
     """Mean share of filled items per row (Com-I-1); the unit is the row.
 
     An item is empty when null, or NaN for a number; an empty string or list is
@@ -314,7 +315,7 @@ class RecordCompleteness:
 
 
 @dataclass(frozen=True)
-class CompleteRecords:
+class CompleteRecords(Params):
     """Share of rows in which no item is empty (Com-ML-4)."""
 
     columns: Sequence[str]
@@ -336,7 +337,7 @@ class CompleteRecords:
 
 
 @dataclass(frozen=True)
-class CellCompleteness:
+class CellCompleteness(Params):
     """Share of filled cells per column; the unit is the cell, every row counts."""
 
     columns: Sequence[str] | None = None
@@ -350,7 +351,7 @@ class CellCompleteness:
 
 
 @dataclass(frozen=True)
-class LabelCompleteness:
+class LabelCompleteness(Params):
     """Share of units that carry a label (Com-ML-5): ``x = 1 - violations / units``.
 
     Units are the distinct ``key`` values of the scored table. A unit violates

@@ -30,6 +30,7 @@ from tablequality.operators.base import (
     LOWER,
     TABLE,
     NotResolvedError,
+    Params,
     as_list,
     label_scores,
     score_conditions,
@@ -40,7 +41,7 @@ _POS = "_position"
 
 
 @dataclass(frozen=True)
-class RecordConsistency:
+class RecordConsistency(Params):
     """Share of rows that are excess copies of another row (Con-ML-1).
 
     ``columns`` define record identity; None means all columns of the table
@@ -123,7 +124,7 @@ class DuplicateModel:
 
 
 @dataclass(frozen=True)
-class RuleConformance:
+class RuleConformance(Params):
     """Share of rows satisfying each named cross-column rule; the subject is the rule.
 
     A rule is a boolean Column or a SQL expression string. A null result (an

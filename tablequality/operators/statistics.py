@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablequality.functions.columns import finite, quoted, without_nan
-from tablequality.operators.base import LOWER, as_list
+from tablequality.operators.base import LOWER, Params, as_list
 
 
 def _bin(c: Column, low: float, high: float, bins: int) -> Column:
@@ -34,7 +34,7 @@ def _bin(c: Column, low: float, high: float, bins: int) -> Column:
 
 
 @dataclass(frozen=True)
-class DistributionDistance:
+class DistributionDistance(Params):
     """Total variation distance between trusted and scored distributions (Con-ML-2).
 
     Categorical columns compare relative frequencies of their non-null values.
@@ -170,7 +170,7 @@ def gram_matrix(df: DataFrame, columns: Sequence[str], by: str | Sequence[str] |
 
 
 @dataclass(frozen=True)
-class SampleTightness:
+class SampleTightness(Params):
     """Spread between the largest and smallest eigenvalue of ``G = X^T X`` (Sim-ML-2).
 
     ``X`` holds the raw values of the rows whose columns are all finite. The
