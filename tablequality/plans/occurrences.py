@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablequality.functions.columns import normalize_text
-from tablequality.operators.completeness import ValueOccurrence, score_counts, value_counts
+from tablequality.operators.completeness import ValueOccurrence, value_counts
 from tablequality.plans.common import incoming, trusted
 from tablequality.sources.specs import MAX_SPEC_ROWS, occurrence_profile
 from tablequality.sources.tables import CATEGORICAL, read_table
@@ -90,32 +90,55 @@ def tag_occurrence_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def occurrence_score_per_spec_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every expert occurrence spec set against the column it names.
+    """Every expert occurrence spec set against the column it names, in one plan.
 
     The 'label' column is read from annotations, every other column from the
-    incoming readings. Each table is counted once for all its spec sets.
+    incoming readings. Each table is counted once for all spec sets: value
+    counts of the named columns are joined to the spec rows on (column,
+    value), and one aggregate per (spec set, column) adds up the terms. Only
+    the distinct column names reach the driver, which the table schemas bound.
     """
     specs = _specs(spark, data_dir).select(
         "spec_set", F.col("column_name").alias("subject"), "value", "proportion"
     )
-    pairs = specs.select("spec_set", "subject").distinct().limit(MAX_SPEC_ROWS + 1).collect()
-    if len(pairs) > MAX_SPEC_ROWS:
-        raise ValueError("too many occurrence spec sets")
-    by_table: dict[str, set[str]] = {}
-    for row in pairs:
-        table = "annotations" if row["subject"] == "label" else "incoming_readings"
-        by_table.setdefault(table, set()).add(row["subject"])
-    results = []
-    for table, columns in sorted(by_table.items()):
-        counts = value_counts(read_table(spark, data_dir, table), sorted(columns))
-        for spec_set in sorted({r["spec_set"] for r in pairs if r["subject"] in columns}):
-            profile = specs.where(F.col("spec_set") == spec_set).select("subject", "value", "proportion")
-            named = sorted({r["subject"] for r in pairs if r["spec_set"] == spec_set and r["subject"] in columns})
-            scored = score_counts(spark, counts.where(F.col("subject").isin(named)), profile, named)
-            results.append(scored.select(F.lit(spec_set).alias("spec_set"), *SCORE_COLUMNS))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+    tables = {"annotations": read_table(spark, data_dir, "annotations"),
+              "incoming_readings": incoming(spark, data_dir)}
+    known = {c for df in tables.values() for c in df.columns}
+    names = [r["subject"] for r in specs.select("subject").distinct().limit(len(known) + 1).collect()]
+    unknown = sorted(str(c) for c in names if c not in known)
+    if unknown:
+        raise ValueError(f"occurrence specs name unknown columns {unknown}")
+    by_table = {
+        "annotations": sorted(c for c in names if c == "label"),
+        "incoming_readings": sorted(c for c in names if c != "label"),
+    }
+    named = [(t, cols) for t, cols in sorted(by_table.items()) if cols]
+    if not named:
+        return spark.createDataFrame([], "spec_set string, subject string, a double, b double, x double")
+    # n is the row count of the column's table: a scan that reads no columns.
+    # One row per named column: the size bound that makes broadcasting safe.
+    n = _union([
+        tables[t].agg(F.count(F.lit(1)).alias("n")).select(
+            F.explode(F.array(*[F.lit(c) for c in cols])).alias("subject"), "n")
+        for t, cols in named
+    ])
+    observed = _union([value_counts(tables[t], cols).select("subject", "value", "k") for t, cols in named])
+    terms = (
+        specs.join(F.broadcast(n), "subject")
+        .join(observed, ["subject", "value"], "left")
+        .select("spec_set", "subject", (F.col("proportion") * F.col("n")).alias("e"),
+                F.coalesce(F.col("k"), F.lit(0)).cast("double").alias("k"))
+    )
+    scored = terms.groupBy("spec_set", "subject").agg(
+        F.sum(F.least("k", "e")).alias("a"), F.sum("e").alias("b")
+    )
+    return scored.select("spec_set", "subject", "a", "b", F.try_divide("a", "b").alias("x"))
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
     return out
 
 
