@@ -74,8 +74,8 @@ class DistanceModel:
     iso_id: str = DistributionDistance.iso_id
     orientation: str = DistributionDistance.orientation
 
-    def frequencies(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Relative frequencies ``(by..., subject, value, p)`` of non-null values or bins."""
+    def counts(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Counts ``(by..., subject, value, k)`` of non-null values or bins, one pruned scan."""
         by_cols = [quoted(c) for c in by]
         structs = [F.struct(F.lit(c).alias("subject"), quoted(c).cast("string").alias("value"))
                    for c in self.categorical]
@@ -83,12 +83,17 @@ class DistanceModel:
             F.struct(F.lit(c).alias("subject"), _bin(quoted(c), *self.edges[c], self.bins).cast("string").alias("value"))
             for c in self.numeric
         ]
-        counts = (
+        return (
             df.select(*by_cols, F.inline(F.array(*structs)))
             .where(F.col("value").isNotNull())
             .groupBy(*by_cols, "subject", "value")
             .agg(F.count(F.lit(1)).alias("k"))
         )
+
+    def frequencies(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Relative frequencies ``(by..., subject, value, p)`` of non-null values or bins."""
+        by_cols = [quoted(c) for c in by]
+        counts = self.counts(df, by)
         totals = counts.groupBy(*by_cols, "subject").agg(F.sum("k").alias("n"))
         return counts.join(totals, [*by, "subject"]).select(
             *by_cols, "subject", "value", "n", (F.col("k") / F.col("n")).alias("p")
@@ -137,6 +142,41 @@ class DistanceModel:
                           F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "x")
 
 
+def paired_distance(scored: DataFrame, reference: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Distance of each group of the scored counts from the same group of the reference counts.
+
+    Both inputs are counts ``(by..., subject, value, k)``. Returns ``by...,
+    subject, n, x`` for every group and subject the scored side has values
+    for, with ``n`` its non-null count; ``x`` is null when the reference has
+    no value there. Groups match null to null. Only counts move: both sides
+    are stacked and summed per value, so no group meets another group's rows.
+    """
+    by_cols = [quoted(c) for c in by]
+    stacked = scored.select(*by_cols, "subject", "value", F.col("k").alias("k_obs"), F.lit(0).alias("k_ref")).unionByName(
+        reference.select(*by_cols, "subject", "value", F.lit(0).alias("k_obs"), F.col("k").alias("k_ref"))
+    )
+    per_value = stacked.groupBy(*by_cols, "subject", "value").agg(
+        F.sum("k_obs").alias("k_obs"), F.sum("k_ref").alias("k_ref")
+    )
+    totals = per_value.groupBy(*by_cols, "subject").agg(
+        F.sum("k_obs").alias("n_obs"), F.sum("k_ref").alias("n_ref")
+    )
+    t = totals.alias("t")
+    v = per_value.alias("v")
+    keys = [F.col(f"v.{c}").eqNullSafe(F.col(f"t.{c}")) for c in by] + [F.col("v.subject") == F.col("t.subject")]
+    cond = keys[0]
+    for k in keys[1:]:
+        cond = cond & k
+    joined = v.join(t, cond).select(
+        *[F.col(f"v.{c}").alias(c) for c in by], F.col("v.subject").alias("subject"),
+        "n_obs", "n_ref",
+        F.abs(F.try_divide("k_obs", "n_obs") - F.try_divide("k_ref", "n_ref")).alias("d"),
+    )
+    out = joined.where(F.col("n_obs") > 0).groupBy(*by_cols, "subject", "n_obs", "n_ref").agg(F.sum("d").alias("d"))
+    return out.select(*by_cols, "subject", F.col("n_obs").cast("long").alias("n"),
+                      F.when(F.col("n_ref") > 0, F.lit(0.5) * F.col("d")).alias("x"))
+
+
 # ---------------------------------------------------------------------------
 # Gram matrix and sample tightness
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablequality.functions.columns import finite, quoted
+from tablequality.functions.columns import finite, normalize_text, quoted
 from tablequality.operators.base import StatisticMeasure
-from tablequality.operators.statistics import DistributionDistance, SampleTightness, gram_matrix
+from tablequality.operators.statistics import DistributionDistance, SampleTightness, gram_matrix, paired_distance
 from tablequality.plans.common import incoming, trusted
 from tablequality.sources.tables import MEASURED
 
@@ -48,6 +48,26 @@ def distribution_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(incoming(spark, data_dir)).select("subject", "x")
 
 
+def distance_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of each normalised site: its incoming distributions against its own trusted ones.
+
+    Status, firmware and the binned measured columns (bins over the trusted
+    range of all sites) are compared per site key (NFKC, trimmed,
+    lower-cased), so a site whose readings moved stands out even when the
+    table as a whole looks stable. Counts are taken per raw site name first;
+    the normalisation then runs on the counted rows only and the counts are
+    re-added per key. A site with no trusted value for a column gets a null x.
+    """
+    model = DistributionDistance(categorical=["status", "firmware"], numeric=MEASURED).fit(trusted(spark, data_dir))
+
+    def keyed(df: DataFrame) -> DataFrame:
+        counts = model.counts(df, by=["site"])
+        return counts.select(normalize_text("site").alias("site_key"), "subject", "value", "k")
+
+    scores = paired_distance(keyed(incoming(spark, data_dir)), keyed(trusted(spark, data_dir)), ["site_key"])
+    return scores.select("site_key", "subject", "n", "x")
+
+
 def drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly total variation distance of the incoming status distribution from the trusted one.
 

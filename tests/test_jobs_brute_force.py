@@ -173,3 +173,53 @@ def test_status_occurrence_normalized(spark, data_dir):
     b = float(e.sum())
     assert close(got["status"]["a"], a) and close(got["status"]["b"], b)
     assert close(got["status"]["x"], a / b if b else float("nan"))
+
+
+def _bins(v: pd.Series, lo: float, hi: float, bins: int = 10) -> pd.Series:
+    """Bin labels as the distance measure forms them: 0 below, 1..bins inside, bins + 1 above."""
+    v = pd.to_numeric(v, errors="coerce").astype(float)
+
+    def one(x):
+        if math.isnan(x):
+            return None
+        if x < lo:
+            return "0"
+        if x > hi:
+            return str(bins + 1)
+        if hi == lo:
+            return str(bins)
+        return str(min(math.floor((x - lo) / (hi - lo) * bins) + 1, bins))
+
+    return v.map(one)
+
+
+def test_distance_by_site(spark, data_dir):
+    got = {(r["site_key"], r["subject"]): r for r in statistics.distance_by_site(spark, data_dir).collect()}
+    clean, dirty = read(data_dir, "trusted_readings"), read(data_dir, "incoming_readings")
+    values = {}
+    for name, df in (("ref", clean), ("obs", dirty)):
+        cols = {c: df[c] for c in ("status", "firmware")}
+        for c in MEASURED:
+            ref = pd.to_numeric(clean[c], errors="coerce").astype(float)
+            cols[c] = _bins(df[c], ref.min(), ref.max())
+        values[name] = (df["site"].map(key), cols)
+    want = {}
+    obs_sites, obs_cols = values["obs"]
+    ref_sites, ref_cols = values["ref"]
+    for c in ("status", "firmware", *MEASURED):
+        obs = pd.DataFrame({"s": obs_sites, "v": obs_cols[c]}).dropna(subset=["v"])
+        ref = pd.DataFrame({"s": ref_sites, "v": ref_cols[c]}).dropna(subset=["v"])
+        for site, group in obs.groupby("s", dropna=False):
+            site = None if isinstance(site, float) and math.isnan(site) else site
+            theirs = ref[ref["s"].isna()] if site is None else ref[ref["s"] == site]
+            p = group["v"].value_counts(normalize=True)
+            if len(theirs) == 0:
+                want[(site, c)] = (len(group), None)
+                continue
+            q = theirs["v"].value_counts(normalize=True)
+            keys = set(p.index) | set(q.index)
+            want[(site, c)] = (len(group), 0.5 * sum(abs(p.get(k, 0.0) - q.get(k, 0.0)) for k in keys))
+    assert set(got) == set(want)
+    for k, (n, x) in want.items():
+        assert got[k]["n"] == n
+        assert close(got[k]["x"], x), k
