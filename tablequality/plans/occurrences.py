@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablequality.functions.columns import normalize_text
 from tablequality.operators.completeness import ValueOccurrence, value_counts
 from tablequality.plans.common import incoming, trusted
-from tablequality.sources.specs import MAX_SPEC_ROWS, occurrence_profile
+from tablequality.sources.specs import occurrence_profile
 from tablequality.sources.tables import CATEGORICAL, read_table
 
 SCORE_COLUMNS = ("subject", "a", "b", "x")
@@ -146,30 +146,23 @@ def firmware_occurrence_rollout(spark: SparkSession, data_dir: str) -> DataFrame
     """How far the incoming firmware mix reaches the expert rollout plan.
 
     One row per planned value (expected e, observed k, met = min(k, e)) and a
-    totals row with value null. The plan is a short expert list, so each
-    planned value becomes one conditional count in a single aggregate.
+    totals row with value null. Firmware counts (a partial aggregate, one row
+    per distinct build) are joined to the plan rows, so a plan of any length
+    stays on the executors; n comes from a scan that reads no columns.
     """
-    plan = (
-        _specs(spark, data_dir)
-        .where(F.col("spec_set") == "firmware_rollout")
-        .orderBy("spec_id")
-        .limit(MAX_SPEC_ROWS + 1)
-        .collect()
+    plan = _specs(spark, data_dir).where(F.col("spec_set") == "firmware_rollout").select("value", "proportion")
+    df = incoming(spark, data_dir)
+    n = df.agg(F.count(F.lit(1))).scalar()
+    counts = df.groupBy(F.col("firmware").alias("value")).agg(F.count(F.lit(1)).alias("k"))
+    per_value = (
+        plan.join(counts, "value", "left")
+        .select(
+            "value",
+            (F.col("proportion") * n).alias("expected"),
+            F.coalesce(F.col("k"), F.lit(0)).cast("long").alias("observed"),
+        )
+        .withColumn("met", F.least(F.col("observed").cast("double"), F.col("expected")))
     )
-    if len(plan) > MAX_SPEC_ROWS:
-        raise ValueError("firmware rollout plan is too long")
-    fw = F.col("firmware")
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.count_if(fw == F.lit(r["value"])).alias(f"k{i}") for i, r in enumerate(plan)]
-    counted = incoming(spark, data_dir).agg(*aggs)
-    rows = []
-    for i, r in enumerate(plan):
-        e = F.lit(r["proportion"]) * F.col("n")
-        rows.append(F.struct(F.lit(r["value"]).alias("value"), e.alias("expected"),
-                             F.col(f"k{i}").alias("observed"),
-                             F.least(F.col(f"k{i}").cast("double"), e).alias("met")))
-    per_value = counted.select(F.inline(F.array(*rows))) if rows else spark.createDataFrame(
-        [], "value string, expected double, observed long, met double")
     totals = per_value.agg(
         F.lit(None).cast("string").alias("value"),
         F.coalesce(F.sum("expected"), F.lit(0.0)).alias("expected"),
