@@ -146,7 +146,7 @@ def worst_devices_top10(spark: SparkSession, data_dir: str, min_cells: int = 100
         per_device.groupBy("device_id")
         .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
         .where(F.col("b") >= min_cells)
-        .withColumn("x", F.col("a") / F.col("b"))
+        .withColumn("x", F.try_divide("a", "b"))
     )
     best = combined.orderBy("x", "device_id").limit(top)
     # A window over at most `top` rows.
