@@ -2,8 +2,9 @@
 
 Scores come from a hash aggregate on the identity columns, whose map-side
 partial step collapses copies before the shuffle. Row flags spare the first
-row of every group in stored (arrival) order, found by the same aggregate and
-joined back on the unique stored position.
+row of every group in stored (arrival) order: the minimum stored position per
+group (an aggregate with a partial step; Spark sorts for it, since the position
+holds the file name) is joined back on the unique stored position.
 """
 
 from __future__ import annotations
