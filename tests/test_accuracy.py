@@ -153,3 +153,9 @@ def test_outlier_fences(spark):
     dirty = spark.createDataFrame([(0.0,), (500.0,), (50.0,), (None,), (float("inf"),)], "v double")
     row = model.score(dirty).collect()[0]
     assert (row["a"], row["b"]) == (2.0, 4.0)
+
+
+def test_dotted_names_are_columns_not_fields(spark):
+    clean = spark.createDataFrame([(0.0,), (10.0,)], "`t.c` double")
+    dirty = spark.createDataFrame([(5.0,), (20.0,)], "`t.c` double")
+    assert to_dict(RangeAccuracy(["t.c"]).fit(clean).score(dirty)) == {"t.c": 0.5}

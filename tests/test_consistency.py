@@ -91,3 +91,20 @@ def test_rules_leave_unknown_out_of_scope(spark):
     rules = RuleConformance({"ordered": "lo <= hi", "positive": F.col("hi") > 0})
     scores = to_dict(rules.score(df))
     assert scores == {"ordered": 0.5, "positive": 1.0}
+
+
+def test_signed_zero_and_nan_are_copies(spark):
+    # Typed keys: -0.0 equals 0.0 and NaN equals NaN when grouping.
+    df = spark.createDataFrame([(0.0,), (-0.0,), (float("nan"),), (float("nan"),), (1.0,)], "v double")
+    assert to_dict(RecordConsistency().fit(df).score(df)) == {"table": pytest.approx(2 / 5)}
+
+
+def test_variant_columns_are_rejected(spark):
+    df = spark.createDataFrame([('{"a": 1}',), ('{"a": 1}',)], "j string").select(F.parse_json("j").alias("j"))
+    with pytest.raises(TypeError, match="variant"):
+        RecordConsistency().fit(df).score(df).collect()
+
+
+def test_dotted_names_are_columns_not_fields(spark):
+    df = spark.createDataFrame([(1, "x"), (1, "x"), (2, "x")], "`a.b` long, c string")
+    assert to_dict(RecordConsistency(["a.b"]).score(df)) == {"table": pytest.approx(1 / 3)}
