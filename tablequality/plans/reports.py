@@ -159,6 +159,28 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def daily_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality report per measurement day (date of ts): ranges, occurrences and copies.
+
+    Bounds and proportions are learned once from the trusted readings; every
+    measure is then scored with the day as its group, so a day's rows carry
+    the same ``a`` and ``b`` a report of that day alone would. Identical rows
+    share their ts, so each copy group falls in one day and the days' copy
+    counts add up to the table's. Readings without a ts form the null day.
+    """
+    profile = ReadingProfile.learn(trusted(spark, data_dir))
+    df = incoming(spark, data_dir).withColumn("day", F.to_date("ts"))
+    parts = [
+        profile.ranges.score(df, by="day"),
+        profile.occurrences.score(df, by="day"),
+        RecordConsistency(INCOMING_COLUMNS).score(df, by="day"),
+    ]
+    out = parts[0].select("day", *REPORT_COLUMNS)
+    for p in parts[1:]:
+        out = out.unionByName(p.select("day", *REPORT_COLUMNS))
+    return out
+
+
 # ---------------------------------------------------------------------------
 # Row-level flags and quarantine
 

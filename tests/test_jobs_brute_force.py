@@ -14,8 +14,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablequality.plans import completeness, evaluation, occurrences, ranges, statistics
-from tablequality.sources.tables import MEASURED
+from tablequality.plans import completeness, evaluation, occurrences, ranges, reports, statistics
+from tablequality.sources.tables import CATEGORICAL, MEASURED
 
 TABLE_SETS = ["sf0.01", "odd"]
 
@@ -223,3 +223,48 @@ def test_distance_by_site(spark, data_dir):
     for k, (n, x) in want.items():
         assert got[k]["n"] == n
         assert close(got[k]["x"], x), k
+
+
+def _identity(row) -> tuple:
+    """A hashable form of a reading in which equal readings are equal, as grouping compares them."""
+    def norm(v):
+        if v is None or (isinstance(v, float) and math.isnan(v)):
+            return ("missing", None) if v is None else ("nan",)
+        if isinstance(v, float) and v == 0.0:
+            return 0.0
+        if isinstance(v, dict):
+            return tuple((k, norm(x)) for k, x in sorted(v.items()))
+        if isinstance(v, (list, tuple, np.ndarray)):
+            return tuple(norm(x) for x in v)
+        if v is pd.NaT:
+            return ("missing", None)
+        return v
+    return tuple(norm(v) for v in row)
+
+
+def test_daily_quality_scorecard(spark, data_dir):
+    got = {(r["day"], r["measure"], r["subject"]): r
+           for r in reports.daily_quality_scorecard(spark, data_dir).collect()}
+    clean, dirty = read(data_dir, "trusted_readings"), read(data_dir, "incoming_readings")
+    days = dirty["ts"].dt.date.astype(object).where(dirty["ts"].notna(), None)
+    want = {}
+    bounds = {c: (clean.loc[present(clean[c]), c].astype(float).min(),
+                  clean.loc[present(clean[c]), c].astype(float).max()) for c in MEASURED}
+    profile = {c: clean[c].dropna().value_counts() / len(clean) for c in CATEGORICAL}
+    identities = [_identity(r) for r in dirty.itertuples(index=False)]
+    for day in set(days):
+        rows = dirty[(days.isna()) if day is None else (days == day)]
+        for c in MEASURED:
+            cells = rows.loc[present(rows[c]), c].astype(float)
+            lo, hi = bounds[c]
+            want[(day, "Acc-I-7", c)] = (float(cells.between(lo, hi).sum()), float(len(cells)))
+        for c in CATEGORICAL:
+            k = rows[c].dropna().value_counts()
+            e = profile[c] * len(rows)
+            want[(day, "Com-ML-2", c)] = (float(sum(min(k.get(v, 0), e[v]) for v in e.index)), float(e.sum()))
+        mine = [identities[i] for i in np.flatnonzero(((days.isna()) if day is None else (days == day)).to_numpy())]
+        want[(day, "Con-ML-1", "table")] = (float(len(mine) - len(set(mine))), float(len(mine)))
+    assert set(got) == set(want)
+    for key, (a, b) in want.items():
+        assert close(got[key]["a"], a) and close(got[key]["b"], b), key
+        assert close(got[key]["x"], a / b if b else None), key
