@@ -20,7 +20,7 @@ def build_session(
     checkpoint_dir: str | None = None,
     driver_memory: str = "8g",
 ) -> SparkSession:
-    """Create or get a session; uses a temporary checkpoint folder only when none is configured."""
+    """Create or get a session; a temporary checkpoint folder only in local mode when none is configured."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -40,5 +40,7 @@ def build_session(
     if checkpoint_dir is not None:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     elif not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablequality-"))
     return spark
