@@ -114,7 +114,7 @@ def score_incoming_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     log = RunLog(spark, job_folder(spark, "quality_reports", data_dir), schema)
     run = log.append(report)
-    return log.read().where(F.col("run") == run).select(*REPORT_COLUMNS)
+    return log.read_run(run).select(*REPORT_COLUMNS)
 
 
 def trusted_self_check(spark: SparkSession, data_dir: str) -> DataFrame:

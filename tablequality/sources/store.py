@@ -122,6 +122,11 @@ class RunLog:
         winners = self.commits().groupBy("label").agg(F.min("run").alias("run"))
         return data.join(winners.select("run"), "run", "left_semi")
 
+    def read_run(self, run: str) -> DataFrame:
+        """Rows of one run just appended, read from its own folder without listing the others."""
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/data/run={run}")
+        return rows.withColumn("run", F.lit(run))
+
     def append(self, df: DataFrame, label: str | None = None) -> str | None:
         """Write ``df`` as a new run and commit it; returns the run id.
 
