@@ -56,6 +56,30 @@ def ratio(a: Column, b: Column) -> Column:
     return F.try_divide(a.cast("double"), b.cast("double"))
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null equals null, keeping one column per key.
+
+    Group keys may be null (a reading without a site still forms a group), and
+    a plain equi-join drops such groups. Null-safe equality is still a hash
+    join key for Spark, so the plan is unchanged otherwise.
+    """
+    keys = list(keys)
+    alias = {c: f"_right_key{i}" for i, c in enumerate(keys)}
+    renamed = right.select(*[F.col(f"`{c}`").alias(alias[c]) if c in alias else F.col(f"`{c}`")
+                             for c in right.columns])
+    cond = None
+    for c in keys:
+        term = F.col(f"`{c}`").eqNullSafe(F.col(alias[c]))
+        cond = term if cond is None else cond & term
+    joined = left.join(renamed, cond, how)
+    if how in ("inner", "left", "left_outer", "leftouter"):
+        key_cols = [F.col(f"`{c}`") for c in keys]
+    else:
+        key_cols = [F.coalesce(F.col(f"`{c}`"), F.col(alias[c])).alias(c) for c in keys]
+    rest = [F.col(f"`{c}`") for c in joined.columns if c not in alias and c not in alias.values()]
+    return joined.select(*key_cols, *rest)
+
+
 def as_list(by: str | Sequence[str] | None) -> list[str]:
     if by is None:
         return []

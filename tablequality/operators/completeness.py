@@ -34,6 +34,7 @@ from tablequality.operators.base import (
     NotResolvedError,
     Params,
     as_list,
+    join_on_keys,
     label_scores,
     score_conditions,
 )
@@ -109,7 +110,7 @@ def score_counts(
     matched = (
         counts.where(F.col("value").isNotNull())
         .join(profile, ["subject", "value"])
-        .join(n, [*by, "subject"])
+        .transform(lambda df: join_on_keys(df, n, [*by, "subject"]))
         .groupBy(*by_cols, "subject")
         .agg(F.sum(F.least(F.col("k").cast("double"), F.col("proportion") * F.col("n"))).alias("a"))
     )
@@ -120,7 +121,7 @@ def score_counts(
         subjects = spark.createDataFrame([(c,) for c in columns], "subject string")
         base = subjects.join(F.broadcast(n), "subject", "left")
     scored = (
-        base.join(matched, [*by, "subject"], "left")
+        join_on_keys(base, matched, [*by, "subject"], "left")
         .join(F.broadcast(weight), "subject", "left")
         .select(
             *by_cols,

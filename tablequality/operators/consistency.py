@@ -40,6 +40,10 @@ from tablequality.operators.base import (
 _POS = "_position"
 
 
+# Rows per identity group; a name no scored table is expected to use for a column.
+COPIES = "_copies"
+
+
 @dataclass(frozen=True)
 class RecordConsistency(Params):
     """Share of rows that are excess copies of another row (Con-ML-1).
@@ -86,15 +90,15 @@ class DuplicateModel:
         return [record_key_expr(quoted(c), dtypes[c]).alias(f"_k{i}") for i, c in enumerate(self.columns)]
 
     def group_sizes(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """One row per distinct key (within ``by``) with its size ``g``."""
-        return df.groupBy(*[quoted(c) for c in by], *self.keys(df)).agg(F.count(F.lit(1)).alias("g"))
+        """One row per distinct key (within ``by``) with its size in column ``_copies``."""
+        return df.groupBy(*[quoted(c) for c in by], *self.keys(df)).agg(F.count(F.lit(1)).alias(COPIES))
 
     def score(self, df: DataFrame, by: str | Sequence[str] | None = None) -> DataFrame:
         """Score frame with subject ``table``; with ``by``, one row per group."""
         by = as_list(by)
         sizes = self.group_sizes(df, by)
         by_cols = [quoted(c) for c in by]
-        aggs = [F.sum(F.col("g") - 1).alias("_a"), F.sum("g").alias("_b")]
+        aggs = [F.sum(F.col(COPIES) - 1).alias("_a"), F.sum(COPIES).alias("_b")]
         grouped = sizes.groupBy(*by_cols).agg(*aggs) if by else sizes.agg(*aggs)
         rows = [(TABLE, F.coalesce(F.col("_a"), F.lit(0)), F.coalesce(F.col("_b"), F.lit(0)))]
         return label_scores(stack(grouped, by, rows), by, self.iso_id, self.orientation)

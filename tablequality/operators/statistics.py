@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablequality.functions.columns import finite, quoted, without_nan
-from tablequality.operators.base import LOWER, Params, as_list
+from tablequality.operators.base import LOWER, Params, as_list, join_on_keys
 
 
 def _bin(c: Column, low: float, high: float, bins: int) -> Column:
@@ -95,7 +95,7 @@ class DistanceModel:
         by_cols = [quoted(c) for c in by]
         counts = self.counts(df, by)
         totals = counts.groupBy(*by_cols, "subject").agg(F.sum("k").alias("n"))
-        return counts.join(totals, [*by, "subject"]).select(
+        return join_on_keys(counts, totals, [*by, "subject"]).select(
             *by_cols, "subject", "value", "n", (F.col("k") / F.col("n")).alias("p")
         )
 

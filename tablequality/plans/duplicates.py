@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablequality.functions.columns import quoted, trim_white_space
-from tablequality.operators.consistency import RecordConsistency
+from tablequality.operators.consistency import COPIES, RecordConsistency
 from tablequality.plans.common import INCOMING_COLUMNS, incoming, incoming_with_position
 from tablequality.sources.store import VersionedTable, job_folder
 from tablequality.sources.tables import SCHEMAS, read_table
@@ -91,9 +91,9 @@ def device_registry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = RecordConsistency(["serial_key"]).resolve().group_sizes(devices)
     return sizes.agg(
         F.lit("serial_no").alias("subject"),
-        F.coalesce(F.sum(F.col("g") - 1), F.lit(0)).cast("double").alias("a"),
-        F.coalesce(F.sum("g"), F.lit(0)).cast("double").alias("b"),
-        F.try_divide(F.sum(F.col("g") - 1).cast("double"), F.sum("g").cast("double")).alias("x"),
+        F.coalesce(F.sum(F.col(COPIES) - 1), F.lit(0)).cast("double").alias("a"),
+        F.coalesce(F.sum(COPIES), F.lit(0)).cast("double").alias("b"),
+        F.try_divide(F.sum(F.col(COPIES) - 1).cast("double"), F.sum(COPIES).cast("double")).alias("x"),
         F.count(F.lit(1)).alias("n_devices"),
     )
 

@@ -108,3 +108,9 @@ def test_variant_columns_are_rejected(spark):
 def test_dotted_names_are_columns_not_fields(spark):
     df = spark.createDataFrame([(1, "x"), (1, "x"), (2, "x")], "`a.b` long, c string")
     assert to_dict(RecordConsistency(["a.b"]).score(df)) == {"table": pytest.approx(1 / 3)}
+
+
+def test_group_column_may_be_named_like_a_count(spark):
+    df = spark.createDataFrame([("p", "a"), ("p", "a"), (None, "b"), (None, "b")], "g string, s string")
+    got = {r["g"]: r["x"] for r in RecordConsistency(["s"]).score(df, by="g").collect()}
+    assert got == {"p": pytest.approx(0.5), None: pytest.approx(0.5)}

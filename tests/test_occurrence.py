@@ -93,3 +93,12 @@ def test_grouped_scores(spark):
     dirty = spark.createDataFrame([(1, "red"), (1, "blue"), (2, "red"), (2, "red")], "day int, color string")
     rows = {r["day"]: r["x"] for r in ValueOccurrence().fit(clean).score(dirty, by="day").collect()}
     assert rows == {1: 1.0, 2: 0.5}
+
+
+def test_null_group_is_scored_like_any_other(spark):
+    clean = spark.createDataFrame([("a",), ("a",), ("b",)], "s string")
+    dirty = spark.createDataFrame([(None, "a"), (None, "b"), ("x", "a")], "grp string, s string")
+    got = {r["grp"]: r for r in ValueOccurrence(["s"]).fit(clean).score(dirty, by="grp").collect()}
+    # Null group: n = 2, e(a) = 4/3 with k = 1, e(b) = 2/3 with k = 1.
+    assert got[None]["a"] == pytest.approx(5 / 3) and got[None]["b"] == pytest.approx(2.0)
+    assert got["x"]["a"] == pytest.approx(2 / 3) and got["x"]["b"] == pytest.approx(1.0)

@@ -42,3 +42,11 @@ def test_paired_distance_compares_each_group_with_its_own(spark):
     assert got["z"][0] == 1 and got["z"][1] is None
     # The null group is matched to the null group, not dropped.
     assert got[None][0] == 1 and math.isclose(got[None][1], 0.0, abs_tol=1e-12)
+
+
+def test_grouped_distance_keeps_the_null_group(spark):
+    clean = spark.createDataFrame([("a",), ("a",), ("b",)], "s string")
+    dirty = spark.createDataFrame([(None, "a"), (None, "b"), ("x", "a")], "grp string, s string")
+    got = {r["grp"]: r for r in DistributionDistance(categorical=["s"]).fit(clean).score(dirty, by="grp").collect()}
+    assert got[None]["n"] == 2 and got[None]["x"] == pytest.approx(1 / 6)
+    assert got["x"]["n"] == 1 and got["x"]["x"] == pytest.approx(1 / 3)
