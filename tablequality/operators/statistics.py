@@ -152,9 +152,9 @@ def paired_distance(scored: DataFrame, reference: DataFrame, by: Sequence[str])
     are stacked and summed per value, so no group meets another group's rows.
     """
     by_cols = [quoted(c) for c in by]
-    stacked = scored.select(*by_cols, "subject", "value", F.col("k").alias("k_obs"), F.lit(0).alias("k_ref")).unionByName(
-        reference.select(*by_cols, "subject", "value", F.lit(0).alias("k_obs"), F.col("k").alias("k_ref"))
-    )
+    obs = scored.select(*by_cols, "subject", "value", F.col("k").alias("k_obs"), F.lit(0).alias("k_ref"))
+    ref = reference.select(*by_cols, "subject", "value", F.lit(0).alias("k_obs"), F.col("k").alias("k_ref"))
+    stacked = obs.unionByName(ref)
     per_value = stacked.groupBy(*by_cols, "subject", "value").agg(
         F.sum("k_obs").alias("k_obs"), F.sum("k_ref").alias("k_ref")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablequality.functions.columns import finite, normalize_text, quoted
-from tablequality.operators.base import StatisticMeasure
+from tablequality.operators.base import StatisticMeasure, join_on_keys
 from tablequality.operators.statistics import DistributionDistance, SampleTightness, gram_matrix, paired_distance
 from tablequality.plans.common import incoming, trusted
 from tablequality.sources.tables import MEASURED
@@ -77,7 +77,7 @@ def drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     model = DistributionDistance(categorical=["status"]).fit(trusted(spark, data_dir))
     per_week = model.score(df, by="week").select("week", "n", "x")
     weeks = df.select("week").distinct()
-    return weeks.join(per_week, "week", "left").select(
+    return join_on_keys(weeks, per_week, ["week"], "left").select(
         "week", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "x"
     )
 
@@ -141,9 +141,11 @@ DRIFT_BY_WEEK_SQL = (
     "pairs AS (SELECT weeks.week, t.status FROM weeks, t WHERE weeks.n > 0 UNION "
     "SELECT week, status FROM f), "
     "d AS (SELECT pairs.week, 0.5 * sum(abs(coalesce(t.p, 0) - coalesce(f.p, 0))) AS x FROM pairs "
-    "LEFT JOIN t ON t.status = pairs.status LEFT JOIN f ON f.week = pairs.week AND f.status = pairs.status "
+    "LEFT JOIN t ON t.status = pairs.status LEFT JOIN f ON f.week IS NOT DISTINCT FROM pairs.week "
+    "AND f.status = pairs.status "
     "GROUP BY pairs.week) "
-    "SELECT weeks.week, CAST(weeks.n AS BIGINT) AS n, d.x FROM weeks LEFT JOIN d USING (week)"
+    "SELECT weeks.week, CAST(weeks.n AS BIGINT) AS n, d.x FROM weeks "
+    "LEFT JOIN d ON d.week IS NOT DISTINCT FROM weeks.week"
 )
 
 _PAIRS = [(MEASURED[i], MEASURED[j]) for i in range(3) for j in range(i, 3)]
