@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablequality.llm.mixing import mix_sources
+from tablequality.llm.packing import pack_documents
 from tablequality.llm.quality_rules import apply_quality_rules
 from tablequality.sources.tables import table_path
 
@@ -15,3 +20,23 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and the keep verdict of the quality rules for every document."""
     return apply_quality_rules(read_documents(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix by source weights takes, from the mix itself."""
+    documents, mix = mix_sources(read_documents(spark, data_dir))
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    return documents.join(taken, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+    )
+
+
+def read_ranks(folder: str | None = None) -> bytes:
+    """The byte-level vocabulary that packing uses, from ``folder`` or the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token piece of every document with its training sequence of 1024 tokens."""
+    return pack_documents(read_documents(spark, data_dir), read_ranks())
