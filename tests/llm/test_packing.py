@@ -49,7 +49,7 @@ def test_nearly_no_room_is_left_over_many_groups(spark, sf001):
     frame = spark.read.parquet(f"{sf001}/documents.parquet")
     docs = [(r["doc_id"], r["text"]) for r in frame.select("doc_id", "text").collect()]
     sequences, tokens = check(pack_documents(frame, read_ranks()).collect(), docs, 1024)
-    assert sequences <= -(-tokens // 1024) + 1
+    assert sequences <= 1.005 * tokens / 1024
     sequences, _ = check(pack_documents(frame, read_ranks(), group_pieces=100).collect(), docs, 1024)
     assert sequences <= 1.01 * tokens / 1024 + 1
 
