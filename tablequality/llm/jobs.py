@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablequality.llm.mixing import mix_sources
 from tablequality.llm.packing import pack_documents
 from tablequality.llm.quality_rules import apply_quality_rules
+from tablequality.llm.secrets import find_secrets
+from tablequality.llm.toxicity import fit_toxicity, score_toxicity
+from tablequality.llm.warc import read_records, write_archives
 from tablequality.sources.tables import table_path
 
 
@@ -40,3 +43,27 @@ def read_ranks(folder: str | None = None) -> bytes:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token piece of every document with its training sequence of 1024 tokens."""
     return pack_documents(read_documents(spark, data_dir), read_ranks())
+
+
+def held_out() -> Column:
+    """A fifth of all documents, by their id, whose labels no model sees."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, from a model that learns only from labels outside the held-out fifth."""
+    docs = read_documents(spark, data_dir)
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out())
+    scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives and read all records back through the index."""
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    return read_records(write_archives(pages)).drop("payload", "url")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials and other secrets in every document, by place."""
+    return find_secrets(read_documents(spark, data_dir))

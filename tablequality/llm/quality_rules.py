@@ -100,23 +100,15 @@ DEFAULT_RULES = (
 def cascade_order(docs: DataFrame, rules=DEFAULT_RULES, text_col: str = "text", sample_rows: int = 2000) -> list[Rule]:
     """``rules`` by texts rejected per second on ``sample_rows`` rows; in their given order when there are none."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seconds, rejected = np.zeros(len(rules)), np.zeros(len(rules))
-        for batch in batches:
-            for _, texts in read_texts(batch.column(0)):
-                for i, rule in enumerate(rules):
-                    fresh = Texts(texts.data, texts.bounds)  # shares no cached spans with the rule before
-                    began = time.perf_counter()
-                    rejected[i] += rule.rejects(fresh).sum()
-                    seconds[i] += time.perf_counter() - began
-        yield pa.RecordBatch.from_pydict({"rule": range(len(rules)), "seconds": seconds, "rejected": rejected})
-
-    sample = docs.select(F.col(f"`{text_col}`").cast("string").alias("text")).limit(sample_rows)
-    rows = sample.mapInArrow(measure, "rule long, seconds double, rejected double").groupBy("rule").agg(
-        (F.sum("rejected") / F.greatest(F.sum("seconds"), F.lit(1e-9))).alias("rate")
-    )
-    rate = {r["rule"]: r["rate"] for r in rows.collect()}
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: (-rate.get(i, 0.0), i))]
+    sample = docs.select(F.col(f"`{text_col}`").cast("string")).limit(sample_rows).collect()
+    seconds, rejected = np.zeros(len(rules)), np.zeros(len(rules))
+    for _, texts in read_texts(pa.array([row[0] for row in sample], pa.string())):
+        for i, rule in enumerate(rules):
+            fresh = Texts(texts.data, texts.bounds)  # shares no cached spans with the rule before
+            began = time.perf_counter()
+            rejected[i] += rule.rejects(fresh).sum()
+            seconds[i] += time.perf_counter() - began
+    return [rules[i] for i in np.argsort(-rejected / np.maximum(seconds, 1e-9), kind="stable")]
 
 
 def apply_quality_rules(
