@@ -54,7 +54,7 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 def marginal_bytes(candidate: str, around: str) -> int:
     """Bytes that ``candidate`` adds to a compressed text primed with identifiers and the text around it."""
     primer = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False, write_checksum=False)
+    compressor = zstandard.ZstdCompressor(level=9, dict_data=primer, write_content_size=False, write_checksum=False)
     return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
 
 
