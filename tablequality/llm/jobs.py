@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tablequality.llm.mixing import mix_sources
 from tablequality.llm.packing import pack_documents
+from tablequality.llm.page_text import extract_main_text
 from tablequality.llm.quality_rules import apply_quality_rules
 from tablequality.llm.secrets import find_secrets
 from tablequality.llm.toxicity import fit_toxicity, score_toxicity
+from tablequality.llm.vector_search import exact_top_k
 from tablequality.llm.warc import read_records, write_archives
 from tablequality.sources.tables import table_path
 
@@ -67,3 +69,13 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials and other secrets in every document, by place."""
     return find_secrets(read_documents(spark, data_dir))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(spark.read.parquet(table_path(data_dir, "pages")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best partners by inner product of every hundredth embedding, among all embeddings."""
+    return exact_top_k(spark.read.parquet(table_path(data_dir, "embeddings")))
