@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablequality.llm.mixing import mix_sources
+from tablequality.llm.ngram_join import link_similar
 from tablequality.llm.packing import pack_documents
 from tablequality.llm.page_text import extract_main_text
 from tablequality.llm.quality_rules import apply_quality_rules
@@ -79,3 +80,8 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best partners by inner product of every hundredth embedding, among all embeddings."""
     return exact_top_k(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of word 4-grams and near-duplicate component of every document."""
+    return link_similar(read_documents(spark, data_dir))

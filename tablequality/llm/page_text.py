@@ -8,8 +8,9 @@ Parts that HTML itself marks as no article (navigation, forms, scripts, and
 elements named as adverts, notices or comments) are left out on every page, so
 that a host with a single page works too.
 
-Each host offers a few reference pages, reduced to their tags and text hashes, so
-the join carries little and no host is gathered in one task.
+Every page is parsed once. What meets the other pages of its host is only a
+skeleton of tags and text checksums, against a few reference skeletons, so pages
+themselves are not shuffled and no host is gathered in one task.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablequality.sources.store import materialize
+
 #: Elements that have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text runs on within the block around them.
@@ -155,9 +158,9 @@ def content_root(root: Node) -> Node:
 
 
 def skeleton(node: Node) -> list:
-    """The tree as nested lists of tag and children, a text as its checksum and length."""
+    """The tree as nested lists of tag and children, a text as its checksum, its length and whether it is left out."""
     if node.tag == "#":
-        return [zlib.crc32(node.text.encode("utf-8", "surrogatepass")), len(node.text)]
+        return [zlib.crc32(node.text.encode("utf-8", "surrogatepass")), len(node.text), int(node.aside)]
     return [node.tag, *map(skeleton, node.children)]
 
 
@@ -199,8 +202,15 @@ def match(a: list, b: list) -> tuple[int, list[tuple[list, list]]]:
     return size + best[-1][-1], pairs
 
 
-def template_texts(page: list, others: list[list]) -> set[int]:
-    """Texts of ``page`` (by the id of their skeleton leaf) that all comparable pages repeat in the same place.
+def content_leaves(tree: list) -> list[list]:
+    """The texts of a skeleton that are not left out, in page order."""
+    if isinstance(tree[0], int):
+        return [] if tree[2] else [tree]
+    return [leaf for child in tree[1:] for leaf in content_leaves(child)]
+
+
+def template_blocks(page: list, others: list[list]) -> list[int]:
+    """Numbers of the page's content blocks that all comparable pages repeat in the same place.
 
     A page that shares half of the text or more is a copy and says nothing about the template. One comparable page is
     too few to tell a template from a coincidence.
@@ -209,29 +219,23 @@ def template_texts(page: list, others: list[list]) -> set[int]:
     for other in others:
         _, pairs = match(page, other)
         same = [x for x, y in pairs if x == y]
-        if 2 * sum(n for _, n in same) < sum(x[1] for x, _ in pairs):
+        if 2 * sum(x[1] for x in same) < sum(x[1] for x, _ in pairs):
             witnesses += 1
             for x in same:
                 votes[id(x)] = votes.get(id(x), 0) + 1
-    return {x for x, n in votes.items() if n == witnesses} if witnesses > 1 else set()
+    return [i for i, leaf in enumerate(content_leaves(page)) if witnesses > 1 and votes.get(id(leaf)) == witnesses]
 
 
-def main_text(html: str, others: list[list]) -> str:
-    """The article of a page: its content blocks, one a line."""
+def read_page(html: str) -> tuple[list[str], str]:
+    """The content blocks of a page before its template is known, and its skeleton as JSON."""
     root = content_root(parse(html))
-    tree = skeleton(root)
-    template = template_texts(tree, others) if others else set()
-    blocks, stack = [], [(root, tree)]
+    blocks, stack = [], [root]
     while stack:
-        node, shape = stack.pop()
-        if node.aside:
-            continue
-        if node.tag == "#":
-            if id(shape) not in template:
-                blocks.append(node.text)
-        else:
-            stack.extend(reversed(list(zip(node.children, shape[1:]))))
-    return "\n".join(blocks)
+        node = stack.pop()
+        if node.tag == "#" and not node.aside:
+            blocks.append(node.text)
+        stack.extend(reversed(node.children))
+    return blocks, json.dumps(skeleton(root), separators=(",", ":"))
 
 
 @lru_cache(maxsize=256)
@@ -249,31 +253,43 @@ def extract_main_text(
     their own result and other columns are not read.
     """
     slim = pages.select(
-        F.col(f"`{id_col}`").alias("id"), F.col(f"`{url_col}`").cast("string").alias("url"),
-        F.coalesce(F.col(f"`{html_col}`").cast("string"), F.lit("")).alias("html"),
-    ).withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit("")))
-    part = F.pmod(F.xxhash64("url"), F.lit(references))
-    places = slim.select("host", part.alias("part"), F.struct(F.xxhash64(F.lit(1), "url", "id").alias("h"), "id").alias("pick"))
-    chosen = places.groupBy("host", "part").agg(F.min("pick").alias("pick")).select("host", "part", F.col("pick.id").alias("id"))
-
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        F.col(f"`{html_col}`").cast("string").alias("html"), F.col(f"`{id_col}`").alias("id"),
+        F.col(f"`{url_col}`").cast("string").alias("url"),
+    )
+    id_type = slim.schema["id"].dataType.simpleString()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trees = [json.dumps(skeleton(content_root(parse(h)))) for h in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(trees, pa.string())], ["host", "part", "tree"])
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                blocks, trees = zip(*(read_page(html or "") for html in part.column(0).to_pylist()))
+                columns = [*part.columns[1:], pa.array(blocks, pa.list_(pa.string())), pa.array(trees, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "url", "blocks", "tree"])
+
+    parsed = slim.mapInArrow(read, f"id {id_type}, url string, blocks array<string>, tree string")
+    parsed = materialize(parsed.withColumn("row", F.monotonically_increasing_id()), "pages", compression="zstd")
 
-    picked = slim.join(chosen, ["host", "id"]).select("host", "part", "html").groupBy("host", "part").agg(F.min("html").alias("html"))
-    trees = picked.mapInArrow(reduce, "host string, part long, tree string")
-    hosts = trees.groupBy("host").agg(F.sort_array(F.collect_list("tree")).alias("trees"))
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
+    trees = parsed.select("row", "tree", host.alias("host"), F.xxhash64("url").alias("order"))
+    witnesses = trees.groupBy("host", F.pmod("order", F.lit(references))).agg(F.min(F.struct("order", "tree"))["tree"].alias("tree"))
+    hosts = witnesses.groupBy("host").agg(F.sort_array(F.collect_list("tree")).alias("trees")).where(F.size("trees") > 1)
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [
-                main_text(html, _load(tuple(trees or ())))
-                for html, trees in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            found = [
+                (row, template)
+                for row, tree, others in zip(*(c.to_pylist() for c in batch.columns))
+                if (template := template_blocks(json.loads(tree), _load(tuple(others))))
             ]
-            columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "url", "text", "n_chars"])
-
-    joined = slim.join(hosts, "host", "left").select("id", "url", "html", "trees")
-    id_type = slim.schema["id"].dataType.simpleString()
-    return joined.mapInArrow(extract, f"id {id_type}, url string, text string, n_chars long").withColumnRenamed("id", id_col)
+            rows, blocks = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(blocks, pa.list_(pa.int32()))], ["row", "template"])
+
+    compared = trees.join(hosts, "host").select("row", "tree", "trees").mapInArrow(compare, "row long, template array<int>")
+    template = materialize(compared, "templates")
+    kept = F.when(F.col("template").isNull(), F.col("blocks")).otherwise(
+        F.filter("blocks", lambda _, i: ~F.array_contains("template", i))
+    )
+    text = F.array_join(kept, "\n")
+    return parsed.join(template, "row", "left").select(
+        F.col("id").alias(id_col), "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")
+    )

@@ -6,7 +6,7 @@ import random
 import re
 from html import unescape
 
-from tablequality.llm.page_text import extract_main_text, main_text, match, parse, skeleton
+from tablequality.llm.page_text import extract_main_text, match, parse, read_page, skeleton
 
 
 def words(rng, n):
@@ -47,12 +47,16 @@ def test_simple_tree_matching_pairs_in_order():
     assert match(skeleton(parse("<p>x")), skeleton(parse("<div>x</div>")))[0] == 1
 
 
+def main_text(html):
+    return "\n".join(read_page(html)[0])
+
+
 def test_odd_markup():
-    assert main_text("", []) == "" and main_text("just text", []) == "just text"
-    assert main_text("<p>a &amp; b&nbsp;c <script>x='</p>'</script>d<!-- no --> e<p>f<br>g &am", []) == "a & b c d e\nf g &am"
-    assert main_text("<article><header><h1>T</h1></header><p>x <span class='ad'>buy</span>y</p><div id='comments'>no</div></article>after", []) == "T\nx y"
-    assert main_text("<header>no</header><nav><ul><li>no</ul></nav><form>no<p>no</form><div class='cookie-notice'>no</div><b>yes", []) == "yes"
-    assert main_text("<p>one <b class='share'>never closed</p><p>two</p>", []) == "one\ntwo"
+    assert main_text("") == "" and main_text("just text") == "just text"
+    assert main_text("<p>a &amp; b&nbsp;c <script>x='</p>'</script>d<!-- no --> e<p>f<br>g &am") == "a & b c d e\nf g &am"
+    assert main_text("<article><header><h1>T</h1></header><p>x <span class='ad'>buy</span>y</p><div id='comments'>no</div></article>after") == "T\nx y"
+    assert main_text("<header>no</header><nav><ul><li>no</ul></nav><form>no<p>no</form><div class='cookie-notice'>no</div><b>yes") == "yes"
+    assert main_text("<p>one <b class='share'>never closed</p><p>two</p>") == "one\ntwo"
 
 
 def test_nulls_repeats_and_empty_tables(spark):
