@@ -83,16 +83,15 @@ _COMMITS = T.StructType(
 )
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write a small intermediate result once to the shared folder and read it back.
+def materialize(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+    """Write an intermediate result once to the shared folder and read it back.
 
-    Used for learned profiles, whose size is set by the number of distinct
-    values, so that every later use reads the written files instead of
-    re-running the plan over its source table. One write job, unlike an eager
-    ``checkpoint()``, which runs the plan twice.
+    Every later use reads the written files instead of re-running the plan over
+    its source table, and a lost executor costs nothing that was written. One
+    write job, unlike an eager ``checkpoint()``, which runs the plan twice.
     """
     path = f"{shared_root(df.sparkSession)}/tablequality/intermediate/{name}/{new_run_id()}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
