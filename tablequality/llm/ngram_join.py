@@ -34,7 +34,7 @@ from tablequality.llm.texts import Texts, mix, read_texts, window_hashes
 from tablequality.sources.store import materialize
 
 _PART = np.uint64(0x9FB21C651E98DF25)
-_SCHEME = np.uint64(0xC2B2AE3D27D4EB4F)
+_SCHEME = 0xC2B2AE3D27D4EB4F
 _SECOND = np.uint64(0x165667B19E3779F9)
 SKETCH_WORDS = 32
 SMALL_BUCKET = 32
@@ -84,7 +84,8 @@ class Bands:
             part = ((grams >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
             begins = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
             filled = part[begins]
-            content = np.add.reduceat(mix(grams), begins) + filled * _PART + np.uint64(band) * _SCHEME
+            scheme = np.uint64(band * _SCHEME % 2**64)
+            content = np.add.reduceat(mix(grams), begins) + filled * _PART + scheme
             empty = np.setdiff1d(np.arange(n, dtype=np.uint64), filled)
             if n <= 9:
                 sums = np.concatenate([content, empty * _PART + np.uint64(1)])
@@ -96,7 +97,7 @@ class Bands:
                 out.append(mix(content))
             if len(empty) >= 3:
                 triples = np.array(list(combinations(empty, 3)), np.uint64)
-                out.append(mix(mix(mix(triples[:, 0] + np.uint64(band) * _SCHEME) + triples[:, 1]) + triples[:, 2]))
+                out.append(mix(mix(mix(triples[:, 0] + scheme) + triples[:, 1]) + triples[:, 2]))
         return np.concatenate(out)
 
 
@@ -167,7 +168,7 @@ def _buckets(texts: DataFrame, width: int, bands: Bands) -> DataFrame:
 
 
 def _selected(texts: DataFrame, sets: DataFrame, keys: DataFrame, width: int) -> DataFrame:
-    """``key, grams, sketch`` for the sets named in ``keys``, from one document of each.
+    """``key, grams, sketch`` for the sets named in ``keys``, from one document of each (more where ids repeat).
 
     The texts are read again, and a filter of fixed size (4 MB) drops nearly all others before any work or shuffle.
     """
@@ -185,16 +186,17 @@ def _selected(texts: DataFrame, sets: DataFrame, keys: DataFrame, width: int) ->
         for batch in batches:
             at = batch.column(2).to_numpy()
             chosen = batch.filter(pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool)))
-            for row, part in read_texts(chosen.column(1)):
+            for _, part in read_texts(chosen.column(1)):
                 found = list(gram_sets(part, width))
                 lists = lambda arrays: pa.ListArray.from_arrays(
                     np.cumsum([0, *map(len, arrays)]).astype(np.int32), np.concatenate(arrays).view(np.int64)
                 )
-                columns = [chosen.column(0).slice(row, len(part)), lists(found), lists([sketch(g) for g in found])]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "grams", "sketch"])
+                names = pa.array([set_key(g) for g in found], pa.int64())
+                columns = [names, lists(found), lists([sketch(g) for g in found])]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "grams", "sketch"])
 
-    rows = texts.withColumn("bit", bit).mapInArrow(read, "id long, grams array<long>, sketch array<long>")
-    return rows.join(wanted, "id").dropDuplicates(["key"]).select("key", "grams", "sketch")
+    rows = texts.withColumn("bit", bit).mapInArrow(read, "key long, grams array<long>, sketch array<long>")
+    return rows.join(wanted, "key", "left_semi")
 
 
 def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _CONTINUATION = (np.arange(256) & 0xC0) == 0x80
 _WORD = np.ones(256, bool)
 _WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
@@ -143,17 +143,19 @@ WORD_FIRST_BYTES = FIRST_BYTES & _WORD
 
 
 def read_texts(column: pa.Array) -> Iterator[tuple[int, Texts]]:
-    """Row number and texts of successive parts of about a megabyte; a longer text forms a part of its own.
+    """Row number and texts of successive parts of about 256 KB; a longer text forms a part of its own.
 
     A null counts as an empty text. Memory is about 60 bytes for each byte of a part.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
+    if column.null_count:
+        column = column.fill_null("")
     if len(column) == 0:
         return
     _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset: column.offset + len(column) + 1]
+    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    offsets = np.frombuffer(offsets, width)[column.offset: column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
