@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablequality.llm.line_dedup import remove_repeated_lines
 from tablequality.llm.mixing import mix_sources
 from tablequality.llm.ngram_join import link_similar
 from tablequality.llm.packing import pack_documents
@@ -85,3 +86,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of word 4-grams and near-duplicate component of every document."""
     return link_similar(read_documents(spark, data_dir))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones, exactly or nearly."""
+    return remove_repeated_lines(read_documents(spark, data_dir)).select("doc_id", "text", "removed_lines")

@@ -13,10 +13,11 @@ the top of its band also signs for the next one. No similar pair is missed:
 * All pairs that share a signature are compared, except inside groups that are
   already known to be connected.
 
-Very similar groups may hold a large part of all rows, so pairs are not listed
-first. Each set is compared with one leader that it shares most signatures with,
-and only sets that are still apart meet all others of their buckets, where short
-parity sketches rule out nearly all pairs before their n-grams are compared.
+Very similar groups may hold a large part of all rows, so their pairs are never
+listed. First each set is compared with the one leader that it shares most
+signatures with. Next, large buckets propose only the fewest links that would join
+their sets, and last, all pairs that are still apart are compared. Parity sketches
+rule out nearly all pairs before any n-grams are fetched.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ from tablequality.sources.store import materialize
 _PART = np.uint64(0x9FB21C651E98DF25)
 _SCHEME = 0xC2B2AE3D27D4EB4F
 _SECOND = np.uint64(0x165667B19E3779F9)
-SKETCH_WORDS = 32
+SKETCH_WORDS = 64
 SMALL_BUCKET = 32
 BLOCK = 1024
 _FILTER_BITS = 1 << 25
@@ -102,8 +104,8 @@ class Bands:
 
 
 def sketch(grams: np.ndarray) -> np.ndarray:
-    """Parities of the set's elements over 2048 cells; two sets differ at least in as many elements as cells."""
-    cells = np.bincount((mix(grams) >> np.uint64(53)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    """Parities of the set's elements over 4096 cells; two sets differ at least in as many elements as cells."""
+    cells = np.bincount((mix(grams) >> np.uint64(52)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
     return np.packbits(cells.astype(np.uint8)).view(np.int64)
 
 
@@ -167,8 +169,10 @@ def _buckets(texts: DataFrame, width: int, bands: Bands) -> DataFrame:
     return ordered.mapInArrow(meet, "signature long, leader long, key long")
 
 
-def _selected(texts: DataFrame, sets: DataFrame, keys: DataFrame, width: int) -> DataFrame:
-    """``key, grams, sketch`` for the sets named in ``keys``, from one document of each (more where ids repeat).
+def _selected(texts: DataFrame, sets: DataFrame, keys: DataFrame, width: int, value) -> DataFrame:
+    """``key, size, value`` for the sets named in ``keys``, from one document of each (more where ids repeat).
+
+    ``value`` makes an array of longs of a set.
 
     The texts are read again, and a filter of fixed size (4 MB) drops nearly all others before any work or shuffle.
     """
@@ -191,50 +195,83 @@ def _selected(texts: DataFrame, sets: DataFrame, keys: DataFrame, width: int) ->
                 lists = lambda arrays: pa.ListArray.from_arrays(
                     np.cumsum([0, *map(len, arrays)]).astype(np.int32), np.concatenate(arrays).view(np.int64)
                 )
-                names = pa.array([set_key(g) for g in found], pa.int64())
-                columns = [names, lists(found), lists([sketch(g) for g in found])]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "grams", "sketch"])
+                names, sizes = pa.array([set_key(g) for g in found], pa.int64()), pa.array(map(len, found), pa.int64())
+                yield pa.RecordBatch.from_arrays([names, sizes, lists([value(g) for g in found])], ["key", "size", "value"])
 
-    rows = texts.withColumn("bit", bit).mapInArrow(read, "key long, grams array<long>, sketch array<long>")
+    rows = texts.withColumn("bit", bit).mapInArrow(read, "key long, size long, value array<long>")
     return rows.join(wanted, "key", "left_semi")
 
 
-def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough."""
-    both = pairs.join(grams.select(F.col("key").alias("a"), F.col("grams").alias("x")), "a").join(
-        grams.select(F.col("key").alias("b"), F.col("grams").alias("y")), "b"
+def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """``pairs`` with ``x, size_x`` of ``a`` and ``y, size_y`` of ``b``."""
+    return pairs.join(values.select("key", "value", "size").toDF("a", "x", "size_x"), "a").join(
+        values.select("key", "value", "size").toDF("b", "y", "size_y"), "b"
     )
-    shared = both.select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("shared"))
-    return shared.where(F.lit(100 + percent) * F.col("shared") >= F.lit(percent) * F.col("total")).select("a", "b")
 
 
-def _may_link(bands_percent: int, x: str, y: str, size_x: str, size_y: str):
-    """Whether sketches and sizes allow two sets to be similar."""
-    apart = F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, n: s + n)
-    return F.lit(100 + bands_percent) * apart <= F.lit(100 - bands_percent) * (F.col(size_x) + F.col(size_y))
+def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches and sizes allow them to be similar."""
+    apart = F.aggregate(F.zip_with("x", "y", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, n: s + n)
+    allowed = F.lit(100 + percent) * apart <= F.lit(100 - percent) * (F.col("size_x") + F.col("size_y"))
+    return _with_values(pairs, sketches).where(allowed).select("a", "b")
+
 
+def _propose(members: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Pairs of large buckets that may be similar and are in different components.
 
-def _compare_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of large buckets that may be similar: every block of a bucket with every other, by sketches."""
+    A bucket is cut into blocks and each block meets each other. With ``every``, all such pairs are given; else only
+    as many as would join the components, the closest first.
+    """
     own, blocks = F.pmod(F.xxhash64("key"), F.col("blocks")), F.sequence(F.lit(0), F.col("blocks") - 1)
     placed = members.withColumn("own", own).withColumn("other", F.explode(blocks)).select(
-        "signature", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "key", "component", "size", "sketch"
+        "signature", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "key", "component", "size", "value"
     )
 
-    def compare(group):
-        import pandas as pd
-
-        bits = np.array(group["sketch"].tolist(), np.int64).view(np.uint64)
-        keys, parts, sizes = (group[c].to_numpy() for c in ("key", "component", "size"))
-        found = []
-        for i in range(len(keys) - 1):
-            apart = np.bitwise_count(bits[i + 1:] ^ bits[i]).sum(1)
-            near = (100 + percent) * apart <= (100 - percent) * (sizes[i + 1:] + sizes[i])
-            other = keys[i + 1:][near & (parts[i + 1:] != parts[i])]
-            found.append(np.column_stack([np.minimum(other, keys[i]), np.maximum(other, keys[i])]))
-        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
-
-    return placed.groupBy("signature", "p", "q").applyInPandas(compare, "a long, b long")
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        bits = np.array(group["value"].tolist(), np.int64).view(np.uint64)
+        keys, sizes = group["key"].to_numpy(), group["size"].to_numpy()
+        label = np.unique(group["component"].to_numpy(), return_inverse=True)[1]
+        apart = np.zeros((len(keys), len(keys)), np.int32)
+        for word in bits.T:
+            apart += np.bitwise_count(word[:, None] ^ word)
+        never = np.iinfo(np.int32).max
+        apart[(100 + percent) * apart > (100 - percent) * (sizes[:, None] + sizes)] = never
+        apart[label[:, None] == label] = never
+        if every:
+            i, j = np.nonzero(np.triu(apart < never))
+        else:
+            i, j = _joining_pairs(apart, label, never)
+        return pd.DataFrame({"a": np.minimum(keys[i], keys[j]), "b": np.maximum(keys[i], keys[j])})
+
+    return placed.groupBy("signature", "p", "q").applyInPandas(compare, "a long, b long").distinct()
+
+
+def _joining_pairs(apart: np.ndarray, label: np.ndarray, never: int) -> tuple[np.ndarray, np.ndarray]:
+    """A pair for each merge of labels, each label taking its closest partner in every round."""
+    found_i, found_j = [], []
+    while True:
+        partner = apart.argmin(1)
+        distance = apart[np.arange(len(label)), partner]
+        rows = np.flatnonzero(distance < never)
+        if len(rows) == 0:
+            return np.array(found_i, int), np.array(found_j, int)
+        rows = rows[np.lexsort((distance[rows], label[rows]))]
+        rows = rows[np.unique(label[rows], return_index=True)[1]]
+        for i, j in zip(rows, partner[rows]):
+            if label[i] != label[j]:
+                found_i.append(i)
+                found_j.append(j)
+                label[label == label[i]] = label[j]
+        apart[label[:, None] == label] = never
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets are similar enough, by their n-grams."""
+    pairs = materialize(pairs, "pairs")
+    grams = materialize(_selected(texts, sets, pairs.select(F.explode(F.array("a", "b")).alias("key")), width, lambda g: g), "grams")
+    shared = F.size(F.array_intersect("x", "y"))
+    similar = F.lit(100 + percent) * shared >= F.lit(percent) * (F.col("size_x") + F.col("size_y"))
+    return materialize(_with_values(pairs, grams).where(similar).select("a", "b"), "links")
 
 
 def link_similar(
@@ -251,30 +288,26 @@ def link_similar(
     sets = materialize(_sets(texts, width), "sets")
     buckets = materialize(_buckets(texts, width, bands), "buckets")
 
-    # One comparison for each set, with the leader it shares most signatures with.
+    candidates = buckets.select("key").union(buckets.select("leader"))
+    sketches = materialize(_selected(texts, sets, candidates, width, sketch), "sketches")
+
     shares = buckets.groupBy("key", "leader").count()
-    best = shares.groupBy("key").agg(F.max(F.struct("count", "leader"))["leader"].alias("leader"))
-    pairs = materialize(best.select(F.col("key").alias("a"), F.col("leader").alias("b")), "pairs")
-    grams = materialize(_selected(texts, sets, buckets.select("key").union(buckets.select("leader")), width), "grams")
-    links = materialize(_verified(pairs, grams, percent), "links")
+    best = shares.groupBy("key").agg(F.max(F.struct("count", "leader"))["leader"].alias("leader")).toDF("a", "b")
+    links = _verified(_near(best, sketches, percent), texts, sets, width, percent)
 
-    # All other pairs of a bucket, where they are not connected yet.
     members = buckets.select("signature", "key").union(buckets.select("signature", "leader").distinct())
-    known = members.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left")
-    known = known.withColumn("component", F.coalesce("component", "key"))
-    apart = known.groupBy("signature").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    open_members = materialize(known.join(apart.where("low != high").select("signature", "n"), "signature"), "members")
-    sizes = sets.select("key", "size").distinct()
-    sketches = grams.select("key", "sketch").join(sizes, "key")
-
-    few = open_members.where(F.col("n") <= SMALL_BUCKET).select("signature", "key", "component")
-    listed = few.toDF("signature", "a", "c").join(few.toDF("signature", "b", "d"), "signature").where("a < b and c != d")
-    listed = listed.select("a", "b").distinct().join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    near = listed.join(sketches.toDF("a", "x", "m"), "a").join(sketches.toDF("b", "y", "n"), "b")
-    near = near.where(_may_link(percent, "x", "y", "m", "n")).select("a", "b")
-    many = open_members.where(F.col("n") > SMALL_BUCKET).join(sketches, "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
-    more = materialize(near.union(_compare_blocks(many, percent)).distinct(), "near")
-    links = links.union(_verified(more, grams, percent))
+    for every in (False, True):
+        components = connected_components(links).toDF("key", "component")
+        known = members.join(components, "key", "left").withColumn("component", F.coalesce("component", "key"))
+        apart = known.groupBy("signature").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        still = materialize(known.join(apart.where("low != high").select("signature", "n"), "signature"), "members")
+        large = still.where(F.col("n") > SMALL_BUCKET).join(sketches, "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+        pairs = _propose(large, percent, every)
+        if every:
+            few = still.where(F.col("n") <= SMALL_BUCKET).select("signature", "key", "component")
+            listed = few.toDF("signature", "a", "c").join(few.toDF("signature", "b", "d"), "signature").where("a < b and c != d")
+            pairs = pairs.union(_near(listed.select("a", "b").distinct(), sketches, percent)).distinct()
+        links = links.union(_verified(pairs, texts, sets, width, percent))
 
     smallest = sets.where("size > 0").groupBy("key").agg(F.min("id").alias("first"))
     groups = connected_components(links).withColumnRenamed("node", "key").join(smallest, "key")
