@@ -14,10 +14,9 @@ the top of its band also signs for the next one. No similar pair is missed:
   already known to be connected.
 
 Very similar groups may hold a large part of all rows, so their pairs are never
-listed. First each set is compared with the one leader that it shares most
-signatures with. Next, large buckets propose only the fewest links that would join
-their sets, and last, all pairs that are still apart are compared. Parity sketches
-rule out nearly all pairs before any n-grams are fetched.
+listed. Large buckets first propose only the fewest links that would join their
+sets, and then all pairs that are still apart are compared. Parity sketches rule
+out nearly all pairs before any n-grams are fetched.
 """
 
 from __future__ import annotations
@@ -291,14 +290,13 @@ def link_similar(
     candidates = buckets.select("key").union(buckets.select("leader"))
     sketches = materialize(_selected(texts, sets, candidates, width, sketch), "sketches")
 
-    shares = buckets.groupBy("key", "leader").count()
-    best = shares.groupBy("key").agg(F.max(F.struct("count", "leader"))["leader"].alias("leader")).toDF("a", "b")
-    links = _verified(_near(best, sketches, percent), texts, sets, width, percent)
-
     members = buckets.select("signature", "key").union(buckets.select("signature", "leader").distinct())
+    links = None
     for every in (False, True):
-        components = connected_components(links).toDF("key", "component")
-        known = members.join(components, "key", "left").withColumn("component", F.coalesce("component", "key"))
+        known = members.withColumn("component", F.col("key"))
+        if links is not None:
+            components = connected_components(links).toDF("key", "component")
+            known = members.join(components, "key", "left").withColumn("component", F.coalesce("component", "key"))
         apart = known.groupBy("signature").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
         still = materialize(known.join(apart.where("low != high").select("signature", "n"), "signature"), "members")
         large = still.where(F.col("n") > SMALL_BUCKET).join(sketches, "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
@@ -307,7 +305,8 @@ def link_similar(
             few = still.where(F.col("n") <= SMALL_BUCKET).select("signature", "key", "component")
             listed = few.toDF("signature", "a", "c").join(few.toDF("signature", "b", "d"), "signature").where("a < b and c != d")
             pairs = pairs.union(_near(listed.select("a", "b").distinct(), sketches, percent)).distinct()
-        links = links.union(_verified(pairs, texts, sets, width, percent))
+        found = _verified(pairs, texts, sets, width, percent)
+        links = found if links is None else links.union(found)
 
     smallest = sets.where("size > 0").groupBy("key").agg(F.min("id").alias("first"))
     groups = connected_components(links).withColumnRenamed("node", "key").join(smallest, "key")
