@@ -24,6 +24,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 HIGHER = "higher-is-better"
 LOWER = "lower-is-better"
@@ -131,7 +132,7 @@ def score_conditions(
     """
     by = as_list(by)
     if not conditions:
-        raise ValueError("no subject to score")
+        return empty_scores(df, by)
     aggs = []
     rows = []
     for i, (subject, cond) in enumerate(conditions.items()):
@@ -141,13 +142,11 @@ def score_conditions(
     return label_scores(stack(grouped, by, rows), by, measure, orientation)
 
 
-def empty_scores(spark, by_schema: Sequence[tuple[str, str]] = ()) -> DataFrame:
-    """An empty score frame, for a measure that selected no columns."""
-    fields = ", ".join(f"`{n}` {t}" for n, t in by_schema)
-    prefix = f"{fields}, " if fields else ""
-    return spark.createDataFrame(
-        [], f"{prefix}measure string, subject string, a double, b double, x double, orientation string"
-    )
+def empty_scores(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """An empty score frame for ``df``, for a measure that selected no columns."""
+    groups = df.select(*[F.col(f"`{c}`") for c in by]).schema.fields
+    scores = T.DataType.fromDDL("measure string, subject string, a double, b double, x double, orientation string")
+    return df.sparkSession.createDataFrame([], T.StructType([*groups, *scores.fields]))
 
 
 def to_dict(scores: DataFrame) -> dict[str, float]:

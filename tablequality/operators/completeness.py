@@ -34,6 +34,7 @@ from tablequality.operators.base import (
     NotResolvedError,
     Params,
     as_list,
+    empty_scores,
     join_on_keys,
     label_scores,
     score_conditions,
@@ -62,14 +63,15 @@ def value_counts(
     ``key`` optionally maps each value column to its comparison key.
     """
     by_cols = [quoted(c) for c in by]
-    structs = [F.struct(F.lit(c).alias("subject"), quoted(c).alias("v")) for c in columns]
+    text = "array<string>" if elements else "string"
+    structs = [F.struct(F.lit(c).alias("subject"), quoted(c).cast(text).alias("v")) for c in columns]
     long = df.select(*by_cols, F.inline(F.array(*structs)))
     if elements:
         long = long.select(*by_cols, "subject", F.posexplode_outer("v").alias("pos", "v"))
         row_unit = F.col("pos").isNull() | (F.col("pos") == 0)
     else:
         row_unit = F.lit(True)
-    long = long.select(*by_cols, "subject", F.col("v").cast("string").alias("value"), row_unit.alias("row_unit"))
+    long = long.select(*by_cols, "subject", F.col("v").alias("value"), row_unit.alias("row_unit"))
     counts = long.groupBy(*by_cols, "subject", "value").agg(
         F.count("value").alias("k"), F.count_if("row_unit").alias("rows")
     )
@@ -188,34 +190,36 @@ class ValueOccurrence(Params):
     iso_id = "Com-ML-2"
     orientation = HIGHER
 
-    def _given(self, spark: SparkSession) -> tuple[DataFrame | None, set[str]]:
+    def _given(self, spark: SparkSession, columns: Sequence[str]) -> tuple[DataFrame | None, set[str]]:
+        """The given profile and those of ``columns`` that it covers; a column given as None is learned."""
         if self.expected is None:
             return None, set()
         if isinstance(self.expected, DataFrame):
             given = self.expected.select("subject", F.col("value").cast("string"), F.col("proportion").cast("double"))
-            names = {r["subject"] for r in given.select("subject").distinct().collect()}
-            return given, names
-        return _profile_frame(spark, self.expected), set(self.expected)
+            measured = F.coalesce(F.col("subject").isin(list(columns)), F.lit(False))
+            stray = None if self.columns is None else given.where(~measured).select("subject").first()
+            names = {r["subject"] for r in given.where(measured).select("subject").distinct().collect()}
+        else:
+            domains = {c: domain for c, domain in self.expected.items() if domain is not None}
+            given, names = _profile_frame(spark, domains), set(domains)
+            stray = sorted(set(self.expected) - set(columns)) if self.columns is not None else None
+        if stray:
+            raise ValueError(f"expected proportions given for columns that are not measured: {list(stray)}")
+        return given, names
 
     def fit(self, clean: DataFrame) -> OccurrenceModel:
         spark = clean.sparkSession
         columns = list(self.columns) if self.columns is not None else string_columns(clean)
-        given, names = self._given(spark)
-        if given is not None and self.columns is not None:
-            stray = names - set(columns)
-            if stray:
-                raise ValueError(f"expected proportions given for columns that are not measured: {sorted(stray)}")
+        given, names = self._given(spark, columns)
         learn = [c for c in columns if c not in names]
         parts = []
         if given is not None:
             parts.append(given.where(F.col("subject").isin(columns)))
         if learn:
             parts.append(learn_profile(value_counts(clean, learn, elements=self.elements, key=self.key)))
-        profile = parts[0]
+        profile = parts[0] if parts else spark.createDataFrame([], PROFILE_SCHEMA)
         for p in parts[1:]:
             profile = profile.unionByName(p)
-        if not parts:
-            profile = spark.createDataFrame([], PROFILE_SCHEMA)
         model = OccurrenceModel(tuple(columns), profile, self.elements, self.key)
         # A learned profile has one row per distinct value. Writing it once to
         # the checkpoint folder spares every later score a re-scan of the
@@ -226,7 +230,7 @@ class ValueOccurrence(Params):
         """The model of a fully specified measure; reads no data."""
         if self.columns is None:
             raise NotResolvedError("ValueOccurrence: columns are unknown; name them or call fit()")
-        given, names = self._given(spark)
+        given, names = self._given(spark, self.columns)
         missing = [c for c in self.columns if c not in names]
         if missing:
             raise NotResolvedError(f"ValueOccurrence: no expected proportions for {missing}; call fit()")
@@ -253,6 +257,8 @@ class OccurrenceModel:
 
     def score(self, df: DataFrame, by: str | Sequence[str] | None = None) -> DataFrame:
         """Score frame; with ``by``, one row per group present in ``df`` and column."""
+        if not self.columns:
+            return empty_scores(df, as_list(by))
         return score_counts(
             df.sparkSession, self.counts(df, by), self.profile, self.columns, as_list(by),
             self.iso_id, self.orientation,
@@ -262,19 +268,9 @@ class OccurrenceModel:
         """Per expected value of each measured column: expectation, observed count and shortfall."""
         return value_shortfalls(self.counts(df), self.profile)
 
-    def checkpoint(self, max_local_rows: int = 10_000) -> OccurrenceModel:
-        """The model with its profile computed once, so no later use re-reads the trusted table.
-
-        A profile has one row per distinct value. Up to ``max_local_rows`` rows
-        it becomes a local relation in the plan (broadcast by size); a larger
-        domain is written to the session's shared folder instead.
-        """
-        rows = self.profile.limit(max_local_rows + 1).collect()
-        if len(rows) <= max_local_rows:
-            profile = self.profile.sparkSession.createDataFrame(rows, self.profile.schema)
-        else:
-            profile = materialize(self.profile, "occurrence_profile")
-        return replace(self, profile=profile)
+    def checkpoint(self) -> OccurrenceModel:
+        """The model with its profile written to the shared folder, so no later use re-reads the trusted table."""
+        return replace(self, profile=materialize(self.profile, "occurrence_profile"))
 
 
 # ---------------------------------------------------------------------------

@@ -36,6 +36,7 @@ from tablequality.operators.base import (
     score_conditions,
     stack,
 )
+from tablequality.sources.store import materialize
 
 _POS = "_position"
 
@@ -108,15 +109,13 @@ class DuplicateModel:
 
         With ``order_by`` (columns that order rows uniquely, such as a stored
         position), the first row of each group in that order is kept. Without
-        it, rows are numbered by ``monotonically_increasing_id``, which is
-        stable only when ``df`` is a deterministic scan; which identical row is
-        spared cannot show in the result.
+        it any one row is kept: the rows are numbered and written once, since
+        numbers given in each branch of a join need not agree.
         """
         if order_by:
-            position = F.struct(*[quoted(c) for c in order_by])
+            base = df.withColumn(_POS, F.struct(*[quoted(c) for c in order_by]))
         else:
-            position = F.monotonically_increasing_id()
-        base = df.withColumn(_POS, position)
+            base = materialize(df.withColumn(_POS, F.monotonically_increasing_id()), "numbered_rows")
         first = base.groupBy(*self.keys(base)).agg(F.min(_POS).alias(_POS)).select(
             _POS, F.lit(True).alias("_kept")
         )

@@ -53,14 +53,15 @@ class DistributionDistance(Params):
         dtypes = {f.name: f.dataType for f in clean.schema.fields}
         edges = {}
         if self.numeric:
+            finite = {c: F.when(F.abs(quoted(c).cast("double")) < F.lit(float("inf")), without_nan(quoted(c), dtypes[c]))
+                      for c in self.numeric}
             row = clean.agg(
-                *[F.min(without_nan(quoted(c), dtypes[c])).alias(f"lo{i}") for i, c in enumerate(self.numeric)],
-                *[F.max(without_nan(quoted(c), dtypes[c])).alias(f"hi{i}") for i, c in enumerate(self.numeric)],
+                *[F.min(finite[c]).alias(f"lo{i}") for i, c in enumerate(self.numeric)],
+                *[F.max(finite[c]).alias(f"hi{i}") for i, c in enumerate(self.numeric)],
             ).collect()[0]
             for i, c in enumerate(self.numeric):
-                if row[f"lo{i}"] is None:
-                    raise ValueError(f"column {c!r} has no value to bin by")
-                edges[c] = (float(row[f"lo{i}"]), float(row[f"hi{i}"]))
+                # Without a finite trusted value any edges will do: the distance is null or between outer bins.
+                edges[c] = (float(row[f"lo{i}"] or 0), float(row[f"hi{i}"] or 0))
         return DistanceModel(tuple(self.categorical), tuple(self.numeric), edges, self.bins, clean)
 
 

@@ -61,19 +61,20 @@ def detection_recall_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall of learned-range flags per injected column and error kind.
 
     Every log row counts the named column of every incoming row with its
-    reading_id; the log is joined to the readings on reading_id.
+    reading_id; the log is joined to the readings on reading_id. A kind whose
+    readings are all gone has nothing injected and no recall.
     """
     model = learned_ranges(spark, data_dir)
     readings = incoming(spark, data_dir).select("reading_id", *MEASURED)
     flags = readings.select("reading_id", *[v.alias(f"{c}_out") for c, v in model.outside(readings).items()])
     log = read_table(spark, data_dir, "injected_cells").select("reading_id", "column_name", "error_kind")
-    joined = log.join(flags, "reading_id")
+    joined = log.join(flags.withColumn("found", F.lit(True)), "reading_id", "left")
     flag = F.coalesce(
         *[F.when(F.col("column_name") == F.lit(c), F.coalesce(F.col(f"{c}_out"), F.lit(False))) for c in MEASURED],
         F.lit(False),
     )
     per_kind = joined.groupBy("column_name", "error_kind").agg(
-        F.count(F.lit(1)).alias("injected"), F.count_if(flag).alias("caught")
+        F.count("found").alias("injected"), F.count_if(flag).alias("caught")
     )
     return per_kind.select(
         F.col("column_name").alias("subject"),
@@ -131,13 +132,13 @@ DETECTION_EVAL_SQL = _detection_sql(
 )
 
 DETECTION_RECALL_BY_KIND_SQL = (
-    f"WITH b AS ({_LEARNED_BOUNDS}), j AS (SELECT l.column_name, l.error_kind, CASE l.column_name "
+    f"WITH b AS ({_LEARNED_BOUNDS}), j AS (SELECT l.column_name, l.error_kind, i.found, CASE l.column_name "
     + " ".join(
         f"WHEN '{c}' THEN coalesce(i.{c} IS NOT NULL AND NOT isnan(i.{c}) AND (i.{c} < b.{c}_lo OR i.{c} > b.{c}_hi), false)"
         for c in MEASURED
     )
-    + " ELSE false END AS flagged FROM injected_cells l JOIN incoming_readings i USING (reading_id), b) "
-    "SELECT column_name AS subject, error_kind, CAST(count(*) AS BIGINT) AS injected, "
+    + " ELSE false END AS flagged FROM injected_cells l LEFT JOIN (SELECT *, true AS found FROM incoming_readings) i USING (reading_id), b) "
+    "SELECT column_name AS subject, error_kind, CAST(count(found) AS BIGINT) AS injected, "
     "CAST(count(*) FILTER (WHERE flagged) AS BIGINT) AS caught, "
-    "count(*) FILTER (WHERE flagged) / count(*) AS recall FROM j GROUP BY column_name, error_kind"
+    "count(*) FILTER (WHERE flagged) / nullif(count(found), 0) AS recall FROM j GROUP BY column_name, error_kind"
 )

@@ -220,7 +220,9 @@ def quarantine_incoming_readings(spark: SparkSession, data_dir: str) -> DataFram
     rows = rows.withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
     folder = f"{job_folder(spark, 'quarantine', data_dir)}/{new_run_id()}"
     rows.write.partitionBy("outcome").parquet(folder)
-    return spark.read.parquet(f"{folder}/outcome=quarantined").select(*INCOMING_COLUMNS, "reason")
+    # With the schema given, a load without quarantined rows reads as an empty table.
+    written = spark.read.schema(rows.schema).parquet(folder)
+    return written.where(F.col("outcome") == "quarantined").select(*INCOMING_COLUMNS, "reason")
 
 
 # ---------------------------------------------------------------------------

@@ -1,18 +1,19 @@
 """Structured Streaming jobs over incoming readings as they arrive.
 
-The incoming table is read as a file stream (one file per trigger, in
-arrival order). Profiles and bounds are learned from the trusted table before
-a stream starts and enter its plan as literals or as a static DataFrame.
+The incoming table is read as a file stream: one Parquet file, or a folder to
+which files are added. Bounds and profiles are learned from the trusted table
+when a stream first starts and are stored beside its checkpoint, so that a
+restarted stream goes on with the same ones.
 
-Event time is ``ts``. The streams accept rows up to 31 days late (the
-watermark delay), so the final state equals the batch answer; state older
-than the watermark is dropped.
+Counts add up, so the aggregating streams keep no state and need no watermark:
+each micro-batch writes the counts of its own rows per window, and a window's
+value is their sum. A row counts however late it comes, and one clock that runs
+ahead drops nothing.
 
 Sinks are exactly-once across restarts. Append streams use Spark's file sink,
-whose metadata log records every committed micro-batch. Aggregating streams
-emit changed rows per micro-batch (update mode) into a :class:`RunLog`
-labelled with the micro-batch id, so a replayed micro-batch is skipped; the
-table's latest row per key is the current value.
+whose metadata log records every committed micro-batch. The others write to a
+:class:`RunLog` labelled with the micro-batch id, so a replayed micro-batch is
+skipped.
 """
 
 from __future__ import annotations
@@ -23,25 +24,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablequality.operators.completeness import ValueOccurrence, score_counts
+from tablequality.operators.accuracy import RangeAccuracy, RangeModel
+from tablequality.operators.completeness import PROFILE_SCHEMA, ValueOccurrence, score_counts
 from tablequality.plans.occurrences import OCCURRENCE_SCORE_DAILY_SQL
 from tablequality.plans.ranges import INSIDE, range_score_sql
 from tablequality.plans.common import INCOMING_COLUMNS, learned_ranges, trusted
-from tablequality.sources.store import RunLog, job_folder
+from tablequality.sources.store import RunLog, job_folder, read_or_empty
 from tablequality.sources.tables import MEASURED, SCHEMAS
 
-LATENESS = "31 days"
+#: Enough files for a micro-batch to keep a cluster busy, few enough to commit now and then.
+FILES_PER_TRIGGER = 1000
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str = "incoming_readings") -> DataFrame:
-    """``table`` under ``data_dir`` as a stream, one file per trigger, with an event-time column."""
-    stream = (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .parquet(data_dir)
-    )
-    return stream.withColumn("event_time", wall_clock_instant(F.col("ts")))
+def read_stream(
+    spark: SparkSession, data_dir: str, table: str = "incoming_readings", files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
+    """``table`` under ``data_dir``, a file or a folder of files, as a stream."""
+    stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
+    # Spark streams a single file only when a pattern names it.
+    return stream.parquet(f"{data_dir.rstrip('/')}/{table}.parque[t]")
 
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
@@ -70,18 +71,29 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _log_updates(log: RunLog) -> Callable[[DataFrame, int], None]:
+def _log_counts(log: RunLog, count: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch: int) -> None:
-        log.append(batch, label=str(epoch))
+        log.append(count(batch), label=str(epoch))
 
     return write
 
 
-def latest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the latest committed micro-batch per key."""
-    values = [c for c in rows.columns if c not in keys and c != "run"]
-    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("run")).alias("_v"))
-    return picked.select(*keys, "_v.*")
+def _stored(spark: SparkSession, path: str, schema: str, learn: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, learned and written on the first call only."""
+    columns = T.DataType.fromDDL(schema)
+    if read_or_empty(spark, path, columns).isEmpty():
+        learn().write.mode("overwrite").parquet(path)
+    return read_or_empty(spark, path, columns)
+
+
+def stored_ranges(spark: SparkSession, data_dir: str, folder: str) -> RangeModel:
+    """The trusted bounds that the stream in ``folder`` started with."""
+    rows = _stored(
+        spark, f"{folder}/bounds", "subject string, low double, high double",
+        lambda: learned_ranges(spark, data_dir).profile(spark),
+    ).collect()
+    low, high = ({r["subject"]: r[side] for r in rows} for side in ("low", "high"))
+    return RangeAccuracy(MEASURED, low=low, high=high).resolve()
 
 
 def _bad_columns(model, df: DataFrame) -> Column:
@@ -92,13 +104,13 @@ def _bad_columns(model, df: DataFrame) -> Column:
 
 def stream_out_of_range_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed reading with a measured value outside the trusted bounds, sent to a quarantine sink."""
-    model = learned_ranges(spark, data_dir)
+    folder = job_folder(spark, "stream_out_of_range", data_dir)
+    model = stored_ranges(spark, data_dir, folder)
     stream = read_stream(spark, data_dir)
     flagged = stream.select("reading_id", "batch_id", "ts", _bad_columns(model, stream).alias("bad_columns"))
     out = flagged.where(F.size("bad_columns") > 0)
-    folder = job_folder(spark, "stream_out_of_range", data_dir)
     run_to_end(out.writeStream.format("parquet").option("path", f"{folder}/sink"), f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/sink")
+    return read_or_empty(spark, f"{folder}/sink", out.schema)
 
 
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,21 +146,20 @@ _HOURLY = T.StructType(
 
 def stream_range_score_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly range scores of the incoming stream, late rows included, kept up to date in a table."""
-    model = learned_ranges(spark, data_dir)
-    stream = read_stream(spark, data_dir).withWatermark("event_time", LATENESS)
-    conds = model.conditions(stream)
-    aggs = []
-    for c in MEASURED:
-        aggs += [
-            F.count_if(conds[c] == F.lit(1.0)).alias(f"{c}_a"),
-            F.count(conds[c]).alias(f"{c}_b"),
-        ]
-    hourly = stream.groupBy(F.window("event_time", "1 hour").alias("w")).agg(*aggs)
-    rows = hourly.select(F.col("w.start").alias("window_start"), *[f"{c}_{p}" for c in MEASURED for p in ("a", "b")])
     folder = job_folder(spark, "stream_range_hourly", data_dir)
+    model = stored_ranges(spark, data_dir, folder)
+
+    def count(batch: DataFrame) -> DataFrame:
+        aggs = []
+        for c, condition in model.conditions(batch).items():
+            aggs += [F.count_if(condition == F.lit(1.0)).alias(f"{c}_a"), F.count(condition).alias(f"{c}_b")]
+        hourly = batch.groupBy(F.window(wall_clock_instant(F.col("ts")), "1 hour").alias("w")).agg(*aggs)
+        return hourly.select(F.col("w.start").alias("window_start"), *[f.name for f in _HOURLY.fields[1:]])
+
     log = RunLog(spark, f"{folder}/sink", _HOURLY)
-    run_to_end(rows.writeStream.outputMode("update").foreachBatch(_log_updates(log)), f"{folder}/checkpoint")
-    current = latest(log.read(), ["window_start"])
+    run_to_end(read_stream(spark, data_dir).writeStream.foreachBatch(_log_counts(log, count)), f"{folder}/checkpoint")
+    sums = [F.sum(f.name).alias(f.name) for f in _HOURLY.fields[1:]]
+    current = log.read().groupBy("window_start").agg(*sums)
     structs = [
         F.struct(F.lit(c).alias("subject"), F.col(f"{c}_a").cast("double").alias("a"),
                  F.col(f"{c}_b").cast("double").alias("b"))
@@ -170,20 +181,23 @@ _DAILY_STATUS = T.StructType(
 def stream_status_occurrence_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily status occurrence completeness of the stream against trusted proportions.
 
-    The stream keeps counts per (day, status), null included so that the
-    day's row count is known; the score is computed from the latest counts
-    and the trusted profile, which stays a DataFrame.
+    Each micro-batch writes its counts per (day, status), null included so that
+    the day's row count is known; the score is computed from their sums and the
+    trusted profile, which stays a DataFrame.
     """
-    profile = ValueOccurrence(["status"]).fit(trusted(spark, data_dir)).profile
-    stream = read_stream(spark, data_dir).withWatermark("event_time", LATENESS)
-    daily = stream.groupBy(F.window("event_time", "1 day").alias("w"), F.col("status").alias("value")).agg(
-        F.count(F.lit(1)).alias("k")
-    )
-    rows = daily.select(F.to_date(instant_wall_clock(F.col("w.start"))).alias("day"), "value", "k")
     folder = job_folder(spark, "stream_status_daily", data_dir)
+    profile = _stored(
+        spark, f"{folder}/profile", PROFILE_SCHEMA, lambda: ValueOccurrence(["status"]).fit(trusted(spark, data_dir)).profile
+    )
+
+    def count(batch: DataFrame) -> DataFrame:
+        day = F.window(wall_clock_instant(F.col("ts")), "1 day").alias("w")
+        daily = batch.groupBy(day, F.col("status").alias("value")).agg(F.count(F.lit(1)).alias("k"))
+        return daily.select(F.to_date(instant_wall_clock(F.col("w.start"))).alias("day"), "value", "k")
+
     log = RunLog(spark, f"{folder}/sink", _DAILY_STATUS)
-    run_to_end(rows.writeStream.outputMode("update").foreachBatch(_log_updates(log)), f"{folder}/checkpoint")
-    counts = latest(log.read(), ["day", "value"])
+    run_to_end(read_stream(spark, data_dir).writeStream.foreachBatch(_log_counts(log, count)), f"{folder}/checkpoint")
+    counts = log.read().groupBy("day", "value").agg(F.sum("k").alias("k"))
     counts = counts.select(
         "day",
         F.lit("status").alias("subject"),

@@ -114,3 +114,9 @@ def test_group_column_may_be_named_like_a_count(spark):
     df = spark.createDataFrame([("p", "a"), ("p", "a"), (None, "b"), (None, "b")], "g string, s string")
     got = {r["g"]: r["x"] for r in RecordConsistency(["s"]).score(df, by="g").collect()}
     assert got == {"p": pytest.approx(0.5), None: pytest.approx(0.5)}
+
+
+def test_one_row_of_each_key_is_kept_without_an_order(spark):
+    df = spark.range(20_000).selectExpr("id % 5000 as key", "id as value").repartition(7, "value")
+    kept = RecordConsistency(["key"]).predict(df, name="copy").where("copy = 0")
+    assert kept.groupBy("key").count().groupBy("count").count().collect() == [(1, 5000)]

@@ -102,3 +102,11 @@ def test_null_group_is_scored_like_any_other(spark):
     # Null group: n = 2, e(a) = 4/3 with k = 1, e(b) = 2/3 with k = 1.
     assert got[None]["a"] == pytest.approx(5 / 3) and got[None]["b"] == pytest.approx(2.0)
     assert got["x"]["a"] == pytest.approx(2 / 3) and got["x"]["b"] == pytest.approx(1.0)
+
+
+def test_no_columns_mixed_types_and_a_column_given_as_none(spark):
+    numbers = spark.createDataFrame([(1,), (2,)], "n int")
+    assert ValueOccurrence().fit(numbers).score(numbers).count() == 0
+    mixed = spark.createDataFrame([("a", 1), ("b", 1)], "s string, n int")
+    assert to_dict(ValueOccurrence(["s", "n"]).fit(mixed).score(mixed)) == {"s": 1.0, "n": 1.0}
+    assert to_dict(ValueOccurrence(["s"], expected={"s": None}).fit(mixed).score(mixed)) == {"s": 1.0}
