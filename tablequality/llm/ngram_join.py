@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablequality.llm.bit_filter import FILTER_BITS, bit_filter
 from tablequality.llm.graph import connected_components
 from tablequality.llm.texts import Texts, mix, read_texts, window_hashes
 from tablequality.sources.store import materialize
@@ -40,7 +41,6 @@ _SECOND = np.uint64(0x165667B19E3779F9)
 SKETCH_WORDS = 64
 SMALL_BUCKET = 32
 BLOCK = 1024
-_FILTER_BITS = 1 << 25
 
 
 def gram_sets(texts: Texts, width: int) -> Iterator[np.ndarray]:
@@ -176,13 +176,8 @@ def _selected(texts: DataFrame, sets: DataFrame, keys: DataFrame, width: int, va
     The texts are read again, and a filter of fixed size (4 MB) drops nearly all others before any work or shuffle.
     """
     wanted = materialize(sets.join(keys.distinct(), "key").groupBy("key").agg(F.min("id").alias("id")), "wanted")
-    bit = F.pmod(F.xxhash64("id"), F.lit(_FILTER_BITS))
-    maps = wanted.groupBy(F.bitmap_bucket_number(bit + 1).alias("at")).agg(  # buckets and bits count from value 1
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits")
-    )
-    bits = np.zeros(_FILTER_BITS // 8, np.uint8)
-    for at, part in maps.collect():
-        bits[(at - 1) * len(part): at * len(part)] = np.frombuffer(part, np.uint8)
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bits = bit_filter(wanted.select(bit.alias("bit")))
     shared = texts.sparkSession.sparkContext.broadcast(bits)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,8 @@ _WORD = np.ones(256, bool)
 _WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 _LETTER = np.zeros(256, bool)
 _LETTER[ord("a"): ord("z") + 1] = _LETTER[ord("A"): ord("Z") + 1] = _LETTER[128:] = True
+_LETTER_OR_DIGIT = _LETTER.copy()
+_LETTER_OR_DIGIT[ord("0"): ord("9") + 1] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"): ord("Z") + 1] += 32
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
@@ -65,6 +67,14 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total + np.uint64(width))
 
 
+def sequence_hashes(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Hash of each run of words, in order; a run reaches from its begin to the next one."""
+    if len(begins) == 0:
+        return np.zeros(0, np.uint64)
+    up, down = _power_tables(len(words) + 1)
+    return mix(np.add.reduceat(words * up[: len(words)], begins) * down[begins])
+
+
 class Texts:
     """Some consecutive texts of a batch: ``data`` holds their bytes, text ``i`` is ``bounds[i]:bounds[i + 1]``."""
 
@@ -125,6 +135,20 @@ class Texts:
         """Spans of letters, where every character beyond ASCII counts as one."""
         return self.spans(_LETTER)
 
+    def plain_words_by_line(self) -> tuple[np.ndarray, ...]:
+        """Hashes of the runs of letters and digits, A-Z as a-z, and for each line that has any:
+
+        its first such word, its text and its number in the text.
+        """
+        starts, ends, _ = self.spans(_LETTER_OR_DIGIT)
+        breaks = np.flatnonzero(self.data == ord("\n"))
+        text = np.searchsorted(self.bounds, starts, "right") - 1
+        number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, self.bounds[:-1])[text]
+        new = np.ones(len(starts), bool)
+        new[1:] = (text[1:] != text[:-1]) | (number[1:] != number[:-1])
+        begins = np.flatnonzero(new)
+        return self.hashes(starts, ends, lower=True), begins, text[begins], number[begins]
+
     @property
     def word_counts(self) -> np.ndarray:
         return np.diff(self.words[2])
