@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         state = after
         both = now.where("high != low").select("high", "low").union(now.where("high != low").select("low", "high")).toDF("u", "v")
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("least"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("high"), F.col("least").alias("low")).distinct()
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("high"), F.col("least").alias("low"))
         smallest = large.groupBy("high").agg(F.min("low").alias("least"))
         small = large.join(smallest, "high").select(
             F.explode(F.array(F.struct("high", F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("x")
