@@ -10,6 +10,7 @@ aggregation so that it only sees distinct values.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column
@@ -98,6 +99,34 @@ def record_key_expr(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
+def _hashable(c: Column, dtype: T.DataType) -> tuple[list[Column], list[Column], list[Column]]:
+    """Plain values of ``c``, its null flags, and the parts that only compare as they are."""
+    if isinstance(dtype, T.StructType):
+        parts = [_hashable(c.getField(f.name), f.dataType) for f in dtype.fields]
+        values, nulls, typed = ([x for part in parts for x in part[i]] for i in range(3))
+        return values, [c.isNull(), *nulls], typed
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.VariantType)):
+        return [], [], [record_key_expr(c, dtype)]
+    return [c], [c.isNull()], []
+
+
+def row_keys(columns: Sequence[tuple[Column, T.DataType]]) -> list[Column]:
+    """Short grouping keys that tell rows apart by the values of ``columns``.
+
+    Long rows shuffle as two 64-bit hashes, so of a trillion different rows, two count as equal with a chance below one
+    in 10^14. Hashes skip nulls, so the null flags are hashed too. Lists and maps stay typed keys, since a hash does not
+    see where one list ends. A single column is its own key.
+    """
+    if len(columns) == 1:
+        return [record_key_expr(*columns[0])]
+    parts = [_hashable(c, dtype) for c, dtype in columns]
+    values, nulls, typed = ([x for part in parts for x in part[i]] for i in range(3))
+    if not values:
+        return [record_key_expr(c, dtype) for c, dtype in columns]
+    flags = F.concat(*[F.when(n, "1").otherwise("0") for n in nulls])
+    return [F.xxhash64(flags, *values), F.xxhash64(F.lit(1), flags, *values), *typed]
+
+
 def trim_white_space(c: Column) -> Column:
     """``c`` without leading and trailing white space, the non-breaking space included."""
     return F.regexp_replace(c, r"^[\s\u00A0]+|[\s\u00A0]+$", "")

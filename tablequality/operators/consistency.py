@@ -8,12 +8,13 @@ by value; maps compare by their sorted entries.
 
 Scoring is a hash aggregate on the keys followed by a tiny one: the map-side
 partial aggregate collapses copies before the shuffle, so a key holding a
-third of the table costs one row per map task, not one task.
+third of the table costs one row per map task, not one task. Several key
+columns enter it as two hashes, so long rows never cross the network.
 
 Flagging rows (``predict``) has to spare exactly one row per group. Instead of
 a window over the key, which would send a hot group to a single task, the
-representative of each group is found by the same partial aggregate (the
-least position per key) and joined back on the unique position.
+first position of each repeated key is found by the same partial aggregate.
+Only the positions of excess copies, usually few, are joined back to the rows.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablequality.functions.columns import quoted, record_key_expr
+from tablequality.functions.columns import quoted, row_keys
 from tablequality.operators.base import (
     HIGHER,
     LOWER,
@@ -32,6 +33,7 @@ from tablequality.operators.base import (
     NotResolvedError,
     Params,
     as_list,
+    join_on_keys,
     label_scores,
     score_conditions,
     stack,
@@ -88,7 +90,7 @@ class DuplicateModel:
         missing = [c for c in self.columns if c not in dtypes]
         if missing:
             raise ValueError(f"table lacks key columns {missing}")
-        return [record_key_expr(quoted(c), dtypes[c]).alias(f"_k{i}") for i, c in enumerate(self.columns)]
+        return [k.alias(f"_k{i}") for i, k in enumerate(row_keys([(quoted(c), dtypes[c]) for c in self.columns]))]
 
     def group_sizes(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """One row per distinct key (within ``by``) with its size in column ``_copies``."""
@@ -116,13 +118,12 @@ class DuplicateModel:
             base = df.withColumn(_POS, F.struct(*[quoted(c) for c in order_by]))
         else:
             base = materialize(df.withColumn(_POS, F.monotonically_increasing_id()), "numbered_rows")
-        first = base.groupBy(*self.keys(base)).agg(F.min(_POS).alias(_POS)).select(
-            _POS, F.lit(True).alias("_kept")
-        )
-        flagged = base.join(first, _POS, "left")
-        return flagged.select(
-            *[quoted(c) for c in df.columns],
-            F.when(F.col("_kept"), F.lit(0.0)).otherwise(F.lit(1.0)).alias(name),
+        placed = base.select(_POS, *self.keys(base))
+        keys = placed.columns[1:]
+        first = placed.groupBy(*keys).agg(F.min(_POS).alias("_first"), F.count(F.lit(1)).alias(COPIES)).where(F.col(COPIES) > 1)
+        excess = join_on_keys(placed, first, keys).where(F.col(_POS) != F.col("_first")).select(_POS, F.lit(1.0).alias("_excess"))
+        return base.join(excess, _POS, "left").select(
+            *[quoted(c) for c in df.columns], F.coalesce("_excess", F.lit(0.0)).alias(name)
         )
 
 

@@ -1,10 +1,9 @@
 """Record consistency jobs (Con-ML-1): copies, resent rows, corrections and registries.
 
-Scores come from a hash aggregate on the identity columns, whose map-side
-partial step collapses copies before the shuffle. Row flags spare the first
-row of every group in stored (arrival) order: the minimum stored position per
-group (an aggregate with a partial step; Spark sorts for it, since the position
-holds the file name) is joined back on the unique stored position.
+Scores come from a hash aggregate on hashes of the identity columns, whose
+map-side partial step collapses copies before the shuffle. Row flags spare the
+first row of every group in stored (arrival) order; only the positions of the
+other copies are joined back to the rows.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablequality.functions.columns import quoted, trim_white_space
+from tablequality.functions.columns import quoted, row_keys, trim_white_space
 from tablequality.operators.consistency import COPIES, RecordConsistency
 from tablequality.plans.common import INCOMING_COLUMNS, incoming, incoming_with_position
 from tablequality.sources.store import VersionedTable, job_folder
@@ -63,7 +62,8 @@ def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     df = incoming(spark, data_dir)
     version_cols = [c for c in INCOMING_COLUMNS if c != "batch_id"]
-    versions = df.groupBy(*version_cols).agg(
+    version = row_keys([(quoted(c), df.schema[c].dataType) for c in version_cols])
+    versions = df.groupBy("reading_id", *[k.alias(f"_k{i}") for i, k in enumerate(version)]).agg(
         F.count(F.lit(1)).alias("g"),
         F.min("received_at").alias("first"),
         F.max("received_at").alias("last"),
@@ -101,11 +101,13 @@ def device_registry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group of identical incoming rows stored more than once, with its number of copies.
 
-    The hash aggregate over all columns collapses copies map-side, so a row
-    resent a million times costs one row per task before the shuffle.
+    The hash aggregate collapses copies map-side, so a row resent a million
+    times costs one row per task before the shuffle.
     """
     df = incoming(spark, data_dir)
-    sizes = df.groupBy(*[quoted(c) for c in INCOMING_COLUMNS]).agg(F.count(F.lit(1)).alias("copies"))
+    row = row_keys([(quoted(c), df.schema[c].dataType) for c in INCOMING_COLUMNS])
+    keys = [k.alias(f"_k{i}") for i, k in enumerate(row)]
+    sizes = df.groupBy("reading_id", "batch_id", "received_at", *keys).agg(F.count(F.lit(1)).alias("copies"))
     return sizes.where(F.col("copies") > 1).select("reading_id", "batch_id", "received_at", "copies")
 
 

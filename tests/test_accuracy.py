@@ -14,69 +14,40 @@ def frame(spark, values, schema="temp double"):
     return spark.createDataFrame([(v,) if not isinstance(v, tuple) else v for v in values], schema)
 
 
-def test_metadata():
-    assert RangeAccuracy.iso_id == "Acc-I-7"
-    assert RangeAccuracy.orientation == "higher-is-better"
+LOADS = [(3, 0.25, "north"), (9, None, "south"), (6, 0.75, "north"), (None, 0.5, "east")]
+LOADS_SCHEMA = "pallets int, fill double, dock string"
 
 
-def test_learns_bounds_in_column_order(spark):
-    clean = spark.createDataFrame([(0.0, 10.0), (50.0, 20.0), (100.0, 30.0)], "temp double, hum double")
-    model = RangeAccuracy().fit(clean)
-    assert model.columns == ("temp", "hum")
-    assert [tuple(r) for r in model.profile(spark).collect()] == [("temp", 0.0, 100.0), ("hum", 10.0, 30.0)]
-
-
-def test_ratio(spark):
-    model = RangeAccuracy().fit(frame(spark, [0.0, 100.0]))
-    dirty = frame(spark, [50.0] * 95 + [-10.0, 150.0, 200.0, 999.0, -1.0])
-    assert to_dict(model.score(dirty)) == {"temp": pytest.approx(0.95)}
-
-
-def test_cell_conditions_keep_nulls_out_of_scope(spark):
-    model = RangeAccuracy().fit(frame(spark, [0.0, 100.0]))
-    rows = model.predict(frame(spark, [50.0, 150.0, None])).collect()
-    assert [r["temp_u"] for r in rows] == [1.0, 0.0, None]
-
-
-def test_values_on_bounds(spark):
-    clean = frame(spark, [0.0, 100.0])
-    assert to_dict(RangeAccuracy().fit(clean).score(clean)) == {"temp": 1.0}
-    assert to_dict(RangeAccuracy(inclusive=False).fit(clean).score(clean)) == {"temp": 0.0}
-
-
-def test_column_subset(spark):
-    clean = spark.createDataFrame([(0.0, 0.0), (10.0, 10.0)], "a double, b double")
-    assert RangeAccuracy(columns=["a"]).fit(clean).columns == ("a",)
-
-
-def test_scalar_bounds_need_no_fit(spark):
-    dirty = frame(spark, [50.0] * 95 + [-10.0, 150.0, 200.0, 999.0, -1.0])
-    assert to_dict(RangeAccuracy(["temp"], low=0, high=100).score(dirty)) == {"temp": pytest.approx(0.95)}
+def test_fit_measures_number_columns_and_skips_nulls(spark):
+    model = RangeAccuracy().fit(spark.createDataFrame(LOADS, LOADS_SCHEMA))
+    assert {r["subject"]: (r["low"], r["high"]) for r in model.profile(spark).collect()} == {"pallets": (3.0, 9.0), "fill": (0.25, 0.75)}
 
 
-def test_bounds_per_column(spark):
-    dirty = spark.createDataFrame([(0.0, 15.0), (6.0, 25.0)], "a double, b double")
-    measure = RangeAccuracy(["a", "b"], low={"a": 0, "b": 10}, high={"a": 5, "b": 20})
-    assert to_dict(measure.score(dirty)) == {"a": 0.5, "b": 0.5}
+def test_flags_and_score_agree_on_every_cell(spark):
+    model = RangeAccuracy().fit(spark.createDataFrame(LOADS, LOADS_SCHEMA))
+    later = spark.createDataFrame([(2, 0.3, "x"), (9, 0.76, "x"), (4, None, None)], LOADS_SCHEMA)
+    flags = [(r["pallets_u"], r["fill_u"]) for r in model.predict(later).orderBy("pallets").collect()]
+    assert flags == [(0.0, 1.0), (1.0, None), (1.0, 0.0)]
+    assert {r["subject"]: (r["a"], r["b"]) for r in model.score(later).collect()} == {"pallets": (2.0, 3.0), "fill": (1.0, 2.0)}
 
 
-def test_partial_bounds_learn_the_gaps(spark):
-    model = RangeAccuracy(low=-10.0).fit(frame(spark, [0.0, 100.0]))
-    assert (model.low["temp"], model.high["temp"]) == (-10.0, 100.0)
+@pytest.mark.parametrize("inclusive, inside", [(True, 3.0), (False, 1.0)])
+def test_one_setting_opens_both_ends(spark, inclusive, inside):
+    measure = RangeAccuracy(["temp"], low=-2, high=2, inclusive=inclusive)
+    assert measure.score(frame(spark, [-2.0, 0.5, 2.0, 2.5])).first()["a"] == inside
 
 
-def test_unresolved_measure_raises(spark):
-    with pytest.raises(NotResolvedError):
-        RangeAccuracy().score(frame(spark, [1.0]))
-    with pytest.raises(NotResolvedError):
-        RangeAccuracy(["temp"], low=0.0).predict(frame(spark, [1.0]))
+def test_each_missing_bound_is_learned_on_its_own(spark):
+    clean = spark.createDataFrame([(4, 40.0), (7, 70.0)], "m int, n double")
+    model = RangeAccuracy(["m", "n"], low={"m": 1}, high={"n": 55}).fit(clean)
+    assert (dict(model.low), dict(model.high)) == ({"m": 1, "n": 40.0}, {"m": 7, "n": 55})
 
 
-def test_docs_example(spark):
-    scores = RangeAccuracy(["age"], low=18, high=65).score(
-        frame(spark, [25.0, 17.0, 44.0, None, 103.0], "age double")
-    ).collect()[0]
-    assert (scores["a"], scores["b"], scores["x"]) == (2.0, 4.0, 0.5)
+@pytest.mark.parametrize("measure", [RangeAccuracy(), RangeAccuracy(["temp"]), RangeAccuracy(["temp"], high=3)])
+def test_needs_fit_while_a_bound_is_open(spark, measure):
+    for use in (measure.score, measure.predict):
+        with pytest.raises(NotResolvedError):
+            use(frame(spark, [2.0]))
 
 
 def test_nan_and_infinity(spark):

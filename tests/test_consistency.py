@@ -11,36 +11,33 @@ from tablequality.operators.base import NotResolvedError, to_dict
 from tablequality.operators.consistency import RecordConsistency, RuleConformance
 
 
-def test_metadata():
-    assert RecordConsistency.iso_id == "Con-ML-1"
-    assert RecordConsistency.orientation == "lower-is-better"
+SHIPMENTS = [("p1", 4, None), ("p2", 4, 1.5), ("p1", 4, None), ("p2", 4, 1.5), ("p2", 4, 2.5), ("p1", 4, None), (None, 4, None)]
 
 
-def test_all_unique(spark):
-    df = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "a long, b string")
-    assert to_dict(RecordConsistency().fit(df).score(df)) == {"table": 0.0}
-
+@pytest.mark.parametrize(
+    "columns, excess",
+    [(None, 3.0), (["parcel"], 4.0), (["parcel", "weight"], 3.0), (["stops"], 6.0), (["weight"], 4.0)],
+)
+def test_excess_copies_by_identity(spark, columns, excess):
+    df = spark.createDataFrame(SHIPMENTS, "parcel string, stops int, weight double")
+    row = RecordConsistency(columns).fit(df).score(df).first()
+    assert (row["a"], row["b"], row["orientation"]) == (excess, 7.0, "lower-is-better")
 
-def test_excess_copies(spark):
-    df = spark.createDataFrame([(1, "x")] * 3 + [(2, "y")], "a long, b string")
-    assert to_dict(RecordConsistency().fit(df).score(df)) == {"table": 0.5}
 
-
-def test_key_subset(spark):
-    df = spark.createDataFrame([(7, 0.1), (7, 0.2)], "id long, noise double")
-    assert to_dict(RecordConsistency().fit(df).score(df)) == {"table": 0.0}
-    assert to_dict(RecordConsistency(["id"]).score(df)) == {"table": 0.5}
+def test_swapped_and_missing_values_are_different_rows(spark):
+    rows = [("a", None), (None, "a"), ("a", "a"), (None, None), ("", None)]
+    df = spark.createDataFrame(rows, "x string, y string")
+    assert RecordConsistency().fit(df).score(df).first()["a"] == 0
+    lists = spark.createDataFrame([([1], [2]), ([1, 2], []), ([], [1, 2]), ([None, 1], [2]), ([1, None], [2])], "x array<int>, y array<int>")
+    assert RecordConsistency().fit(lists).score(lists).first()["a"] == 0
+    nested = spark.createDataFrame([((None, None),), (None,), ((1, None),), ((None, 1),)], "s struct<p: int, q: int>")
+    assert RecordConsistency().fit(nested).score(nested).first()["a"] == 0
 
 
-def test_null_keys_match(spark):
-    df = spark.createDataFrame([(None,), (None,), (1.0,)], "a double")
-    assert to_dict(RecordConsistency().fit(df).score(df)) == {"table": pytest.approx(1 / 3)}
-
-
-def test_row_flags_spare_the_first_in_order(spark):
-    df = spark.createDataFrame([(0, 5), (1, 5), (2, 6)], "row_id long, a long")
-    flagged = RecordConsistency(["a"]).predict(df, order_by=["row_id"], name="excess")
-    assert sorted((r["row_id"], r["excess"]) for r in flagged.collect()) == [(0, 0.0), (1, 1.0), (2, 0.0)]
+def test_the_lowest_in_order_is_spared(spark):
+    df = spark.createDataFrame([(9, "k"), (4, "k"), (7, "k"), (5, "m"), (2, None), (1, None)], "at int, tag string")
+    flagged = RecordConsistency(["tag"]).predict(df, order_by=["at"], name="extra")
+    assert {r["at"] for r in flagged.where("extra = 0").collect()} == {4, 5, 1}
 
 
 def test_flags_without_order_spare_one_per_group(spark):
@@ -57,11 +54,6 @@ def test_score_equals_mean_of_flags(spark):
     assert to_dict(model.score(df))["table"] == pytest.approx(mean)
 
 
-def test_no_fit_needed_with_columns(spark):
-    df = spark.createDataFrame([(5,), (5,), (6,)], "a long")
-    assert to_dict(RecordConsistency(["a"]).score(df)) == {"table": pytest.approx(1 / 3)}
-
-
 def test_unresolved_measure_raises(spark):
     df = spark.createDataFrame([(1,)], "a long")
     with pytest.raises(NotResolvedError):

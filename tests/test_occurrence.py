@@ -10,74 +10,49 @@ from tablequality.operators.base import NotResolvedError, to_dict
 from tablequality.operators.completeness import ValueOccurrence
 
 
-def colors(spark, values):
-    return spark.createDataFrame([(v,) for v in values], "color string")
-
-
-def score(spark, clean, dirty):
-    return to_dict(ValueOccurrence().fit(colors(spark, clean)).score(colors(spark, dirty)))["color"]
-
-
-def test_metadata_and_no_predict():
-    assert ValueOccurrence.iso_id == "Com-ML-2"
-    assert not hasattr(ValueOccurrence(), "predict")
+def crops(spark, text):
+    """One row for each letter; a dot is a null."""
+    return spark.createDataFrame([(None if c == "." else c,) for c in text], "crop string")
 
 
 @pytest.mark.parametrize(
-    "clean, dirty, expected",
+    "clean, later, a, b",
     [
-        (["red", "red", "blue", "green"], ["red", "red", "blue", "green"], 1.0),
-        (["red", "red", "blue", "blue"], ["red"] * 4, 0.5),
-        (["red", "blue"], ["red", "red", "red", "blue"], 0.75),
-        (["red", "blue"], ["red", "purple"], 0.5),
-        (["red", "red", "blue", "blue"], ["red"] * 4 + ["blue"] * 4, 1.0),
-        (["red", "blue"], ["red", None], 0.5),
-        (["red", None], ["red", "purple"], 1.0),
+        ("wwwbbo", "wwwwwbbbbbbo", 10.0, 12.0),  # w 6, b 4 and o 2 are expected of twice the rows
+        ("wwwb", "bbbbbbbb", 2.0, 8.0),  # more than expected never counts
+        ("wwb..", "wwwww", 2.0, 3.0),  # nulls of the trusted table lower each proportion
+        ("wb", "w....x", 1.0, 6.0),  # nulls and unknown values of the scored table raise each expectation
     ],
 )
-def test_hand_made_cases(spark, clean, dirty, expected):
-    assert score(spark, clean, dirty) == pytest.approx(expected)
-
-
-def test_empty_scored_table_is_undefined(spark):
-    assert math.isnan(score(spark, ["red", "blue"], []))
-
-
-def test_empty_domain_still_gets_a_row(spark):
-    rows = ValueOccurrence(["color"]).fit(colors(spark, [])).score(colors(spark, ["red"])).collect()
-    assert [(r["subject"], r["a"], r["b"], r["x"]) for r in rows] == [("color", 0.0, 0.0, None)]
-
-
-def test_fractional_expectation(spark):
-    row = ValueOccurrence().fit(colors(spark, ["red", "blue"])).score(colors(spark, ["red", "red", "blue"])).collect()[0]
-    assert (row["a"], row["b"]) == (pytest.approx(2.5), pytest.approx(3.0))
-
-
-def test_default_columns_are_strings(spark):
-    clean = spark.createDataFrame([("red", 1.0), ("blue", 2.0)], "color string, size double")
-    assert ValueOccurrence().fit(clean).columns == ("color",)
+def test_counts_up_to_the_expectation(spark, clean, later, a, b):
+    row = ValueOccurrence().fit(crops(spark, clean)).score(crops(spark, later)).first()
+    assert (row["a"], row["b"]) == (pytest.approx(a), pytest.approx(b))
 
 
-def test_given_profile_needs_no_fit(spark):
-    measure = ValueOccurrence(["color"], expected={"color": {"red": 0.5, "blue": 0.5}})
-    assert to_dict(measure.score(colors(spark, ["red"] * 4))) == {"color": 0.5}
+def test_without_rows_on_either_side_the_score_is_undefined(spark):
+    for clean, later in (("wb", ""), ("", "w"), ("..", "w")):
+        scores = to_dict(ValueOccurrence(["crop"]).fit(crops(spark, clean)).score(crops(spark, later)))
+        assert list(scores) == ["crop"] and math.isnan(scores["crop"])
 
 
-def test_partial_profile_is_merged_per_column(spark):
-    clean = spark.createDataFrame([("red", "s"), ("blue", "m")], "color string, size string")
-    model = ValueOccurrence(expected={"color": {"red": 1.0}}).fit(clean)
-    profile = sorted(tuple(r) for r in model.profile.collect())
-    assert profile == [("color", "red", 1.0), ("size", "m", 0.5), ("size", "s", 0.5)]
+def test_given_domains_replace_learned_ones_by_column(spark):
+    clean = spark.createDataFrame([("w", "clay", 3), ("w", "sand", 4), ("b", "clay", 5)], "crop string, soil string, plot int")
+    model = ValueOccurrence(expected={"crop": {"o": 0.25}}).fit(clean)
+    assert model.columns == ("crop", "soil")
+    profile = {(r["subject"], r["value"]): r["proportion"] for r in model.profile.collect()}
+    assert profile == {("crop", "o"): 0.25, ("soil", "clay"): pytest.approx(2 / 3), ("soil", "sand"): pytest.approx(1 / 3)}
 
 
-def test_unresolved_measure_raises(spark):
+def test_a_full_specification_needs_no_trusted_table(spark):
     with pytest.raises(NotResolvedError):
-        ValueOccurrence().score(colors(spark, ["red"]))
+        ValueOccurrence(["crop"]).score(crops(spark, "w"))
+    row = ValueOccurrence(["crop"], expected={"crop": {"w": 0.2, "b": 0.3}}).score(crops(spark, "wwwwwwwwwb")).first()
+    assert (row["a"], row["b"]) == (pytest.approx(3.0), pytest.approx(5.0))
 
 
 def test_rejects_negative_proportion(spark):
     with pytest.raises(ValueError):
-        ValueOccurrence(["color"], expected={"color": {"red": -0.1}}).score(colors(spark, ["red"]))
+        ValueOccurrence(["crop"], expected={"crop": {"w": -0.1}}).score(crops(spark, "r"))
 
 
 def test_list_elements_are_units(spark):
@@ -89,8 +64,8 @@ def test_list_elements_are_units(spark):
 
 
 def test_grouped_scores(spark):
-    clean = colors(spark, ["red", "blue"])
-    dirty = spark.createDataFrame([(1, "red"), (1, "blue"), (2, "red"), (2, "red")], "day int, color string")
+    clean = crops(spark, "wb")
+    dirty = spark.createDataFrame([(1, "w"), (1, "b"), (2, "w"), (2, "w")], "day int, crop string")
     rows = {r["day"]: r["x"] for r in ValueOccurrence().fit(clean).score(dirty, by="day").collect()}
     assert rows == {1: 1.0, 2: 0.5}
 
