@@ -124,10 +124,11 @@ def mix_sources(
     repeats: int = 2,
     block_words: int = 1024,
     seed: int = 1,
+    row_col: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The documents with their sizes and targets, and the mix itself.
 
-    The first frame has a row for every row of ``docs``: id, ``row`` (a number of its own), ``size`` in words,
+    The first frame has a row for every row of ``docs``: id, ``row`` (a number of its own, that of ``row_col`` if given), ``size`` in words,
     ``source_size`` and ``target``. The second lists what the mix takes: ``slot`` (place in the mix, from 0),
     ``row``, ``from_word`` and ``words``. A source's pieces add up to its target, rounded down, and no text is taken more than ``repeats``
     times. A slot that the schedule leaves short for a small source follows at the end.
@@ -135,11 +136,12 @@ def mix_sources(
     A null text has no words and is never taken; null sources form one source; repeated rows count separately; other
     columns are not read. Reruns over the same rows give the same mix.
     """
+    numbers = [F.col(f"`{row_col}`").alias("row")] if row_col else []
     slim = docs.select(
-        F.col(f"`{text_col}`").alias("text"), F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source")
+        F.col(f"`{text_col}`").alias("text"), F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"), *numbers
     )
     sized = count_words(slim).withColumn("order", F.xxhash64(F.lit(seed), F.col("id")))
-    sized = materialize(sized.withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
+    sized = materialize(sized if row_col else sized.withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
     targets = materialize(
         source_targets(sized, weights, total, repeats).withColumn("key", _key(F.col("source"))).drop("source"), "mix-targets"
     )
