@@ -8,8 +8,10 @@ share. Sizes fall into bands, each with its own number of partitions; a set near
 the top of its band also signs for the next one. No similar pair is missed:
 
 * A band has at least three partitions more than differences. An empty partition
-  gives no signature of its own. Should two sets agree on empty partitions only,
-  they share the signature of three of those.
+  gives no signature of its own, unless a set has so many that it could agree with
+  a similar one on empty partitions only. It then signs for three of them at a
+  time, and in bands of many partitions for each. Those bands have partitions to
+  spare, so that this hardly ever happens there.
 * All pairs that share a signature are compared, except inside groups that are
   already known to be connected.
 
@@ -21,6 +23,7 @@ out nearly all pairs before any n-grams are fetched.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -40,6 +43,8 @@ _SCHEME = 0xC2B2AE3D27D4EB4F
 _SECOND = np.uint64(0x165667B19E3779F9)
 SKETCH_WORDS = 64
 SMALL_BUCKET = 32
+#: The most partitions of a band whose empty ones are signed by threes, whose number grows with the cube.
+THREES = 64
 BLOCK = 1024
 
 
@@ -61,6 +66,8 @@ class Bands:
 
     def __init__(self, percent: int):
         self.percent = percent
+        # Three times the share of partitions that are empty in the smallest set that is similar to one with as many differences.
+        self.spare = max(1 / 64, 3 * math.exp(-percent * (100 + percent) / (200 * max(100 - percent, 1))))
         self.parts = [4]
         while self.parts[-1] < 1 << 28:
             self.parts.append(int(self.parts[-1] * 1.4) + 1)
@@ -72,7 +79,7 @@ class Bands:
     def of(self, size: int) -> int:
         """The band in which a set of ``size`` meets similar sets that are not larger."""
         k = self.differences(size)
-        return int(np.searchsorted(self.parts, k + 3 + k // 64))
+        return int(np.searchsorted(self.parts, k + 3 + int(k * self.spare)))
 
     def signatures(self, grams: np.ndarray) -> np.ndarray:
         """All signatures of a set. A set too small to differ from a similar one has none: its key finds its equals."""
@@ -96,9 +103,15 @@ class Bands:
                 out.append(mix(mix(sums[i[some]]) * _SECOND + mix(sums[j[some]]) + np.uint64(band)))
             else:
                 out.append(mix(content))
-            if len(empty) >= 3:
-                triples = np.array(list(combinations(empty, 3)), np.uint64)
+            # Similar sets that meet here agree on all other partitions.
+            differences = min(self.differences(largest), int((n - 2) / (1 + self.spare)))
+            if len(empty) < n - differences:
+                continue
+            if n <= THREES:
+                triples = np.array(list(combinations(empty, 3)), np.uint64).reshape(-1, 3)
                 out.append(mix(mix(mix(triples[:, 0] + scheme) + triples[:, 1]) + triples[:, 2]))
+            else:
+                out.append(mix(mix(empty + scheme)))
         return np.concatenate(out)
 
 

@@ -98,6 +98,22 @@ def test_similar_sets_always_share_a_signature():
                     assert len(np.intersect1d(bands.signatures(whole), bands.signatures(other)))
 
 
+def test_signatures_of_large_sets_grow_with_their_size_and_miss_no_similar_set():
+    rng = np.random.default_rng(2)
+    fresh = lambda n: rng.integers(0, 2**64, n, dtype=np.uint64)
+    for percent in (50, 80, 85):
+        bands = Bands(percent)
+        for size in (10, 25, 60, 150, 400, 2000, 20000):
+            for _ in range(20 if size < 20000 else 1):
+                whole = np.unique(fresh(size))
+                part = whole[np.sort(rng.permutation(size)[: -(-percent * size // 100)])]
+                fewest = -(-2 * percent * size // (100 + percent))
+                swapped = np.unique(np.concatenate([whole[rng.permutation(size)[:fewest]], fresh(size - fewest)]))
+                signed = bands.signatures(whole)
+                assert size < 400 or len(signed) <= 10 * size
+                assert all(len(np.intersect1d(signed, bands.signatures(other))) for other in (part, swapped))
+
+
 def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (500, 500), (None, 3)]
