@@ -3,16 +3,19 @@
 Formats are regular expressions. Beyond them, a long string that stands after a
 word such as "password" or "auth" is a candidate. Its novelty is the number of
 bytes that it adds when zstandard compresses it after a dictionary made of common
-identifiers and the text around it. A variable name, a path or a value that is
-repeated nearby costs almost nothing; a random key costs nearly its full entropy
-and is reported.
+identifiers and the text around it. A variable name or a path costs little; a
+random key costs nearly as much as any random string of its length and alphabet
+and is reported, also where it stands several times.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -31,6 +34,16 @@ KINDS = ("assign", "access", "hex", "novel")
 SENSITIVE = re.compile(r"(?:auth|bearer|credential|key|passphrase|passwd|password|private|pwd|secret|signature|token)", re.I | re.A)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
+#: What keys are written in, smallest first.
+ALPHABETS = (
+    string.digits + "abcdef", string.digits + "ABCDEF", string.ascii_uppercase + "234567", string.ascii_lowercase + "234567",
+    string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase, string.digits + string.ascii_letters,
+    string.digits + string.ascii_letters + "+/", string.digits + string.ascii_letters + "-_",
+    string.digits + string.ascii_letters + "+/-_=",
+)
+#: Characters on each side of a candidate that count as the text around it.
+AROUND = 2000
+
 #: Identifiers and idioms that code and configuration share; they prime the compressor.
 IDENTIFIERS = """
 access_token refresh_token client_id client_secret username password passphrase secret_key private_key public_key
@@ -58,8 +71,31 @@ def marginal_bytes(candidate: str, around: str) -> int:
     return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
 
 
+@lru_cache(maxsize=4096)
+def _random_bytes(length: int, alphabet: str) -> int:
+    return marginal_bytes("".join(random.Random(length).choices(alphabet, k=length)), "")
+
+
+def full_bytes(candidate: str) -> float:
+    """Bytes that a random string of the candidate's length and alphabet adds; at most its length.
+
+    The compressor packs long strings by alphabet, so upper-case hex costs little more than half its length.
+    """
+    used = set(candidate.rstrip("="))
+    alphabet = next(a for a in ALPHABETS if used <= set(a))
+    length = min(len(candidate), 4096)
+    return min(_random_bytes(length, alphabet) / length, 1) * len(candidate)
+
+
+def text_around(text: str, start: int, end: int) -> str:
+    """The text on both sides of a candidate, with blanks for further copies of it."""
+    value, far = text[start:end], AROUND + end - start
+    before, after = (part.replace(value, " " * len(value)) for part in (text[max(0, start - far): start], text[end: end + far]))
+    return before[-AROUND:] + after[:AROUND]
+
+
 def novel_spans(text: str, known: list[tuple[int, int, int]], min_share: float, reach: int) -> list[tuple[int, int, int]]:
-    """Candidates within ``reach`` characters after a sensitive word whose marginal bytes reach ``min_share`` of their length."""
+    """Candidates within ``reach`` characters after a sensitive word whose marginal bytes reach ``min_share`` of a random string's."""
     found = []
     for m in CANDIDATE.finditer(text):
         value, start, end = m[0], m.start(), m.end()
@@ -67,8 +103,7 @@ def novel_spans(text: str, known: list[tuple[int, int, int]], min_share: float,
         if not mixed or any(s < end and start < e for s, _, e in known):
             continue
         if SENSITIVE.search(text, max(0, start - reach), start):
-            around = text[max(0, start - 2000): start] + text[end: end + 2000]
-            if marginal_bytes(value, around) >= min_share * len(value):
+            if marginal_bytes(value, text_around(text, start, end)) >= min_share * full_bytes(value):
                 found.append((start, 3, end))
     return found
 
