@@ -6,7 +6,8 @@ and nesting of both trees. A text that stands unchanged in the same place of the
 other pages belongs to the template; one that varies fills a slot and is content.
 Parts that HTML itself marks as no article (navigation, forms, scripts, and
 elements named as adverts, notices or comments) are left out on every page, so
-that a host with a single page works too.
+that a host with a single page works too. A name is only a hint: an element that
+holds the article or most of the text stays, whatever it is called.
 
 Every page is parsed once. What meets the other pages of its host is only a
 skeleton of tags and text checksums, against a few reference skeletons, so pages
@@ -46,25 +47,37 @@ ASIDE_INLINE = frozenset("button datalist embed iframe noscript object script se
 LISTED = {
     "li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"),
 }
-#: Words in a class, id or role that mark a part as no article.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|menu|modal|nav|"
-    r"navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+#: Words in a class, id or role that mark a part as no article. They count only as a whole name, alone or with a word for
+#: a part of a page: "site-footer" and "comments-area" are such parts, "no-sidebar" and "comments-open" describe a page.
+_PLACES = "area|bar|block|box|buttons?|container|entry|form|global|icons?|inner|links?|list|main|page|posts?|primary|section|site|top|wrap|wrapper"
+_PARTS = (
+    r"ads?|advert[^\W_]*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|"
+    r"newsletter|notice|popup|promo[^\W_]*|related|replies|respond|search|share|sharing|sidebar|social|sponsor[^\W_]*|subscribe|toolbar|widget"
 )
+
+
+def _names(parts: str) -> re.Pattern:
+    return re.compile(rf"(?<!\S)(?:(?:{_PLACES})[_-]+)*(?:{parts})(?:[_-]+(?:{parts}|{_PLACES}|\d+))*(?!\S)", re.I)
+
+
+ASIDE_NAMES = _names(_PARTS)
+#: Those whose own <article> elements are by readers or about other pages.
+OTHERS_NAMES = _names("comments?|disqus|related|replies|respond")
 #: Those that do so only outside an article, whose own header holds its title.
-HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
+HEADER_NAMES = _names("header|masthead|topbar")
+#: Why an element is left out: by its kind, or by a name that its content can overrule.
+KIND, NAME, OTHERS = 1, 2, 3
 WHITE = re.compile(r"\s+")
 
 
 class Node:
     """An element or, with ``tag`` ``#``, one block of text."""
 
-    __slots__ = ("tag", "children", "text", "aside")
+    __slots__ = ("tag", "children", "text", "aside", "size", "mains", "articles", "doubtful")
 
-    def __init__(self, tag: str, text: str = "", aside: bool = False):
+    def __init__(self, tag: str, text: str = "", aside: int = 0):
         self.tag, self.children, self.text, self.aside = tag, [], text, aside
+        self.size, self.mains, self.articles, self.doubtful = len(text), int(tag == "main"), int(tag == "article"), False
 
 
 class _Builder(HTMLParser):
@@ -81,9 +94,11 @@ class _Builder(HTMLParser):
         text = WHITE.sub(" ", "".join(self.pieces)).strip()
         self.pieces.clear()
         if text:
-            self.open[-1].children.append(Node("#", text, self.open[-1].aside))
+            self.open[-1].children.append(Node("#", text))
 
     def handle_starttag(self, tag, attrs):
+        if self.muted and tag in ("article", "main") and self.muted[0] not in ASIDE_INLINE:
+            self.muted = []
         if self.muted:
             if tag == self.muted[0]:
                 self.muted.append(tag)
@@ -93,16 +108,21 @@ class _Builder(HTMLParser):
             return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         in_article = tag in ("article", "main") or any(n.tag in ("article", "main") for n in self.open)
-        aside = tag in ASIDE or (tag == "header" and not in_article)
-        if named and tag not in ("html", "body", "article", "main"):
-            aside |= bool(ASIDE_NAMES.search(named)) or (not in_article and bool(HEADER_NAMES.search(named)))
+        aside = KIND if tag in ASIDE or (tag == "header" and not in_article) else 0
+        if tag == "form":
+            aside = NAME  # some sites put the whole page in one
+        if named and aside != KIND and tag not in ("html", "body", "article", "main"):
+            if OTHERS_NAMES.search(named):
+                aside = OTHERS
+            elif ASIDE_NAMES.search(named) or (not in_article and HEADER_NAMES.search(named)):
+                aside = NAME
         if tag in INLINE or tag in ASIDE_INLINE:
             if aside:
                 self.muted.append(tag)
             return
         self.flush()
         self._close_implied(tag)
-        node = Node(tag, aside=self.open[-1].aside or aside)
+        node = Node(tag, aside=aside)
         self.open[-1].children.append(node)
         self.open.append(node)
 
@@ -133,17 +153,47 @@ class _Builder(HTMLParser):
             self.pieces.append(data)
 
 
+def _settle(root: Node) -> None:
+    """Decide which elements are left out, and mark all that they hold.
+
+    An element stays if it holds the only <main>, or if it is left out for its name and holds every <article> or most of
+    the text.
+    """
+    nodes = [root]
+    for node in nodes:
+        nodes.extend(node.children)
+    for node in reversed(nodes):
+        for child in node.children:
+            node.mains += child.mains
+            node.size += child.size if child.aside != KIND else 0
+            node.articles += child.articles if child.aside in (0, NAME) else 0
+    for node in nodes:
+        if node.aside and node.mains and node.mains == root.mains:
+            node.aside = 0
+        elif node.aside in (NAME, OTHERS) and 2 * node.size > root.size:
+            node.aside = 0
+        elif node.aside == NAME and node.articles and node.articles == root.articles:
+            node.aside, node.doubtful = 0, True
+    for node in nodes:
+        for child in node.children:
+            child.aside, child.doubtful = node.aside or child.aside, node.doubtful or child.doubtful
+
+
 def parse(html: str) -> Node:
     """The tree of a page; unclosed elements end with their parent."""
     builder = _Builder()
     builder.feed(html)
     builder.close()
     builder.flush()
+    _settle(builder.root)
     return builder.root
 
 
 def content_root(root: Node) -> Node:
-    """The page's only <main> or <article> outside any left-out part, else the whole page."""
+    """The page's only <main> or <article> outside any left-out part, else the whole page.
+
+    An <article> in a part named as something else may be a teaser, so it doesn't stand for the page.
+    """
     for tag in ("main", "article"):
         found, stack = [], [root]
         while stack:
@@ -152,7 +202,7 @@ def content_root(root: Node) -> Node:
                 found.append(node)
             else:
                 stack.extend(node.children)
-        if len(found) == 1:
+        if len(found) == 1 and not (tag == "article" and found[0].doubtful):
             return found[0]
     return root
 
@@ -160,7 +210,7 @@ def content_root(root: Node) -> Node:
 def skeleton(node: Node) -> list:
     """The tree as nested lists of tag and children, a text as its checksum, its length and whether it is left out."""
     if node.tag == "#":
-        return [zlib.crc32(node.text.encode("utf-8", "surrogatepass")), len(node.text), int(node.aside)]
+        return [zlib.crc32(node.text.encode("utf-8", "surrogatepass")), len(node.text), int(node.aside > 0)]
     return [node.tag, *map(skeleton, node.children)]
 
 

@@ -59,6 +59,21 @@ def test_odd_markup():
     assert main_text("<p>one <b class='share'>never closed</p><p>two</p>") == "one\ntwo"
 
 
+def test_names_never_leave_out_the_article():
+    for name in ("layout no-sidebar", "site-content right-sidebar", "post comments-open", "search", "widget", "comments"):
+        for tag in ("div", "section", "form"):
+            page = "<nav>Menu</nav><{0} class='{1}'>{2}</{0}><div class='site-footer'>Imprint</div>"
+            assert main_text(page.format(tag, name, "<article><p>A long report</p><p>in two parts</article>")) == "A long report\nin two parts"
+            assert main_text(page.format(tag, name, "<p>A long report</p><p>in two parts")) == "A long report\nin two parts"
+    template = "".join(f"<p>line {i} of the template</p>" for i in range(9))
+    assert "short news" in main_text(f"{template}<div class='search'><article>short news</article></div>")
+    assert main_text("<span class='share'><article>news</article></span>") == "news"
+    # Articles by readers or about other pages are not the page's own.
+    body = "<div>The report is longer than what readers say</div>"
+    assert main_text(body + "<div id='comments' class='comments-area'><article>I agree</article></div>") == body[5:-6]
+    assert body[5:-6] in main_text(body + "<div class='sidebar'><article>Read on</article></div>")
+
+
 def test_nulls_repeats_and_empty_tables(spark):
     rows = [(1, None, "<p>a"), (1, None, "<p>a"), (None, "x", None), (2, "http://h/", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 as host", "2 as text")
