@@ -19,12 +19,13 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablequality.sources.store import materialize
@@ -260,20 +261,23 @@ def content_leaves(tree: list) -> list[list]:
 
 
 def template_blocks(page: list, others: list[list]) -> list[int]:
-    """Numbers of the page's content blocks that all comparable pages repeat in the same place.
+    """Numbers of the page's content blocks that most comparable pages repeat in the same place.
 
-    A page that shares half of the text or more is a copy and says nothing about the template. One comparable page is
-    too few to tell a template from a coincidence.
+    What the most different page does not repeat is the page's own text, and a page that repeats half of that or more is
+    a copy and says nothing about the template. Where all pages repeat nine tenths of the text, all are copies. One
+    comparable page is too few to tell a template from a coincidence.
     """
-    votes, witnesses = {}, 0
-    for other in others:
-        _, pairs = match(page, other)
-        same = [x for x, y in pairs if x == y]
-        if 2 * sum(x[1] for x in same) < sum(x[1] for x, _ in pairs):
-            witnesses += 1
-            for x in same:
-                votes[id(x)] = votes.get(id(x), 0) + 1
-    return [i for i, leaf in enumerate(content_leaves(page)) if witnesses > 1 and votes.get(id(leaf)) == witnesses]
+    leaves = content_leaves(page)
+    whole = sum(leaf[1] for leaf in leaves)
+    # A text left out of either page is no evidence.
+    repeated = [[x for x, y in match(page, other)[1] if x == y and not x[2]] for other in others]
+    shared = [sum(x[1] for x in same) for same in repeated]
+    least = min(shared, default=whole)
+    if 10 * least >= 9 * whole:
+        return []
+    witnesses = [same for same, n in zip(repeated, shared) if 2 * (n - least) < whole - least]
+    votes = Counter(id(x) for same in witnesses for x in same)
+    return [i for i, leaf in enumerate(leaves) if len(witnesses) > 1 and 2 * votes[id(leaf)] > len(witnesses)]
 
 
 def read_page(html: str) -> tuple[list[str], str]:
@@ -294,11 +298,11 @@ def _load(references: tuple[str, ...]) -> list[list]:
 
 
 def extract_main_text(
-    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", references: int = 3
+    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", references: int = 10
 ) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages``.
 
-    Up to ``references`` pages of every host, chosen by a hash of their address, serve as witnesses for its template.
+    Up to ``references`` different pages of every host, chosen by a hash, serve as witnesses for its template.
     A null page counts as empty and has the text "". Pages without an address form one host. Repeated rows each get
     their own result and other columns are not read.
     """
@@ -320,8 +324,12 @@ def extract_main_text(
     parsed = materialize(parsed.withColumn("row", F.monotonically_increasing_id()), "pages", compression="zstd")
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    trees = parsed.select("row", "tree", host.alias("host"), F.xxhash64("url").alias("order"))
-    witnesses = trees.groupBy("host", F.pmod("order", F.lit(references))).agg(F.min(F.struct("order", "tree"))["tree"].alias("tree"))
+    trees = parsed.select("row", "tree", host.alias("host"))
+    # Equal pages count once. Each task passes on only its own first pages of a host.
+    different = trees.groupBy("host", F.xxhash64("tree").alias("order")).agg(F.min("row").alias("row"))
+    place = F.row_number().over(Window.partitionBy("host").orderBy("order"))
+    chosen = different.withColumn("place", place).where(F.col("place") <= references).select("row")
+    witnesses = trees.join(chosen, "row")
     hosts = witnesses.groupBy("host").agg(F.sort_array(F.collect_list("tree")).alias("trees")).where(F.size("trees") > 1)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,6 +40,21 @@ def test_template_is_learned_from_other_pages_of_the_host(spark):
     assert all(want[0] in got[100 + i] for i in range(5))  # copies alone say nothing about a template
 
 
+def test_templates_longer_than_the_article_are_learned_on_small_hosts(spark):
+    rng = random.Random(3)
+    template = [words(rng, 30) for _ in range(6)]
+    rows, want = [], {}
+    for host, n in (("large", 30), ("small", 4), ("three", 3)):
+        for i in range(n):
+            body = [words(rng, 15) for _ in range(3)]
+            html = "<nav>" + words(random.Random(1), 200) + "</nav>" + "".join(f"<div>{t}</div>" for t in template[:3])
+            html += "<div>" + "".join(f"<p>{b}</p>" for b in body) + "</div>" + "".join(f"<div>{t}</div>" for t in template[3:])
+            want[len(rows)] = "\n".join(body)
+            rows.append((len(rows), f"https://{host}.example/{i}", html))
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == want
+
+
 def test_simple_tree_matching_pairs_in_order():
     a, b = skeleton(parse("<ul><li>x<li>y<li>z</ul>")), skeleton(parse("<ul><li>q<li>x<li>z</ul>"))
     size, pairs = match(a, b)
