@@ -260,9 +260,10 @@ def content_leaves(tree: list) -> list[list]:
     return [leaf for child in tree[1:] for leaf in content_leaves(child)]
 
 
-def template_blocks(page: list, others: list[list]) -> list[int]:
+def template_blocks(page: list, others: list[tuple[list, set]]) -> list[int]:
     """Numbers of the page's content blocks that most comparable pages repeat in the same place.
 
+    Each other page comes with the checksums of its texts; one that has none of the page's needs no matching.
     What the most different page does not repeat is the page's own text, and a page that repeats half of that or more is
     a copy and says nothing about the template. Where all pages repeat nine tenths of the text, all are copies. One
     comparable page is too few to tell a template from a coincidence.
@@ -270,7 +271,10 @@ def template_blocks(page: list, others: list[list]) -> list[int]:
     leaves = content_leaves(page)
     whole = sum(leaf[1] for leaf in leaves)
     # A text left out of either page is no evidence.
-    repeated = [[x for x, y in match(page, other)[1] if x == y and not x[2]] for other in others]
+    own = {leaf[0] for leaf in leaves}
+    repeated = [
+        [] if own.isdisjoint(sums) else [x for x, y in match(page, other)[1] if x == y and not x[2]] for other, sums in others
+    ]
     shared = [sum(x[1] for x in same) for same in repeated]
     least = min(shared, default=whole)
     if 10 * least >= 9 * whole:
@@ -293,8 +297,8 @@ def read_page(html: str) -> tuple[list[str], str]:
 
 
 @lru_cache(maxsize=256)
-def _load(references: tuple[str, ...]) -> list[list]:
-    return [json.loads(r) for r in references]
+def _load(references: tuple[str, ...]) -> list[tuple[list, set]]:
+    return [(tree, {leaf[0] for leaf in content_leaves(tree)}) for tree in map(json.loads, references)]
 
 
 def extract_main_text(
