@@ -149,6 +149,22 @@ class Texts:
         begins = np.flatnonzero(new)
         return self.hashes(starts, ends, lower=True), begins, text[begins], number[begins]
 
+    def symbol_lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A hash, the text and the number in it of each line that has signs but no letter or digit."""
+        breaks = np.flatnonzero(self.data == ord("\n"))
+        begins = np.union1d(self.bounds[:-1], breaks + 1)
+        begins = begins[begins < len(self.data)]
+        seen = lambda flags: np.add.reduceat(flags[self.data].astype(np.int64), begins) if len(begins) else begins
+        begins = begins[(seen(_WORD) > 0) & (seen(_LETTER_OR_DIGIT) == 0)]
+        text = np.searchsorted(self.bounds, begins, "right") - 1
+        number = np.searchsorted(breaks, begins) - np.searchsorted(breaks, self.bounds[:-1])[text]
+        starts, ends, _ = self.spans(_WORD)
+        line = np.searchsorted(begins, starts, "right") - 1
+        stop = np.minimum(np.append(breaks, len(self.data))[np.searchsorted(breaks, begins)], self.bounds[text + 1])
+        inside = (line >= 0) & (starts < stop[line]) if len(begins) else np.zeros(len(starts), bool)
+        firsts = np.flatnonzero(np.diff(line[inside], prepend=-1))
+        return sequence_hashes(self.hashes(starts[inside], ends[inside]), firsts), text, number
+
     @property
     def word_counts(self) -> np.ndarray:
         return np.diff(self.words[2])
