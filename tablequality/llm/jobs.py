@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablequality.llm.filter_audit import audit_documents
 from tablequality.llm.line_dedup import remove_repeated_lines
 from tablequality.llm.mixing import mix_sources
 from tablequality.llm.ngram_join import link_similar
 from tablequality.llm.packing import pack_documents
 from tablequality.llm.page_text import extract_main_text
+from tablequality.llm.passages import remove_repeated_passages
 from tablequality.llm.quality_rules import apply_quality_rules
 from tablequality.llm.secrets import find_secrets
 from tablequality.llm.toxicity import fit_toxicity, score_toxicity
@@ -91,3 +93,15 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones, exactly or nearly."""
     return remove_repeated_lines(read_documents(spark, data_dir)).select("doc_id", "text", "removed_lines")
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from every source, for each of the 120 orders in which they can run."""
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return audit_documents(read_documents(spark, data_dir), labels)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words, words cut and a digest of what is left of every document without the passages of earlier ones."""
+    cut = remove_repeated_passages(read_documents(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

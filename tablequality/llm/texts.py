@@ -63,10 +63,19 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     width = min(width, len(words))
     total = np.zeros(len(words) - width + 1, np.uint64)
     for i in range(width):
-        total += _WINDOW[i % 4] * words[i: len(words) - width + 1 + i] + np.uint64(i)
+        total += _WINDOW[i % 4] ** np.uint64(1 + i // 4) * words[i: len(words) - width + 1 + i] + np.uint64(i)
     return mix(total + np.uint64(width))
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of exactly ``width`` words, at the same cost for any width."""
+    if len(words) < width:
+        return words[:0]
+    up, down = _power_tables(len(words) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)])])
+    return mix((sums[width:] - sums[:-width]) * down[: len(words) - width + 1])
+
+
 def sequence_hashes(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Hash of each run of words, in order; a run reaches from its begin to the next one."""
     if len(begins) == 0:

@@ -10,6 +10,7 @@ import numpy as np
 from tablequality.llm import ngram_join
 from tablequality.llm.graph import connected_components
 from tablequality.llm.ngram_join import Bands, link_similar
+from tablequality.llm.texts import window_hashes
 from tests.llm.odd_texts import ODD_TEXTS
 
 
@@ -130,3 +131,13 @@ def test_empty_tables_nulls_and_repeated_rows(spark):
     rows = [(5, text), (5, text), (3, text.upper()), (None, text), (None, None), (9, "")]
     got = link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(5, 3, 3), (5, 3, 3), (3, 3, 3), (None, 3, 3), (None, 0, None), (9, 0, 9)]))
+
+
+def test_runs_of_words_are_told_apart_by_their_order():
+    words = np.arange(1, 14, dtype=np.uint64)
+    for width in (4, 5, 13):
+        for i in range(width):
+            for j in range(i):
+                swapped = words.copy()
+                swapped[[i, j]] = swapped[[j, i]]
+                assert window_hashes(words, width)[0] != window_hashes(swapped, width)[0]
