@@ -6,7 +6,7 @@ subject: ``[by ...,] measure, subject, a, b, x, orientation``.
 """
 
 from tablequality.operators.accuracy import OutlierRisk, RangeAccuracy, RangeModel
-from tablequality.operators.base import ConditionMeasure, NotResolvedError, StatisticMeasure, to_dict
+from tablequality.operators.base import ConditionMeasure, LearnedCondition, NotResolvedError, StatisticMeasure, to_dict
 from tablequality.operators.completeness import (
     CellCompleteness,
     CompleteRecords,
@@ -26,6 +26,7 @@ __all__ = [
     "DistributionDistance",
     "DuplicateModel",
     "LabelCompleteness",
+    "LearnedCondition",
     "NotResolvedError",
     "OccurrenceModel",
     "OutlierRisk",

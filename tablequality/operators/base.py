@@ -19,10 +19,10 @@ aggregate runs before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, field, fields, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -187,6 +187,111 @@ class ConditionMeasure(Params):
         return score_conditions(df, conds, by, self.measure_id, self.orientation)
 
 
+def columns_of_type(df: DataFrame, types: Sequence[type[T.DataType]]) -> list[str]:
+    """Columns of ``df`` with one of the given types, in schema order."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, tuple(types))]
+
+
+def learn_aggregates(df: DataFrame, wanted: Mapping[str, Mapping[str, Column]]) -> dict[str, dict[str, Column]]:
+    """The value of every named aggregate of ``df`` as a literal: ``{name: {key: literal}}``, from one scan.
+
+    A literal keeps the aggregate's type, so an unknown value is a typed null.
+    """
+    names = [(name, key) for name, aggregates in wanted.items() for key in aggregates]
+    if not names:
+        return {name: {} for name in wanted}
+    found = df.agg(*[wanted[name][key].alias(f"_{i}") for i, (name, key) in enumerate(names)])
+    row = found.collect()[0]
+    out: dict[str, dict[str, Column]] = {name: {} for name in wanted}
+    for i, (name, key) in enumerate(names):
+        out[name][key] = F.lit(row[i]).cast(found.schema[i].dataType)
+    return out
+
+
+@dataclass(frozen=True)
+class LearnedCondition(Params):
+    """A user-defined cell measure that learns what it is not told.
+
+    ``condition(value, parameters)`` grades a cell in [0, 1], or null when it is out of scope. ``learn(column)`` gives
+    an aggregate over the trusted table for each parameter. A parameter in ``given`` is not learned: it is a value for
+    all columns or a ``{column: value}`` mapping, whose missing columns are learned. Without ``columns``, :meth:`fit`
+    takes all columns of the trusted table that have one of the ``types``.
+
+    The model has ``predict`` and ``score`` like the built-in measures. A parameter that has no value in the trusted
+    table is null, and what the condition makes of it is up to the condition.
+    """
+
+    condition: Callable[[Column, Mapping[str, Column]], Column]
+    learn: Callable[[str], Mapping[str, Column]]
+    given: Mapping[str, Any] = field(default_factory=dict)
+    columns: Sequence[str] | None = None
+    types: Sequence[type[T.DataType]] = (T.NumericType,)
+    measure_id: str = "custom"
+    orientation: str = HIGHER
+
+    def _given(self, name: str, column: str) -> Any:
+        value = self.given.get(name)
+        return value.get(column) if isinstance(value, Mapping) else value
+
+    def _model(self, columns: Sequence[str], clean: DataFrame | None) -> ConditionModel:
+        aggregates = {c: self.learn(c) for c in columns}
+        unknown = set(self.given) - {name for a in aggregates.values() for name in a}
+        stray = {c for value in self.given.values() if isinstance(value, Mapping) for c in value} - set(columns)
+        if columns and unknown or stray:
+            raise ValueError(f"values given for unknown parameters {sorted(unknown)} or columns {sorted(stray)}")
+        gaps = {c: {n: a for n, a in aggregates[c].items() if self._given(n, c) is None} for c in columns}
+        if clean is None and any(gaps.values()):
+            raise NotResolvedError(f"parameters { {c: sorted(g) for c, g in gaps.items() if g} } must be given or learned with fit()")
+        learned = learn_aggregates(clean, gaps) if clean is not None else {c: {} for c in columns}
+        parameters = {
+            c: {n: learned[c][n] if n in learned[c] else F.lit(self._given(n, c)) for n in aggregates[c]} for c in columns
+        }
+        return ConditionModel(self, parameters)
+
+    def fit(self, clean: DataFrame) -> ConditionModel:
+        """Choose the columns and learn every missing parameter from ``clean``, in one scan."""
+        return self._model(columns_of_type(clean, self.types) if self.columns is None else list(self.columns), clean)
+
+    def resolve(self) -> ConditionModel:
+        """The model of a fully specified measure; reads no data."""
+        if self.columns is None:
+            raise NotResolvedError("columns are unknown; name them or call fit()")
+        return self._model(list(self.columns), None)
+
+    def predict(self, df: DataFrame, suffix: str = "_u") -> DataFrame:
+        return self.resolve().predict(df, suffix)
+
+    def score(self, df: DataFrame, by: str | Sequence[str] | None = None) -> DataFrame:
+        return self.resolve().score(df, by)
+
+
+@dataclass(frozen=True)
+class ConditionModel:
+    """A :class:`LearnedCondition` with a literal for every parameter of every column."""
+
+    measure: LearnedCondition
+    parameters: Mapping[str, Mapping[str, Column]]
+
+    def profile(self, spark: SparkSession) -> DataFrame:
+        """The parameters in use: a row per column with ``subject`` and each parameter."""
+        rows = [F.struct(F.lit(c).alias("subject"), *[v.alias(n) for n, v in p.items()]) for c, p in self.parameters.items()]
+        if not rows:
+            return spark.createDataFrame([], "subject string")
+        return spark.range(1).select(F.inline(F.array(*rows)))
+
+    def conditions(self) -> dict[str, Column]:
+        """The condition of each measured column."""
+        return {c: self.measure.condition(F.col(f"`{c}`"), p).cast("double") for c, p in self.parameters.items()}
+
+    def predict(self, df: DataFrame, suffix: str = "_u") -> DataFrame:
+        """``df`` with a condition column ``<column><suffix>`` per measured column."""
+        return df.withColumns({f"{c}{suffix}": condition for c, condition in self.conditions().items()})
+
+    def score(self, df: DataFrame, by: str | Sequence[str] | None = None) -> DataFrame:
+        """Score frame: the mean of the conditions that are not null, per column and group."""
+        return score_conditions(df, self.conditions(), by, self.measure.measure_id, self.measure.orientation)
+
+
 @dataclass(frozen=True)
 class StatisticMeasure(Params):
     """A user-defined score-only measure with its own learned profile.
@@ -196,60 +301,47 @@ class StatisticMeasure(Params):
     ``statistic(learned, observed)`` the score from both, where ``learned``
     holds literals and ``observed`` aggregate results. ``fit`` runs one
     aggregate over all columns and keeps the single result row; ``score``
-    returns a lazy frame with one row per column.
+    returns a lazy frame with one row per group and column. With ``columns``
+    None, ``fit`` takes all columns that have one of the ``types``.
     """
 
-    columns: Sequence[str]
+    columns: Sequence[str] | None
     learn: Callable[[str], Mapping[str, Column]]
     observe: Callable[[str], Mapping[str, Column]]
     statistic: Callable[[Mapping[str, Column], Mapping[str, Column]], Column]
     measure_id: str = "custom"
     orientation: str | None = LOWER
+    types: Sequence[type[T.DataType]] = (T.NumericType,)
 
     def fit(self, clean: DataFrame) -> FittedStatistic:
-        aggs = []
-        names: list[tuple[str, str, str]] = []
-        for i, c in enumerate(self.columns):
-            for name, expr in self.learn(c).items():
-                alias = f"_l{i}_{name}"
-                aggs.append(expr.alias(alias))
-                names.append((c, name, alias))
-        row = clean.agg(*aggs).collect()[0]
-        profile: dict[str, dict[str, Any]] = {c: {} for c in self.columns}
-        for c, name, alias in names:
-            profile[c][name] = row[alias]
-        return FittedStatistic(self, profile)
+        columns = columns_of_type(clean, self.types) if self.columns is None else list(self.columns)
+        return FittedStatistic(self, learn_aggregates(clean, {c: self.learn(c) for c in columns}))
 
 
 @dataclass(frozen=True)
 class FittedStatistic:
     measure: StatisticMeasure
-    profile: Mapping[str, Mapping[str, Any]]
-
-    def score(self, df: DataFrame) -> DataFrame:
-        m = self.measure
-        aggs = []
-        per_col: list[tuple[str, dict[str, str]]] = []
-        for i, c in enumerate(m.columns):
-            aliases = {}
-            for name, expr in m.observe(c).items():
-                alias = f"_o{i}_{name}"
-                aggs.append(expr.alias(alias))
-                aliases[name] = alias
-            per_col.append((c, aliases))
-        observed = df.agg(*aggs)
-        learned_names = sorted({n for p in self.profile.values() for n in p})
-        observed_names = sorted({n for _, a in per_col for n in a})
+    profile: Mapping[str, Mapping[str, Column]]
+
+    def score(self, df: DataFrame, by: str | Sequence[str] | None = None) -> DataFrame:
+        """``[by ...,] measure, subject, <learned>, <observed>, x, orientation``: a row per group and column.
+
+        All columns share one aggregate, which sums up each task's rows before the shuffle.
+        """
+        m, by = self.measure, as_list(by)
+        groups = [F.col(f"`{c}`") for c in by]
+        if not self.profile:
+            return empty_scores(df, by).drop("a", "b")
+        observe = {c: m.observe(c) for c in self.profile}
+        names = {(c, name): f"_o{i}_{name}" for i, c in enumerate(observe) for name in observe[c]}
+        observed = df.groupBy(*groups).agg(*[observe[c][name].alias(alias) for (c, name), alias in names.items()])
         structs = []
-        for c, aliases in per_col:
-            learned = {n: F.lit(self.profile[c].get(n)) for n in learned_names}
-            obs = {n: F.col(aliases[n]) for n in observed_names}
-            fields = [F.lit(c).alias("subject")]
-            fields += [learned[n].cast("double").alias(n) for n in learned_names]
-            fields += [obs[n].cast("double").alias(n) for n in observed_names]
-            fields.append(m.statistic(learned, obs).cast("double").alias("x"))
-            structs.append(F.struct(*fields))
-        out = observed.select(F.inline(F.array(*structs)))
+        for c, learned in self.profile.items():
+            seen = {name: F.col(names[c, name]) for name in observe[c]}
+            parts = [v.cast("double").alias(n) for n, v in (*learned.items(), *seen.items())]
+            structs.append(F.struct(F.lit(c).alias("subject"), *parts, m.statistic(learned, seen).cast("double").alias("x")))
+        out = observed.select(*groups, F.inline(F.array(*structs)))
         return out.select(
-            F.lit(m.measure_id).alias("measure"), "*", F.lit(m.orientation).cast("string").alias("orientation")
+            *groups, F.lit(m.measure_id).alias("measure"), *[F.col(f"`{c}`") for c in out.columns[len(by):]],
+            F.lit(m.orientation).cast("string").alias("orientation"),
         )

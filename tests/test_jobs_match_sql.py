@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from tablequality.plans import completeness, duplicates, evaluation, occurrences, ranges, reports, statistics
+from tablequality.plans import completeness, duplicates, evaluation, occurrences, ranges, reports, statistics, user_defined
 from tablequality.streaming import readings as streams
 from tests.compare import assert_same_rows
 
@@ -85,6 +85,8 @@ CASES = {
     "range_score_by_batch": (ranges.range_score_by_batch, ranges.RANGE_SCORE_BY_BATCH_SQL),
     "out_of_range_cells": (ranges.out_of_range_cells, ranges.OUT_OF_RANGE_CELLS_SQL),
     "copy_groups": (duplicates.copy_groups, duplicates.COPY_GROUPS_SQL),
+    "custom_learned_condition": (user_defined.custom_learned_condition, user_defined.CUSTOM_LEARNED_CONDITION_SQL),
+    "stuck_sensor_spread": (user_defined.stuck_sensor_spread, user_defined.STUCK_SENSOR_SPREAD_SQL),
     "occurrence_shortfall": (occurrences.occurrence_shortfall, occurrences.OCCURRENCE_SHORTFALL_SQL),
 }
 
