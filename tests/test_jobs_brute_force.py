@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablequality.plans import completeness, evaluation, occurrences, ranges, reports, statistics
+from tablequality.plans import completeness, evaluation, occurrences, ranges, reports, slices, statistics
 from tablequality.sources.tables import CATEGORICAL, MEASURED
 
 TABLE_SETS = ["sf0.01", "odd"]
@@ -268,3 +268,32 @@ def test_daily_quality_scorecard(spark, data_dir):
     for key, (a, b) in want.items():
         assert close(got[key]["a"], a) and close(got[key]["b"], b), key
         assert close(got[key]["x"], a / b if b else None), key
+
+
+def test_find_bad_slices(spark, data_dir):
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in slices.find_bad_slices(spark, data_dir).collect()}
+    clean, dirty = read(data_dir, "trusted_readings"), read(data_dir, "incoming_readings")
+    history = {}
+    for d in read(data_dir, "devices").sort_values(["installed_at", "registration_id"]).itertuples():
+        history.setdefault(d.device_id, []).append((d.installed_at, d.model))
+    schemas = dict(read(data_dir, "ingest_batches")[["batch_id", "schema_version"]].itertuples(index=False))
+    bounds = {c: (clean.loc[present(clean[c]), c].min(), clean.loc[present(clean[c]), c].max()) for c in MEASURED}
+    text = lambda v: None if pd.isna(v) else str(v)
+    want, whole = {}, [0, 0]
+    for r in dirty.itertuples():
+        cells = [(getattr(r, c), *bounds[c]) for c in MEASURED if not pd.isna(getattr(r, c))]
+        a, b = sum(not lo <= v <= hi for v, lo, hi in cells), len(cells)
+        models = [model for since, model in history.get(r.device_id, []) if since <= r.ts]
+        values = {"site": key(r.site), "firmware": text(r.firmware), "model": text(models[-1]) if models else None,
+                  "schema_version": text(schemas.get(r.batch_id))}
+        names = list(values)
+        for i, p in enumerate(names):
+            for q in (None, *names[i + 1:]):
+                sums = want.setdefault((p, values[p], q, values.get(q)), [0, 0])
+                sums[0], sums[1] = sums[0] + a, sums[1] + b
+        whole = [whole[0] + a, whole[1] + b]
+    assert set(got) == set(want)
+    for slice_, (a, b) in want.items():
+        x = a / b if b else None
+        assert got[slice_][:2] == (a, b) and close(got[slice_][2], x)
+        assert close(got[slice_][3], x / (whole[0] / whole[1]) if b else None)
