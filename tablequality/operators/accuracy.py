@@ -30,6 +30,7 @@ from tablequality.functions.columns import (
     without_nan,
 )
 from tablequality.operators.base import HIGHER, LOWER, NotResolvedError, Params, as_list, score_conditions
+from tablequality.operators.selection import order_statistics
 
 Bound = float | int | Mapping[str, Any] | None
 
@@ -206,120 +207,24 @@ def _finite_values(df: DataFrame, column: str) -> Column:
     return F.when(finite(c), c.cast("double"))
 
 
-def order_statistics(
-    df: DataFrame,
-    values: Mapping[str, Column],
-    ranks: Mapping[str, Sequence[int]],
-    counts: Mapping[str, int],
-    max_collect: int = 50_000,
-    accuracy: int = 10_000,
-) -> dict[tuple[str, int], Any]:
-    """Exact order statistics: the value at each 0-based rank of each named expression.
-
-    Nulls are skipped; ``counts`` gives the non-null values per name. No task
-    ever holds more than ``max_collect`` values: each rank is first narrowed to
-    a value bracket with ``percentile_approx`` over the values still in play,
-    and every bracket is verified by exact counts, so the sketch's error never
-    makes the result inexact. Once a bracket holds at most ``max_collect``
-    values, a sorted pass over only those values yields the answer. Each
-    narrowing pass is one aggregate over all names and ranks.
-    """
-    # A target is a value bracket [lo, hi] known to hold the rank, with
-    # `below` values under lo and `inside` values within it.
-    targets: dict[tuple[str, int], dict[str, Any]] = {}
-    for name, rs in ranks.items():
-        for r in rs:
-            if not 0 <= r < counts[name]:
-                raise ValueError(f"rank {r} is outside the {counts[name]} values of {name!r}")
-            targets[(name, r)] = {"lo": None, "hi": None, "below": 0, "inside": counts[name], "slack": 3.0 / accuracy}
-
-    def in_bracket(name: str, t: dict[str, Any]) -> Column:
-        v = values[name]
-        cond = v.isNotNull()
-        if t["lo"] is not None:
-            cond = cond & (v >= F.lit(t["lo"])) & (v <= F.lit(t["hi"]))
-        return cond
-
-    found: dict[tuple[str, int], Any] = {}
-    while True:
-        for key, t in targets.items():
-            if key not in found and t["lo"] is not None and t["lo"] == t["hi"]:
-                found[key] = t["lo"]  # every value in the bracket is the answer
-        wide = [k for k, t in targets.items() if k not in found and t["inside"] > max_collect]
-        if not wide:
-            break
-        aggs = []
-        for i, (name, r) in enumerate(wide):
-            t = targets[(name, r)]
-            rel = (r - t["below"]) / max(t["inside"] - 1, 1)
-            qs = [max(0.0, rel - t["slack"]), min(1.0, rel + t["slack"])]
-            v = F.when(in_bracket(name, t), values[name])
-            aggs.append(F.percentile_approx(v, qs, accuracy).alias(f"_q{i}"))
-        qrow = df.agg(*aggs).collect()[0]
-        check = []
-        for i, (name, _) in enumerate(wide):
-            lo, hi = qrow[f"_q{i}"]
-            v = values[name]
-            check += [
-                F.count_if(v < F.lit(lo)).alias(f"_b{i}"),
-                F.count_if((v >= F.lit(lo)) & (v <= F.lit(hi))).alias(f"_in{i}"),
-            ]
-        crow = df.agg(*check).collect()[0]
-        for i, key in enumerate(wide):
-            below, inside = crow[f"_b{i}"], crow[f"_in{i}"]
-            lo, hi = qrow[f"_q{i}"]
-            t = targets[key]
-            # Keep the new bracket only when exact counts prove it holds the rank.
-            if below <= key[1] < below + inside and (inside < t["inside"] or lo == hi):
-                targets[key] = {"lo": lo, "hi": hi, "below": below, "inside": inside, "slack": t["slack"]}
-            elif t["slack"] < 0.5:
-                t["slack"] *= 4
-            else:
-                raise RuntimeError(f"could not narrow the bracket of rank {key[1]} of {key[0]!r}")
-    for (name, r), t in targets.items():
-        if (name, r) in found:
-            continue
-        sub = df.select(values[name].alias("v")).where(in_bracket(name, t))
-        picked = sub.orderBy("v").offset(r - t["below"]).limit(1).collect()
-        found[(name, r)] = picked[0]["v"]
-    return found
-
-
-def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probabilities: Sequence[float],
-    max_collect: int = 50_000,
-    accuracy: int = 10_000,
-) -> dict[str, list[float | None]]:
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, list[float | None]]:
     """Exact quantiles of the finite values of each column, by linear interpolation.
 
     The quantile at ``p`` interpolates between the order statistics at ranks
     ``floor(p * (n - 1))`` and ``ceil(p * (n - 1))`` (0-based), found by
     :func:`order_statistics` without sorting or collecting the column.
     """
-    values = {c: _finite_values(df, c) for c in columns}
-    row = df.agg(*[F.count(values[c]).alias(f"_{i}") for i, c in enumerate(columns)]).collect()[0]
-    n = {c: row[f"_{i}"] for i, c in enumerate(columns)}
-
-    def bracket(c: str, p: float) -> tuple[float, int, int]:
-        pos = p * (n[c] - 1)
-        return pos, int(pos // 1), int(-(-pos // 1))
-
-    ranks = {c: sorted({r for p in probabilities for r in bracket(c, p)[1:]}) for c in columns if n[c] > 0}
-    stats = order_statistics(df, values, ranks, n, max_collect, accuracy)
-    out: dict[str, list[float | None]] = {}
-    for c in columns:
-        qs: list[float | None] = []
-        for p in probabilities:
-            if n[c] == 0:
-                qs.append(None)
-                continue
-            pos, lo_r, hi_r = bracket(c, p)
-            a, b = stats[(c, lo_r)], stats[(c, hi_r)]
-            qs.append(a + (pos - lo_r) * (b - a))
-        out[c] = qs
-    return out
+    ranks = lambda _, n: {int(r) for p in probabilities if n for r in (p * (n - 1) // 1, -(-p * (n - 1) // 1))}
+    counts, found = order_statistics(df, {c: _finite_values(df, c) for c in columns}, ranks)
+
+    def quantile(c: str, p: float) -> float | None:
+        if counts[c] == 0:
+            return None
+        place = p * (counts[c] - 1)
+        low, high = found[c][int(place // 1)], found[c][int(-(-place // 1))]
+        return low + (place - place // 1) * (high - low)
+
+    return {c: [quantile(c, p) for p in probabilities] for c in columns}
 
 
 def approx_quantiles(
@@ -339,7 +244,7 @@ class OutlierRisk(Params):
     """Share of cells outside Tukey fences learned from trusted data (Acc-I-4).
 
     Fences are ``Q1 - k * IQR`` and ``Q3 + k * IQR`` of the trusted finite
-    values. ``exact=True`` computes exact quartiles by bracketed selection;
+    values. ``exact=True`` computes exact quartiles from ever finer counts;
     otherwise ``percentile_approx`` with the given accuracy is used, which is
     one aggregate and suits very large trusted tables. Lower is better.
     """
@@ -354,7 +259,7 @@ class OutlierRisk(Params):
 
     def fit(self, clean: DataFrame) -> OutlierModel:
         if self.exact:
-            q = exact_quantiles(clean, self.columns, [0.25, 0.75], accuracy=self.accuracy)
+            q = exact_quantiles(clean, self.columns, [0.25, 0.75])
         else:
             q = approx_quantiles(clean, self.columns, [0.25, 0.75], self.accuracy)
         low, high = {}, {}

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablequality.functions.columns import normalize_text, trim_white_space
-from tablequality.operators.base import ConditionMeasure, score_conditions
+from tablequality.operators.agreement import pair_agreement
+from tablequality.operators.base import ConditionMeasure, join_on_keys, score_conditions
 from tablequality.operators.completeness import (
     CellCompleteness,
     CompleteRecords,
@@ -73,6 +74,19 @@ def annotator_label_completeness(spark: SparkSession, data_dir: str) -> DataFram
     return per.select("annotator", "a", "b", (F.lit(1.0) - F.try_divide("a", "b")).alias("x"))
 
 
+def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per annotator, how often their labels agree with those that others gave the same reading; one row for all.
+
+    Case, width and surrounding white space do not matter. Empty labels and 'N/A' count as none.
+    """
+    annotations = read_table(spark, data_dir, "annotations").select("reading_id", "annotator", "label")
+    # Labels are few, so only the distinct ones are normalised.
+    labels = annotations.select("label").distinct().withColumn("normal", normalize_text("label"))
+    named = join_on_keys(annotations, labels, ["label"], "left")
+    usable = F.when(~F.col("normal").isin("", "n/a"), F.col("normal"))
+    return pair_agreement(named.withColumn("normal", usable), "reading_id", "annotator", "normal")
+
+
 def registered_device_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of incoming readings whose device had an active registration at measurement time.
 

@@ -9,15 +9,20 @@ and otherwise uses a shuffled join; reading ids are not skewed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablequality.operators.backtest import backtest
 from tablequality.operators.evaluation import detection_eval as evaluate
+from tablequality.operators.evaluation import dirty_copies
 from tablequality.operators.evaluation import inject_outliers as inject
 from tablequality.operators.accuracy import RangeAccuracy
 from tablequality.plans.common import incoming, learned_ranges, trusted
+from tablequality.plans.reports import ReadingProfile
 from tablequality.sources.specs import load_range_specs
-from tablequality.sources.tables import MEASURED, read_table
+from tablequality.sources.tables import CATEGORICAL, MEASURED, read_table
 
 
 def injected_by_reading(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +95,36 @@ def inject_outliers(spark: SparkSession, data_dir: str, error_rate: float = 0.1,
     return inject(trusted(spark, data_dir).select("reading_id", *MEASURED), MEASURED, error_rate, seed)
 
 
+#: Readings from this day on are held out from learning where error rates are tried.
+HELD_OUT_FROM = "2025-12-01"
+ERROR_RATES = (0.0, 0.05, 0.1, 0.2)
+
+
+def measure_response_curve(
+    spark: SparkSession, data_dir: str, rates: Sequence[float] = ERROR_RATES, held_out_from: str = HELD_OUT_FROM, seed: int = 42
+) -> DataFrame:
+    """Quality reports of held-out trusted readings with outliers, unknown values or copied rows at rising error rates.
+
+    Each kind of error should move its own measure only. Outliers lie outside the range of all trusted readings, and the
+    unknown value is a text longer than any learned one.
+    """
+    readings = trusted(spark, data_dir)
+    early = F.coalesce(F.col("ts") < F.lit(held_out_from).cast("timestamp_ntz"), F.lit(False))
+    profile, everything = ReadingProfile.learn(readings.where(early)), learned_ranges(spark, data_dir)
+    longest = profile.occurrences.profile.agg(F.max(F.length("value"))).collect()[0][0] or 0
+    unknown = dict.fromkeys(CATEGORICAL, "never seen before".ljust(longest + 1, "."))
+    bounds = {c: (float(everything.low[c]), float(everything.high[c])) for c in MEASURED}
+    dirty = dirty_copies(readings.where(~early), rates, bounds, unknown, "reading_id", seed)
+    by = ["error_kind", "error_rate"]
+    return profile.score(dirty, by).select(*by, "measure", "subject", "a", "b", "x")
+
+
+def backtest_trusted_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores of each month of trusted readings against the profile of all earlier months."""
+    month = F.to_date(F.date_trunc("month", "ts"))
+    return backtest(trusted(spark, data_dir), month, MEASURED, CATEGORICAL).withColumnRenamed("period", "month")
+
+
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as
 # views under their names.
 
@@ -142,3 +177,21 @@ DETECTION_RECALL_BY_KIND_SQL = (
     "CAST(count(*) FILTER (WHERE flagged) AS BIGINT) AS caught, "
     "count(*) FILTER (WHERE flagged) / nullif(count(found), 0) AS recall FROM j GROUP BY column_name, error_kind"
 )
+
+_MONTHS = (
+    "r AS (SELECT *, CAST(date_trunc('month', ts) AS DATE) AS month FROM trusted_readings), "
+    "months AS (SELECT month, count(*) AS n, (SELECT count(*) FROM r e WHERE e.month < m.month) AS earlier FROM r m GROUP BY month)"
+)
+BACKTEST_TRUSTED_PROFILE_SQL = f"WITH {_MONTHS}, scores AS (" + " UNION ALL ".join(
+    f"SELECT r.month, 'Acc-I-7' AS measure, '{c}' AS subject, CASE WHEN any_value(lo) IS NOT NULL THEN "
+    f"count(*) FILTER (WHERE NOT isnan({c}) AND {c} >= lo AND {c} <= hi) END AS a, count(*) FILTER (WHERE NOT isnan({c})) AS b FROM r JOIN "
+    f"(SELECT m.month, min(e.{c}) FILTER (WHERE NOT isnan(e.{c})) AS lo, max(e.{c}) FILTER (WHERE NOT isnan(e.{c})) AS hi "
+    f"FROM months m JOIN r e ON e.month < m.month GROUP BY m.month) USING (month) GROUP BY r.month"
+    for c in MEASURED
+) + " UNION ALL " + " UNION ALL ".join(
+    f"SELECT m.month, 'Com-ML-2', '{c}', coalesce(sum(least(e, k)), 0), coalesce(sum(e), 0) FROM months m LEFT JOIN "
+    f"(SELECT m.month, v.{c}, count(*) * any_value(m.n) / any_value(m.earlier) AS e, "
+    f"(SELECT count(*) FROM r WHERE r.month = m.month AND r.{c} = v.{c}) AS k "
+    f"FROM months m JOIN r v ON v.month < m.month WHERE v.{c} IS NOT NULL GROUP BY m.month, v.{c}) USING (month) WHERE m.earlier > 0 GROUP BY m.month"
+    for c in CATEGORICAL
+) + ") SELECT month, measure, subject, CAST(a AS DOUBLE) AS a, CAST(b AS DOUBLE) AS b, a / nullif(b, 0) AS x FROM scores"

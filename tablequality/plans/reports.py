@@ -9,6 +9,7 @@ be started again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,14 +76,11 @@ class ReadingProfile:
         occ = stored.where(F.col("measure") == ValueOccurrence.iso_id).select("subject", "value", "proportion")
         return cls(ranges, OccurrenceModel(CATEGORICAL, occ))
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """Range, occurrence and duplicate rows of one quality report."""
-        dup = RecordConsistency().fit(df)
-        return (
-            self.ranges.score(df).select(*REPORT_COLUMNS)
-            .unionByName(self.occurrences.score(df).select(*REPORT_COLUMNS))
-            .unionByName(dup.score(df).select(*REPORT_COLUMNS))
-        )
+    def score(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Range, occurrence and duplicate rows of one quality report, or of one for each group."""
+        models = (self.ranges, self.occurrences, RecordConsistency().fit(df))
+        ranges, occurrences, copies = (model.score(df, list(by)).select(*by, *REPORT_COLUMNS) for model in models)
+        return ranges.unionByName(occurrences).unionByName(copies)
 
 
 def _profile_table(spark: SparkSession, data_dir: str) -> VersionedTable:

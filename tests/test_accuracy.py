@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablequality.operators.accuracy import OutlierRisk, RangeAccuracy, exact_quantiles, order_statistics
+from tablequality.operators.accuracy import OutlierRisk, RangeAccuracy, exact_quantiles
 from tablequality.operators.base import NotResolvedError, to_dict
+from tablequality.operators.selection import order_statistics
 
 
 def frame(spark, values, schema="temp double"):
@@ -96,18 +99,22 @@ def test_grouped_score_keeps_groups_without_units(spark):
     assert (rows[2]["a"], rows[2]["b"], rows[2]["x"]) == (0.0, 0.0, None)
 
 
-def test_order_statistics_narrow_without_collecting(spark):
-    import random
-
+def test_order_statistics_of_all_magnitudes(spark):
     rnd = random.Random(7)
-    values = [rnd.random() * 100 for _ in range(5000)] + [42.0] * 3000
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    from pyspark.sql import functions as F
-
-    ranks = [0, 1234, 4999, 6000, 7999]
-    got = order_statistics(df, {"v": F.col("v")}, {"v": ranks}, {"v": len(values)}, max_collect=100)
+    near = [1.0 + i * 2.0**-52 for i in range(3000)]
+    values = [rnd.random() * 100 for _ in range(5000)] + [42.0] * 3000 + [0.0, -0.0, 5e-324, -5e-324, 1.7e308, -1.7e308] + near
+    values += [rnd.choice((-1, 1)) * 10.0 ** rnd.uniform(-300, 300) for _ in range(2000)]
+    df = spark.createDataFrame([(v, float(i)) for i, v in enumerate(values)] + [(None, None)] * 5, "v double, w double")
+    wanted = {"v": range(0, len(values), 61), "w": [0, 7, len(values) - 1], "none": []}
+    counts, got = order_statistics(df, {"v": F.col("v"), "w": F.col("w"), "none": F.lit(None).cast("double")}, lambda name, n: wanted[name])
     ordered = sorted(values)
-    assert [got[("v", r)] for r in ranks] == [ordered[r] for r in ranks]
+    assert counts == {"v": len(values), "w": len(values), "none": 0}
+    assert got == {"v": {r: ordered[r] for r in wanted["v"]}, "w": {r: float(r) for r in wanted["w"]}, "none": {}}
+
+
+def test_ranks_beyond_the_values_are_refused(spark):
+    with pytest.raises(ValueError, match="'v'"):
+        order_statistics(spark.createDataFrame([(1.0,)], "v double"), {"v": F.col("v")}, lambda _, n: [n])
 
 
 def test_exact_quantiles_interpolate(spark):

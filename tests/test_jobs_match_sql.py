@@ -41,6 +41,7 @@ CASES = {
     "auto_columns": (reports.auto_columns, reports.AUTO_COLUMNS_SQL),
     "custom_condition": (completeness.custom_condition, completeness.CUSTOM_CONDITION_SQL),
     "custom_statistic": (statistics.custom_statistic, statistics.CUSTOM_STATISTIC_SQL),
+    "backtest_trusted_profile": (evaluation.backtest_trusted_profile, evaluation.BACKTEST_TRUSTED_PROFILE_SQL),
     "detection_eval": (evaluation.detection_eval, evaluation.DETECTION_EVAL_SQL),
     "record_completeness": (completeness.record_completeness, completeness.RECORD_COMPLETENESS_SQL),
     "complete_records": (completeness.complete_records, completeness.COMPLETE_RECORDS_SQL),
