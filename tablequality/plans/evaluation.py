@@ -49,7 +49,7 @@ def evaluate_range_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the expert 'datasheet' range flags against the injection log."""
-    specs = load_range_specs(read_table(spark, data_dir, "range_specs"), ["datasheet"])
+    specs = load_range_specs(read_table(spark, data_dir, "range_specs"), "datasheet", MEASURED)
     if len({s.inclusive for s in specs}) > 1:
         raise ValueError("the datasheet spec set mixes open and closed intervals")
     model = RangeAccuracy(

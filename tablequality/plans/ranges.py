@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tablequality.functions.columns import finite, normalize_text, quoted, range_condition, without_nan
 from tablequality.operators.accuracy import OutlierRisk, RangeAccuracy
+from tablequality.operators.intervals import score_intervals
 from tablequality.plans.common import incoming, learned_ranges, score_ranges, trusted
-from tablequality.sources.specs import load_range_specs, resolve_ranges
+from tablequality.sources.specs import load_range_specs, resolve_range_table, resolve_ranges
 from tablequality.sources.store import job_folder, new_run_id, write_table
 from tablequality.sources.tables import MEASURED, read_table
 
@@ -51,8 +52,8 @@ def range_scalar_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure.score(incoming(spark, data_dir)).select(*SCORE_COLUMNS)
 
 
-def _spec_scores(spark: SparkSession, data_dir: str, spec_set: str | None, learn: bool) -> DataFrame:
-    specs = load_range_specs(read_table(spark, data_dir, "range_specs"), None if spec_set is None else [spec_set])
+def _spec_scores(spark: SparkSession, data_dir: str, spec_set: str, learn: bool) -> DataFrame:
+    specs = load_range_specs(read_table(spark, data_dir, "range_specs"), spec_set, MEASURED)
     resolved = resolve_ranges(specs, trusted(spark, data_dir) if learn else None)
     return score_ranges(incoming(spark, data_dir), resolved)
 
@@ -70,21 +71,16 @@ def range_partial_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_score_per_spec_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every expert range spec set at once, in one scan of the incoming readings."""
-    return _spec_scores(spark, data_dir, None, learn=True)
+    """Every expert range spec set at once, in one scan of the incoming readings whatever their number."""
+    resolved = resolve_range_table(read_table(spark, data_dir, "range_specs"), trusted(spark, data_dir))
+    intervals = resolved.select("spec_set", F.col("column_name").alias("subject"), "low", "high", "inclusive")
+    return score_intervals(incoming(spark, data_dir), intervals).drop("inclusive")
 
 
 def resolve_expert_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounds actually used by every spec row, with missing ones learned; written as a table."""
-    specs = load_range_specs(read_table(spark, data_dir, "range_specs"))
-    resolved = resolve_ranges(specs, trusted(spark, data_dir))
-    df = spark.createDataFrame(
-        [(r.spec_set, r.column, float(r.low), float(r.high), r.inclusive, r.low_learned, r.high_learned)
-         for r in resolved],
-        "spec_set string, column_name string, low double, high double, inclusive boolean, "
-        "low_learned boolean, high_learned boolean",
-    )
-    return write_table(df, f"{job_folder(spark, 'resolved_ranges', data_dir)}/{new_run_id()}")
+    resolved = resolve_range_table(read_table(spark, data_dir, "range_specs"), trusted(spark, data_dir))
+    return write_table(resolved, f"{job_folder(spark, 'resolved_ranges', data_dir)}/{new_run_id()}")
 
 
 def range_score_by_device(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,7 +142,7 @@ def auto_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled report from expert specs: datasheet ranges, expected statuses, reading_id copies."""
     dirty = incoming(spark, data_dir)
-    specs = load_range_specs(read_table(spark, data_dir, "range_specs"), ["datasheet"])
+    specs = load_range_specs(read_table(spark, data_dir, "range_specs"), "datasheet", MEASURED)
     ranges = score_ranges(dirty, resolve_ranges(specs, None)).select(
         F.lit(RangeAccuracy.iso_id).alias("measure"), "subject", "a", "b", "x",
         F.lit(RangeAccuracy.orientation).alias("orientation"),

@@ -1,10 +1,8 @@
 """Expert specifications: range bounds and expected value proportions.
 
-Specs are configuration written by people (a handful of rows per spec set), so
-range specs are brought to the driver, where they become literals in the
-scoring plan; a size guard keeps a mistaken multi-million-row table from being
-collected. Occurrence specs stay DataFrames, because an expected domain is
-joined like any learned profile.
+Specs stay tables, of any length. Only the intervals of a single spec set are
+brought to the driver, where they become literals in the scoring plan: a set has
+one interval per column, so it is never longer than the scored table is wide.
 """
 
 from __future__ import annotations
@@ -17,8 +15,6 @@ from pyspark.sql import functions as F
 
 from tablequality.operators.accuracy import learn_min_max
 
-MAX_SPEC_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class RangeSpec:
@@ -40,16 +36,44 @@ class ResolvedRange:
     high_learned: bool
 
 
-def load_range_specs(specs: DataFrame, spec_sets: Sequence[str] | None = None) -> list[RangeSpec]:
-    """Range spec rows, optionally of some spec sets, ordered by spec set and id."""
-    if spec_sets is not None:
-        specs = specs.where(F.col("spec_set").isin(list(spec_sets)))
-    rows = specs.orderBy("spec_set", "spec_id").limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError(f"more than {MAX_SPEC_ROWS} range spec rows; specs are expected to be small")
+def load_range_specs(specs: DataFrame, spec_set: str, columns: Sequence[str]) -> list[RangeSpec]:
+    """The intervals of one spec set by their id; each must name another one of ``columns``."""
+    own = specs.where(F.col("spec_set") == spec_set)
+    # More rows than columns can only be a mistake, which the first of them show.
+    rows = own.orderBy("spec_id").limit(len(columns) + 1).collect()
+    names = [r["column_name"] for r in rows]
+    wrong = sorted({str(c) for c in names if c not in columns or names.count(c) > 1})
+    if wrong:
+        raise ValueError(f"spec set {spec_set!r} names unknown columns or names them twice: {wrong}")
     return [RangeSpec(r["spec_set"], r["column_name"], r["low"], r["high"], bool(r["inclusive"])) for r in rows]
 
 
+def resolve_range_table(specs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``spec_set, column_name, low, high, inclusive, low_learned, high_learned`` for every row of ``specs``.
+
+    A missing bound becomes the minimum or maximum of its column in ``trusted``. An unknown column or a low above high
+    fails. Specs of any number stay on the executors; the driver sees two bounds per column of ``trusted``.
+    """
+    stray = specs.where(~F.coalesce(F.col("column_name").isin(trusted.columns), F.lit(False))).first()
+    if stray is not None:
+        raise ValueError(f"spec set {stray['spec_set']!r}: column {stray['column_name']!r} is not in the trusted table")
+    gaps = specs.groupBy("column_name").agg(F.count_if(F.col("low").isNull()).alias("low"), F.count_if(F.col("high").isNull()).alias("high"))
+    learned = learn_min_max(trusted, sorted((end, r["column_name"]) for r in gaps.collect() for end in ("low", "high") if r[end]))
+    bounds = {}
+    for end in ("low", "high"):
+        known = F.lit(None).cast("double")
+        for (which, column), value in learned.items():
+            if which == end:
+                known = F.when(F.col("column_name") == column, F.lit(float(value))).otherwise(known)
+        bounds[end] = F.coalesce(F.col(end), known).alias(end)
+    resolved = specs.select("spec_set", "column_name", *bounds.values(), F.coalesce("inclusive", F.lit(False)).alias("inclusive"),
+                            F.col("low").isNull().alias("low_learned"), F.col("high").isNull().alias("high_learned"))
+    wrong = resolved.where("low > high").first()
+    if wrong is not None:
+        raise ValueError(f"spec set {wrong['spec_set']!r}, column {wrong['column_name']!r}: low {wrong['low']} is above high {wrong['high']}")
+    return resolved
+
+
 def resolve_ranges(specs: Sequence[RangeSpec], trusted: DataFrame | None) -> list[ResolvedRange]:
     """Fill every missing bound from the trusted table, each (bound, column) on its own.
 
