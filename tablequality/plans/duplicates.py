@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablequality.functions.columns import quoted, row_keys, trim_white_space
 from tablequality.operators.consistency import COPIES, RecordConsistency
 from tablequality.plans.common import INCOMING_COLUMNS, incoming, incoming_with_position
-from tablequality.sources.store import VersionedTable, job_folder
+from tablequality.sources.store import BucketedTable, FileLog, job_folder, materialize
 from tablequality.sources.tables import SCHEMAS, read_table
 
 SCORE_COLUMNS = ("subject", "a", "b", "x")
@@ -131,20 +131,31 @@ def latest_per_reading(df: DataFrame) -> DataFrame:
     return latest.select("row.*")
 
 
-def upsert_curated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+#: Reading ids in one bucket of the curated table. Gateways number readings in the order of their time.
+IDS_PER_BUCKET = 1_000_000
+
+
+def upsert_curated_readings(spark: SparkSession, data_dir: str, ids_per_bucket: int = IDS_PER_BUCKET) -> DataFrame:
     """Merge incoming readings into the curated table of current rows; the latest arrival wins.
 
-    The merge is a max over an order, so merging the same rows again, or in
-    several slices, gives the same table. Each merge writes a new committed
-    version; a stopped merge leaves the previous version current.
+    A run reads only the files that came since the last one, and rewrites only the buckets of reading ids that they
+    touch. The merge is a max over an order, so merging the same rows again, or in several slices, gives the same table,
+    and a run that stopped half-way is simply repeated.
     """
-    table = VersionedTable(spark, job_folder(spark, "curated_readings", data_dir), SCHEMAS["incoming_readings"])
-    merged = latest_per_reading(table.read().unionByName(incoming(spark, data_dir)))
-    table.replace(merged)
+    folder = job_folder(spark, "curated_readings", data_dir)
+    table = BucketedTable(spark, f"{folder}/table", SCHEMAS["incoming_readings"])
+    merged = FileLog(spark, f"{folder}/merged_files")
+    rows, files = merged.news(incoming(spark, data_dir))
+    if files.isEmpty():
+        return table.read()
+    bucket = F.floor(F.col("reading_id") / ids_per_bucket)
+    latest = materialize(latest_per_reading(rows), "latest")
+    touched = {r[0] for r in latest.select(bucket).distinct().collect()}
+    table.replace(latest_per_reading(table.read(touched).unionByName(latest)), bucket)
+    merged.take_in(files)
     return table.read()
 
 
-
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as
 # views under their names.
 

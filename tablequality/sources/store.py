@@ -14,7 +14,7 @@ restartable writes without deleting anything:
   invisible and is simply redone.
 * :class:`VersionedTable` writes every new state of a table to a new folder
   and commits the version number afterwards; readers take the latest
-  committed version.
+  committed version. :class:`BucketedTable` does so for each part of a table.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,3 +180,58 @@ class VersionedTable:
         )
         self.log.append(self.spark.createDataFrame([(version, folder)], "version long, folder string"))
         return version
+
+
+class BucketedTable:
+    """A table in buckets, each replaced on its own; a committed run tells where its buckets lie.
+
+    Readers see all buckets of a run or none of them. The files of other buckets are left alone. One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.log = RunLog(spark, f"{self.path}/log", T.DataType.fromDDL("bucket long, folder string"))
+
+    def folders(self) -> dict[int, str]:
+        """Where the current rows of each bucket are."""
+        latest = self.log.read().groupBy("bucket").agg(F.max("folder").alias("folder"))  # folders sort by time
+        return {r["bucket"]: f"{self.path}/data/{r['folder']}/bucket={r['bucket']}" for r in latest.collect()}
+
+    def read(self, buckets: set[int] | None = None) -> DataFrame:
+        """All current rows, or those of some ``buckets``."""
+        paths = [folder for bucket, folder in self.folders().items() if buckets is None or bucket in buckets]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def replace(self, df: DataFrame, bucket: Column) -> None:
+        """Put the rows of ``df`` in place of all rows of the buckets they lie in, one file for each bucket."""
+        folder = new_run_id()
+        rows = df.select(*[F.col(f"`{f.name}`") for f in self.schema.fields], bucket.cast("long").alias("bucket"))
+        rows.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.path}/data/{folder}")
+        written = self.spark.read.parquet(f"{self.path}/data/{folder}").select(F.col("bucket").cast("long").alias("bucket")).distinct()
+        self.log.append(written.withColumn("folder", F.lit(folder)))
+
+
+class FileLog:
+    """Which files of a growing table a job has taken in, so that its next run reads only new or rewritten ones."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.log = RunLog(spark, path, T.DataType.fromDDL("file string, modified timestamp, size long"))
+
+    def news(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``table`` in files not taken in, and those files; ``table`` must be read from files directly.
+
+        Finding the files reads no columns.
+        """
+        meta = [F.col(f"_metadata.{name}").alias(alias) for name, alias in
+                (("file_path", "file"), ("file_modification_time", "modified"), ("file_size", "size"))]
+        files, known = table.select(*meta).distinct(), self.log.read().drop("run")
+        fresh = materialize(files.join(known, files.columns, "left_anti"), "new-files")
+        if known.isEmpty():
+            return table, fresh
+        # A literal list lets Spark skip the other files when it plans the scan.
+        return table.where(F.col("_metadata.file_path").isin([r["file"] for r in fresh.collect()])), fresh
+
+    def take_in(self, files: DataFrame) -> None:
+        self.log.append(files)

@@ -113,28 +113,31 @@ def stream_out_of_range_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_or_empty(spark, f"{folder}/sink", out.schema)
 
 
+#: How long after the first arrival of a reading its copies and corrections may come.
+COPIES_WITHIN = "30 days"
+
+
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first arrival of each reading_id from the stream; later copies and corrections are dropped.
 
-    Each micro-batch keeps its first row per reading_id in stored order (an
-    aggregate with a partial step), drops ids already in the sink, and
-    appends the rest as one committed run labelled with the micro-batch id.
+    Spark's keyed state remembers the ids of the last 30 days, so a micro-batch costs the same however long the stream
+    has run. Time is that of the micro-batch, so no clock of a device or file can make it forget an id or drop a reading.
+    The state tells which ids are new, and of their rows in the micro-batch the first in order of arrival is kept. The kept rows are
+    appended as one committed run labelled with the micro-batch id.
     """
     folder = job_folder(spark, "stream_dedupe", data_dir)
-    schema = SCHEMAS["incoming_readings"]
-    sink = RunLog(spark, f"{folder}/sink", schema)
-    stream = read_stream(spark, data_dir).select(
-        *INCOMING_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
+    sink = RunLog(spark, f"{folder}/sink", SCHEMAS["incoming_readings"])
+    place = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    stream = read_stream(spark, data_dir)
+    rows = stream.select("reading_id", F.struct(*INCOMING_COLUMNS).alias("row"), place.alias("place"), F.lit(False).alias("new"))
+    arrivals = stream.select("reading_id", F.current_timestamp().alias("arrived"))
+    new = arrivals.withWatermark("arrived", COPIES_WITHIN).dropDuplicatesWithinWatermark(["reading_id"]).select("reading_id", F.lit(True).alias("new"))
 
     def write(batch: DataFrame, epoch: int) -> None:
-        order = F.struct("_file", "_row")
-        first = batch.groupBy("reading_id").agg(F.min_by(F.struct(*INCOMING_COLUMNS), order).alias("r"))
-        rows = first.select("r.*")
-        seen = sink.read().select("reading_id")
-        sink.append(rows.join(seen, "reading_id", "left_anti"), label=str(epoch))
+        first = batch.groupBy("reading_id").agg(F.min_by("row", "place").alias("row"), F.max("new").alias("new"))
+        sink.append(first.where("new").select("row.*"), label=str(epoch))
 
-    run_to_end(stream.writeStream.foreachBatch(write), f"{folder}/checkpoint")
+    run_to_end(rows.unionByName(new, allowMissingColumns=True).writeStream.foreachBatch(write), f"{folder}/checkpoint")
     return sink.read().select(*INCOMING_COLUMNS)
 
 

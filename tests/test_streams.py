@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +41,28 @@ def test_deduplicated_and_quarantined_rows_of_a_folder(spark, growing):
     score = duplicates_by_key(spark, folder).first()
     assert got.count() == got.select("reading_id").distinct().count() == score["b"] - score["a"]
     assert streams.stream_out_of_range_rows(spark, folder).count() > 0
+
+
+def test_the_first_arrival_is_kept_whatever_the_names_of_files(spark, sf0001, tmp_path):
+    rows = spark.read.parquet(f"{sf0001}/incoming_readings.parquet").dropDuplicates(["reading_id"]).limit(300)
+    place = tmp_path / "incoming_readings.parquet"
+    for number, (name, status) in enumerate([("z", "first"), ("a", "later copy"), ("m", "latest copy")]):
+        rows.withColumn("status", F.lit(status)).coalesce(1).write.parquet(f"{tmp_path}/{name}")
+        for file in (tmp_path / name).glob("*.parquet"):
+            place.mkdir(exist_ok=True)
+            file.rename(place / f"{name}.parquet")
+            os.utime(place / f"{name}.parquet", (1_700_000_000 + number, 1_700_000_000 + number))
+    got = streams.stream_dedupe_readings(spark, str(tmp_path))
+    assert [tuple(r) for r in got.groupBy("status").count().collect()] == [("first", 300)]
+
+
+def test_copies_in_later_runs_are_dropped(spark, growing):
+    folder, add = growing
+    first = {tuple(r) for r in streams.stream_dedupe_readings(spark, folder).select("reading_id", "batch_id", "status").collect()}
+    spark.read.parquet(f"{folder}/incoming_readings.parquet").withColumn("status", F.lit("late copy")).coalesce(1).write.mode("append").parquet(
+        f"{folder}/incoming_readings.parquet")
+    add()
+    got = streams.stream_dedupe_readings(spark, folder)
+    assert first < {tuple(r) for r in got.select("reading_id", "batch_id", "status").collect()}
+    assert got.where("status = 'late copy'").count() == 0
+    assert got.count() == got.select("reading_id").distinct().count() == spark.read.parquet(f"{folder}/incoming_readings.parquet").select("reading_id").distinct().count()
