@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -32,10 +33,33 @@ END_OF_TEXT = "<|endoftext|>"
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def _encoding(ranks: bytes, split: str = SPLIT) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
+    return tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
+
+
+#: Long runs of what the splitter takes as white space.
+LONG_WHITE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+
+
+def encode(ranks: bytes, text: str) -> list[int]:
+    """The ids of a text of any kind.
+
+    The splitter gives up on hundreds of thousands of white characters in a row. Such a run is then taken out as the one
+    piece that it is, but for its last character, which may belong to the word after it.
+    """
+    split = lambda part: _encoding(ranks).encode(part, allowed_special="all")
+    try:
+        return split(text)
+    except ValueError:
+        ids, done = [], 0
+        for run in LONG_WHITE.finditer(text):
+            at_end = run.end() == len(text) or text.startswith(END_OF_TEXT, run.end())
+            end = run.end() - (not at_end)
+            ids += split(text[done: run.start()]) + _encoding(ranks, r"(?s:.+)").encode(text[run.start(): end])
+            done = end
+        return ids + split(text[done:])
 
 
 def _cut(ids: np.ndarray, size: int) -> list[tuple[int, int]]:
@@ -48,13 +72,12 @@ def token_pieces(docs: DataFrame, ranks: bytes, end_id: int, size: int, id_col:
     """Token pieces of every document with a checksum of their ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows: list[tuple] = []
                 part = batch.slice(at, 256)
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                    ids = np.array([*encode(ranks, text or ""), end_id], "<u4")
                     rows += [(doc_id, i, s, n, zlib.crc32(ids[s: s + n])) for i, (s, n) in enumerate(_cut(ids, size))]
                 columns = zip(*rows)
                 types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())

@@ -68,6 +68,8 @@ OTHERS_NAMES = _names("comments?|disqus|related|replies|respond")
 HEADER_NAMES = _names("header|masthead|topbar")
 #: Why an element is left out: by its kind, or by a name that its content can overrule.
 KIND, NAME, OTHERS = 1, 2, 3
+#: Elements nested deeper than this hold their text in place of an element of their own, much as browsers do it.
+DEEPEST = 200
 WHITE = re.compile(r"\s+")
 
 
@@ -88,6 +90,7 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        self.open_tags: Counter = Counter()
         self.pieces: list[str] = []
         self.muted: list[str] = []
 
@@ -108,7 +111,7 @@ class _Builder(HTMLParser):
             self.pieces.append(" " if tag == "br" else "")
             return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        in_article = tag in ("article", "main") or any(n.tag in ("article", "main") for n in self.open)
+        in_article = tag in ("article", "main") or self.open_tags["article"] + self.open_tags["main"] > 0
         aside = KIND if tag in ASIDE or (tag == "header" and not in_article) else 0
         if tag == "form":
             aside = NAME  # some sites put the whole page in one
@@ -123,29 +126,40 @@ class _Builder(HTMLParser):
             return
         self.flush()
         self._close_implied(tag)
-        node = Node(tag, aside=aside)
-        self.open[-1].children.append(node)
+        node, parent = Node(tag, aside=aside), self.open[-1]
+        if len(self.open) < DEEPEST:
+            parent.children.append(node)
+        elif aside:
+            self.muted.append(tag)
+            return
+        else:
+            node.children = parent.children
         self.open.append(node)
+        self.open_tags[tag] += 1
+
+    def _close(self, at: int) -> None:
+        """Close the open element number ``at`` and all within it."""
+        self.open_tags.subtract(n.tag for n in self.open[at:])
+        del self.open[at:]
 
     def _close_implied(self, tag: str) -> None:
         if self.open[-1].tag == "p":
-            self.open.pop()
+            self._close(-1)
         for at in range(len(self.open) - 1, 0, -1) if tag in LISTED else ():
             if self.open[at].tag == tag:
-                del self.open[at:]
+                self._close(at)
                 break
             if self.open[at].tag in LISTED[tag]:
                 break
 
     def handle_endtag(self, tag):
-        is_open = any(n.tag == tag for n in self.open[1:])
+        is_open = self.open_tags[tag] > 0
         if self.muted and (tag == self.muted[-1] or is_open):
             # An inline part that is never closed ends with the block around it.
             self.muted = [] if is_open else self.muted[:-1]
         if is_open:
             self.flush()
-            while self.open.pop().tag != tag:
-                pass
+            self._close(next(at for at in range(len(self.open) - 1, 0, -1) if self.open[at].tag == tag))
         elif tag not in INLINE and tag not in VOID and tag not in ASIDE_INLINE and not self.muted:
             self.flush()
 
@@ -215,33 +229,48 @@ def skeleton(node: Node) -> list:
     return [node.tag, *map(skeleton, node.children)]
 
 
+def _shape(tree: list) -> tuple | int:
+    """The tags of a skeleton without its texts."""
+    return 0 if isinstance(tree[0], int) else (tree[0], *map(_shape, tree[1:]))
+
+
 def match(a: list, b: list) -> tuple[int, list[tuple[list, list]]]:
     """Simple tree matching: the greatest number of node pairs in order, and the pairs of texts among them.
 
-    Children are aligned by dynamic programming. Equal subtrees at both ends of two lists of children are paired
-    first, which leaves the number unchanged and most pages little to align.
+    Children that are equal, and then those of equal shape, pair from both ends of the two lists, which leaves the number
+    unchanged and most pages little to align. So a list of thousands of like items costs no more than its length. Dynamic
+    programming aligns the rest; how many nodes two children have in common depends only on their shapes.
     """
     if isinstance(a[0], int) or isinstance(b[0], int):
         return (1, [(a, b)]) if isinstance(a[0], int) and isinstance(b[0], int) else (0, [])
     if a[0] != b[0]:
         return 0, []
-    xs, ys, size, pairs = a[1:], b[1:], 1, []
-    while xs and ys and xs[0] == ys[0]:
-        n, found = match(xs.pop(0), ys.pop(0))
-        size, pairs = size + n, pairs + found
-    while xs and ys and xs[-1] == ys[-1]:
-        n, found = match(xs.pop(), ys.pop())
+    together, xs, ys = [], a[1:], b[1:]
+    for same in (lambda x: x, _shape):
+        for end in (0, -1):
+            while xs and ys and same(xs[end]) == same(ys[end]):
+                together.append((xs.pop(end), ys.pop(end)))
+    together += _aligned(xs, ys) if xs and ys else []
+    size, pairs = 1, []
+    for x, y in together:
+        n, found = match(x, y)
         size, pairs = size + n, pairs + found
-    best = [[0] * (len(ys) + 1) for _ in range(len(xs) + 1)]
-    inner = {}
-    for i, x in enumerate(xs):
-        for j, y in enumerate(ys):
-            n = 0
-            if x[0] == y[0] or isinstance(x[0], int) and isinstance(y[0], int):
-                inner[i, j] = match(x, y)
-                n = inner[i, j][0]
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + n)
-    i, j = len(xs), len(ys)
+    return size, pairs
+
+
+def _aligned(xs: list[list], ys: list[list]) -> list[tuple[list, list]]:
+    """The pairs of two lists of subtrees, in order, that have most nodes in common."""
+    shapes_x, shapes_y, common = [_shape(x) for x in xs], [_shape(y) for y in ys], {}
+    best = [[0] * (len(ys) + 1)]
+    for x, shape_x in zip(xs, shapes_x):
+        above, row = best[-1], [0]
+        for j, shape_y in enumerate(shapes_y):
+            n = common.get((shape_x, shape_y))
+            if n is None:
+                n = common[shape_x, shape_y] = match(x, ys[j])[0]
+            row.append(max(above[j + 1], row[j], above[j] + n))
+        best.append(row)
+    i, j, pairs = len(xs), len(ys), []
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -249,8 +278,8 @@ def match(a: list, b: list) -> tuple[int, list[tuple[list, list]]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs = pairs + inner[i, j][1]
-    return size + best[-1][-1], pairs
+            pairs.append((xs[i], ys[j]))
+    return pairs
 
 
 def content_leaves(tree: list) -> list[list]:

@@ -14,8 +14,10 @@ import hashlib
 import random
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -97,10 +99,11 @@ def text_around(text: str, start: int, end: int) -> str:
 def novel_spans(text: str, known: list[tuple[int, int, int]], min_share: float, reach: int) -> list[tuple[int, int, int]]:
     """Candidates within ``reach`` characters after a sensitive word whose marginal bytes reach ``min_share`` of a random string's."""
     found = []
+    starts, furthest = [s for s, _, _ in known], [0, *accumulate((e for _, _, e in known), max)]
     for m in CANDIDATE.finditer(text):
         value, start, end = m[0], m.start(), m.end()
         mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-        if not mixed or any(s < end and start < e for s, _, e in known):
+        if not mixed or furthest[bisect_left(starts, end)] > start:
             continue
         if SENSITIVE.search(text, max(0, start - reach), start):
             if marginal_bytes(value, text_around(text, start, end)) >= min_share * full_bytes(value):

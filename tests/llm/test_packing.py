@@ -11,7 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tablequality.llm.jobs import read_ranks
-from tablequality.llm.packing import best_fit, local_search, pack_documents
+from tablequality.llm.packing import best_fit, encode, local_search, pack_documents
 from tests.llm.odd_texts import ODD_TEXTS
 
 TEXTS = ODD_TEXTS[:21] + ["a  b   c\n \n d \t e ", "it's we'll <|endoftext|> x", "x\x1c \x85 y", "１２ ½ 3,5", "tail  "]
@@ -73,3 +73,11 @@ def test_local_search_empties_bins_that_best_fit_leaves():
         assert len(after) <= len(first)
         saved += len(first) - len(after)
     assert saved > 0
+
+
+def test_very_long_white_space():
+    ranks = read_ranks()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for n in (1000, 1_000_000):
+        for text in (f"a{' ' * n}b", " " * n, f"x\n{' ' * n}\n y{chr(0xA0) * n}", f"{' ' * n}<|endoftext|>{chr(9) * n}z"):
+            assert encode(ranks, text) == tokenizer.encode(text, add_special_tokens=False).ids

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from html import unescape
 
 from tablequality.llm.page_text import extract_main_text, match, parse, read_page, skeleton
@@ -95,3 +96,17 @@ def test_nulls_repeats_and_empty_tables(spark):
     got = extract_main_text(pages).collect()
     assert sorted(r["text"] for r in got) == ["", "", "a", "a"]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_deep_nesting_keeps_the_order_of_the_text():
+    page = "<div>" * 5000 + "a<p>b</p><nav>no<p>no</p></nav>c" + "</div>d" * 5000
+    assert main_text(page).split("\n") == ["a", "b", "c", *"d" * 5000]
+    tree = skeleton(parse(page))
+    assert match(tree, skeleton(parse(page.replace("b", "x"))))[0] > 5000
+
+
+def test_long_lists_are_matched_in_order_at_once():
+    items = lambda word, n: skeleton(parse("<ul>" + "".join(f"<li>{word} {i}</li>" for i in range(n)) + "<li>end</ul>"))
+    start = time.process_time()
+    size, pairs = match(items("a", 2000), items("b", 2000))
+    assert size == 4004 and len(pairs) == 2001 and time.process_time() - start < 1
