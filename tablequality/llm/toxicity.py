@@ -7,8 +7,9 @@ and how far voters repeat each other, without trusting any of them fully. Its
 posterior for each text then trains a linear classifier over words and word
 beginnings, which also generalises to terms that no voter knows.
 
-Only the sample is ever gathered, and its size is a parameter. Scoring is one pass
-over the texts.
+Only the sample is ever gathered. Its number of texts is a parameter, and of each text
+only the few thousand features that tell the classes apart, so long texts take no more
+room than short ones. Scoring is one pass over the texts.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablequality.llm.texts import Texts, byte_class, read_texts
+from tablequality.sources.store import materialize
 
 FEATURE_BITS = 20
 #: Bytes of a word's beginning that are features beside the whole word: endings vary, stems do not.
@@ -139,11 +141,13 @@ def fit_toxicity(
     label_col: str = "toxic",
     max_rows: int = 20_000,
     voters: int = 100,
+    candidates: int = 8000,
 ) -> ToxicityModel:
     """Train on at most ``max_rows`` labelled texts, chosen by a hash of their id.
 
-    ``labels`` holds an id and a 0/1 label; rows with nulls are left out. Without any labelled text, or with labels of
-    one class only, every text gets the share of toxic labels as its score.
+    ``labels`` holds an id and a 0/1 label; rows with nulls are left out, and an id with several labels is toxic if one
+    says so. Repeated rows of ``docs`` each count. Without any labelled text, or with labels of one class only, every text
+    gets the share of toxic labels as its score. ``candidates`` features are counted on the executors and sent on.
     """
     known = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label")).dropna()
     chosen = known.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_rows)
@@ -161,23 +165,40 @@ def fit_toxicity(
                 yield pa.RecordBatch.from_arrays(columns, ["label", "features", "shouts", "marks"])
 
     sample = F.broadcast(chosen).join(texts, "id").select("id", "label", "text")
-    rows = sample.mapInArrow(extract, "label int, features array<int>, shouts boolean, marks boolean").toArrow().combine_chunks()
-    label = rows["label"].to_numpy().astype(float)
-    if len(label) == 0 or label.min() == label.max():
-        share = (label.sum() + 0.5) / (len(label) + 1)
+    rows = materialize(sample.mapInArrow(extract, "label int, features array<int>, shouts boolean, marks boolean"), "features")
+    texts_seen, toxic_seen = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).collect()[0]
+    share = toxic_seen / texts_seen if texts_seen else 0.0
+    if share in (0.0, 1.0):
+        share = (toxic_seen + 0.5) / (texts_seen + 1)
         return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), float(np.log(share / (1 - share))))
-    lists = rows["features"].combine_chunks()
+    # How far the texts with a feature are toxic more often than others, in standard errors.
+    counted = rows.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
+    strength = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * (share * (1 - share)) + 1)
+    ranked = counted.where("n > 1").select("feature", strength.alias("strength"))
+    telling = ranked.orderBy(F.desc(F.abs("strength")), "feature").limit(candidates).toPandas()
+    terms = telling[telling["strength"] > 3].nlargest(voters, "strength")["feature"].to_numpy()
+    useful = np.zeros(1 << FEATURE_BITS, bool)
+    useful[telling["feature"]] = True
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            features = lists.flatten().to_numpy()
+            kept = useful[features]
+            ends = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])]
+            chosen = pa.ListArray.from_arrays(ends.astype(np.int32), features[kept])
+            yield pa.RecordBatch.from_arrays([batch.column(0), chosen, *batch.columns[2:]], batch.schema.names)
+
+    few = rows.mapInArrow(choose, rows.schema).toArrow().combine_chunks()
+    label, lists = few["label"].to_numpy().astype(float), few["features"].combine_chunks()
     feature = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
     owner = np.repeat(np.arange(len(label)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    strength, _ = _association(owner, feature, label)
-    terms = np.argsort(-strength, kind="stable")[:voters]
-    terms = terms[strength[terms] > 3]
     votes = np.zeros((len(label), len(terms) + 2))
     place = np.full(1 << FEATURE_BITS, -1)
     place[terms] = np.arange(len(terms))
     hit = place[feature] >= 0
     votes[owner[hit], place[feature[hit]]] = 1
-    votes[:, -2:] = np.column_stack([rows["shouts"].to_numpy(), rows["marks"].to_numpy()])
+    votes[:, -2:] = np.column_stack([few["shouts"].to_numpy(), few["marks"].to_numpy()])
     return train_linear(owner, feature, label_model(votes, label))
 
 
