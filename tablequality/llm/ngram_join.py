@@ -16,9 +16,11 @@ the top of its band also signs for the next one. No similar pair is missed:
   already known to be connected.
 
 Very similar groups may hold a large part of all rows, so their pairs are never
-listed. Large buckets first propose only the fewest links that would join their
-sets, and then all pairs that are still apart are compared. Parity sketches rule
-out nearly all pairs before any n-grams are fetched.
+listed. Large buckets are first dealt into blocks, at random for every signature, and
+each block proposes only the fewest links that would join its sets. Then all pairs that
+are still apart are compared: a set outside the largest component of its bucket meets the
+others, and no set of that component meets another one. Parity sketches rule out nearly
+all pairs before any n-grams are fetched.
 """
 
 from __future__ import annotations
@@ -226,13 +228,21 @@ def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 def _propose(members: DataFrame, percent: int, every: bool) -> DataFrame:
     """Pairs of large buckets that may be similar and are in different components.
 
-    A bucket is cut into blocks and each block meets each other. With ``every``, all such pairs are given; else only
-    as many as would join the components, the closest first.
+    With ``every``, all such pairs are given. Else each bucket is cut into blocks, and each block gives as many as would
+    join its components, the closest first.
     """
-    own, blocks = F.pmod(F.xxhash64("key"), F.col("blocks")), F.sequence(F.lit(0), F.col("blocks") - 1)
-    placed = members.withColumn("own", own).withColumn("other", F.explode(blocks)).select(
-        "signature", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "key", "component", "size", "value"
-    )
+    size_of = lambda n: F.ceil(F.col(n) / BLOCK)
+    if every:
+        # Blocks of the sets outside the largest component come first; each meets all blocks, and those after them only these.
+        outside, blocks = F.col("component") != F.col("largest"), F.col("outside_blocks") + F.col("inside_blocks")
+        placed = members.withColumn("outside_blocks", size_of("outside")).withColumn("inside_blocks", size_of("inside"))
+        part = lambda n: F.pmod(F.xxhash64("key"), F.greatest(n, F.lit(1)))
+        placed = placed.withColumn("own", F.when(outside, part("outside_blocks")).otherwise(F.col("outside_blocks") + part("inside_blocks")))
+        placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(outside, blocks).otherwise(F.col("outside_blocks")) - 1)))
+    else:
+        own = F.pmod(F.xxhash64("signature", "key"), size_of("n"))
+        placed = members.withColumn("own", own).withColumn("other", F.col("own"))
+    placed = placed.select("signature", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "key", "component", "size", "value")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         bits = np.array(group["value"].tolist(), np.int64).view(np.uint64)
@@ -307,8 +317,13 @@ def link_similar(
             known = members.join(components, "key", "left").withColumn("component", F.coalesce("component", "key"))
         apart = known.groupBy("signature").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
         still = materialize(known.join(apart.where("low != high").select("signature", "n"), "signature"), "members")
-        large = still.where(F.col("n") > SMALL_BUCKET).join(sketches, "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
-        pairs = _propose(large, percent, every)
+        large = still.where(F.col("n") > SMALL_BUCKET)
+        if every:
+            parts = large.groupBy("signature", "n", "component").agg(F.count("*").alias("inside"))
+            most = parts.groupBy("signature", "n").agg(F.max(F.struct("inside", "component")).alias("most"))
+            large = large.join(most.select("signature", "most.inside", (F.col("n") - F.col("most.inside")).alias("outside"),
+                                           F.col("most.component").alias("largest")), "signature")
+        pairs = _propose(large.join(sketches, "key"), percent, every)
         if every:
             few = still.where(F.col("n") <= SMALL_BUCKET).select("signature", "key", "component")
             listed = few.toDF("signature", "a", "c").join(few.toDF("signature", "b", "d"), "signature").where("a < b and c != d")
