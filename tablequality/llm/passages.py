@@ -16,7 +16,7 @@ windows to group, and the result stays the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -99,16 +99,15 @@ class Sketch:
                 yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([packed], pa.binary())], ["block", "bits"])
 
 
-def repeated_anchors(texts: DataFrame, width: int, cells: int) -> np.ndarray:
-    """One bit for each cell of the merged sketch: whether it was counted in two documents or more."""
+def repeated_keys(texts: DataFrame, keys_of: Callable[[Texts], np.ndarray], cells: int) -> np.ndarray:
+    """One bit for each cell of a sketch of all keys in ``id, text``: whether it was counted twice or more."""
     size = min(BLOCK // 8, cells // 8)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch, waiting, held = Sketch(cells), [], 0
         for batch in batches:
             for _, part in read_texts(batch.column(1)):
-                windows = Windows(part, width)
-                waiting.append(windows.anchor[windows.distinct(windows.anchor)])
+                waiting.append(keys_of(part))
                 held += len(waiting[-1])
                 if held > BLOCK:
                     sketch.add(np.concatenate(waiting))
@@ -136,18 +135,28 @@ def repeated_anchors(texts: DataFrame, width: int, cells: int) -> np.ndarray:
     return out
 
 
+def maybe_repeated(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each key was counted twice or more in the sketch that ``bits`` come from; never false for one that was."""
+    found = np.ones(len(keys), bool)
+    for cell in cells_of(keys, 8 * len(bits)):
+        found &= (bits[(cell >> np.uint64(3)).astype(np.int64)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    return found
+
+
 def repeated_windows(texts: DataFrame, width: int, cells: int) -> DataFrame:
     """``id, windows``: for each document of ``id, text``, the hashes of its windows that stand under a smaller id."""
-    shared = texts.sparkSession.sparkContext.broadcast(repeated_anchors(texts, width, cells))
+
+    def anchors(part: Texts) -> np.ndarray:
+        windows = Windows(part, width)
+        return windows.anchor[windows.distinct(windows.anchor)]
+
+    shared = texts.sparkSession.sparkContext.broadcast(repeated_keys(texts, anchors, cells))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, part in read_texts(batch.column(1)):
                 windows = Windows(part, width)
-                maybe = np.ones(len(windows.hash), bool)
-                for cell in cells_of(windows.anchor, cells):
-                    maybe &= (shared.value[(cell >> np.uint64(3)).astype(np.int64)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                chosen = windows.distinct(windows.hash, maybe)
+                chosen = windows.distinct(windows.hash, maybe_repeated(windows.anchor, shared.value))
                 ids = batch.column(0).take(pa.array(at + windows.text[chosen]))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(windows.hash[chosen].view(np.int64))], ["id", "hash"])
 

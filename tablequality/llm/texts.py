@@ -144,12 +144,34 @@ class Texts:
         """Spans of letters, where every character beyond ASCII counts as one."""
         return self.spans(_LETTER)
 
+    def plain_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the runs of letters and digits.
+
+        Characters from U+0800 on count as a word each, since most scripts there write no spaces. General punctuation and
+        the signs of U+2000 to U+303F are none.
+        """
+        starts, ends, _ = self.spans(_LETTER_OR_DIGIT)
+        if not (self.data >= 0xE0).any():
+            return starts, ends
+        lead = np.flatnonzero(self.data >= 0xE0)
+        follows = np.append(self.data, np.uint8(0))[lead + 1]
+        sign = (self.data[lead] == 0xE2) | (self.data[lead] == 0xE3) & (follows == 0x80)
+        size = np.where(self.data[lead] >= 0xF0, 4, 3)
+        # Take these characters out of the runs, then add them one by one.
+        plain = self.data.copy()
+        for i in range(4):
+            plain[(lead + i)[i < size]] = ord(" ")
+        starts, ends, _ = Texts(plain, self.bounds).spans(_LETTER_OR_DIGIT)
+        starts, ends = np.append(starts, lead[~sign]), np.append(ends, (lead + size)[~sign])
+        order = np.argsort(starts, kind="stable")
+        return starts[order], ends[order]
+
     def plain_words_by_line(self) -> tuple[np.ndarray, ...]:
-        """Hashes of the runs of letters and digits, A-Z as a-z, and for each line that has any:
+        """Hashes of the plain words, A-Z as a-z, and for each line that has any:
 
         its first such word, its text and its number in the text.
         """
-        starts, ends, _ = self.spans(_LETTER_OR_DIGIT)
+        starts, ends = self.plain_words()
         breaks = np.flatnonzero(self.data == ord("\n"))
         text = np.searchsorted(self.bounds, starts, "right") - 1
         number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, self.bounds[:-1])[text]
