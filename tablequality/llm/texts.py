@@ -150,10 +150,9 @@ class Texts:
         Characters from U+0800 on count as a word each, since most scripts there write no spaces. General punctuation and
         the signs of U+2000 to U+303F are none.
         """
-        starts, ends, _ = self.spans(_LETTER_OR_DIGIT)
-        if not (self.data >= 0xE0).any():
-            return starts, ends
         lead = np.flatnonzero(self.data >= 0xE0)
+        if len(lead) == 0:
+            return self.spans(_LETTER_OR_DIGIT)[:2]
         follows = np.append(self.data, np.uint8(0))[lead + 1]
         sign = (self.data[lead] == 0xE2) | (self.data[lead] == 0xE3) & (follows == 0x80)
         size = np.where(self.data[lead] >= 0xF0, 4, 3)
@@ -187,6 +186,8 @@ class Texts:
         begins = begins[begins < len(self.data)]
         seen = lambda flags: np.add.reduceat(flags[self.data].astype(np.int64), begins) if len(begins) else begins
         begins = begins[(seen(_WORD) > 0) & (seen(_LETTER_OR_DIGIT) == 0)]
+        if len(begins) == 0:
+            return np.zeros(0, np.uint64), begins, begins
         text = np.searchsorted(self.bounds, begins, "right") - 1
         number = np.searchsorted(breaks, begins) - np.searchsorted(breaks, self.bounds[:-1])[text]
         starts, ends, _ = self.spans(_WORD)
