@@ -21,6 +21,8 @@ from tablequality.sources.store import job_folder, new_run_id, write_table
 from tablequality.sources.tables import MEASURED, read_table
 
 SCORE_COLUMNS = ("subject", "a", "b", "x")
+#: Tasks among which the readings of one device are dealt where they meet its own bounds.
+SHARES = 16
 
 
 def range_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,9 +166,9 @@ def location_range_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_profile_range_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's incoming readings against bounds learned from its own trusted readings.
 
-    The per-device bounds are one row per device; adaptive execution
-    broadcasts them when their measured size allows and otherwise splits the
-    busiest device's partition of the join.
+    The bounds are one row per device. Each comes in ``SHARES`` copies, and the
+    readings of a device are dealt over them, so that the busiest device is
+    joined in as many tasks.
     """
     t = trusted(spark, data_dir)
     dtypes = {f.name: f.dataType for f in t.schema.fields}
@@ -174,7 +176,9 @@ def device_profile_range_score(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.min(without_nan(quoted(c), dtypes[c])).alias(f"{c}__low") for c in MEASURED],
         *[F.max(without_nan(quoted(c), dtypes[c])).alias(f"{c}__high") for c in MEASURED],
     )
-    df = incoming(spark, data_dir).select("device_id", *MEASURED).join(bounds, "device_id", "left")
+    bounds = bounds.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    readings = incoming(spark, data_dir).select("device_id", *MEASURED, F.pmod("reading_id", F.lit(SHARES)).cast("int").alias("share"))
+    df = readings.join(bounds, ["device_id", "share"], "left")
     aggs = []
     for c in MEASURED:
         value = quoted(c)
