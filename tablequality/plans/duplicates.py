@@ -8,7 +8,7 @@ other copies are joined back to the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablequality.functions.columns import quoted, row_keys, trim_white_space
@@ -111,6 +111,12 @@ def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.where(F.col("copies") > 1).select("reading_id", "batch_id", "received_at", "copies")
 
 
+def arrival_order() -> Column:
+    """Orders the versions of a reading: by received_at (null oldest), then batch_id, then all other columns."""
+    rest = [c for c in INCOMING_COLUMNS if c not in ("reading_id", "received_at", "batch_id")]
+    return F.struct(F.col("received_at").isNotNull(), F.col("received_at"), F.col("batch_id"), *[F.col(c) for c in rest])
+
+
 def latest_per_reading(df: DataFrame) -> DataFrame:
     """One row per reading_id: latest received_at (null oldest), then greatest batch_id.
 
@@ -119,15 +125,7 @@ def latest_per_reading(df: DataFrame) -> DataFrame:
     step, so a reading id sent many times costs one row per map task before
     the shuffle.
     """
-    columns = list(INCOMING_COLUMNS)
-    rest = [c for c in columns if c not in ("reading_id", "received_at", "batch_id")]
-    order = F.struct(
-        F.col("received_at").isNotNull(),
-        F.col("received_at"),
-        F.col("batch_id"),
-        *[F.col(c) for c in rest],
-    )
-    latest = df.groupBy("reading_id").agg(F.max_by(F.struct(*columns), order).alias("row"))
+    latest = df.groupBy("reading_id").agg(F.max_by(F.struct(*INCOMING_COLUMNS), arrival_order()).alias("row"))
     return latest.select("row.*")
 
 
