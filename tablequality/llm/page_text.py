@@ -90,7 +90,7 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
-        self.open_tags: Counter = Counter()
+        self.open_tags: dict[str, int] = {}
         self.pieces: list[str] = []
         self.muted: list[str] = []
 
@@ -111,7 +111,7 @@ class _Builder(HTMLParser):
             self.pieces.append(" " if tag == "br" else "")
             return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        in_article = tag in ("article", "main") or self.open_tags["article"] + self.open_tags["main"] > 0
+        in_article = tag in ("article", "main") or self.is_open("article") or self.is_open("main")
         aside = KIND if tag in ASIDE or (tag == "header" and not in_article) else 0
         if tag == "form":
             aside = NAME  # some sites put the whole page in one
@@ -135,11 +135,15 @@ class _Builder(HTMLParser):
         else:
             node.children = parent.children
         self.open.append(node)
-        self.open_tags[tag] += 1
+        self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
+
+    def is_open(self, tag: str) -> bool:
+        return self.open_tags.get(tag, 0) > 0
 
     def _close(self, at: int) -> None:
         """Close the open element number ``at`` and all within it."""
-        self.open_tags.subtract(n.tag for n in self.open[at:])
+        for node in self.open[at:]:
+            self.open_tags[node.tag] -= 1
         del self.open[at:]
 
     def _close_implied(self, tag: str) -> None:
@@ -153,13 +157,16 @@ class _Builder(HTMLParser):
                 break
 
     def handle_endtag(self, tag):
-        is_open = self.open_tags[tag] > 0
+        is_open = self.is_open(tag)
         if self.muted and (tag == self.muted[-1] or is_open):
             # An inline part that is never closed ends with the block around it.
             self.muted = [] if is_open else self.muted[:-1]
         if is_open:
             self.flush()
-            self._close(next(at for at in range(len(self.open) - 1, 0, -1) if self.open[at].tag == tag))
+            at = len(self.open) - 1
+            while self.open[at].tag != tag:
+                at -= 1
+            self._close(at)
         elif tag not in INLINE and tag not in VOID and tag not in ASIDE_INLINE and not self.muted:
             self.flush()
 
