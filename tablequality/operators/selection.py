@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Parts into which a later scan cuts a range of values.
@@ -66,3 +66,24 @@ def order_statistics(
             cuts[key] = (value, F.when((value >= low) & (value <= high), part))
         histogram = _histogram(df, cuts)
         open_parts = {key: part[:3] for key, part in next_parts.items()}
+
+
+def middle_values(counts: DataFrame) -> DataFrame:
+    """The lower and the upper middle value of each key: ``key, lower, upper``, equal where the number of values is odd.
+
+    ``counts`` has a row ``key, value, n`` for each different value, a long of at least 0, and how often it occurs.
+
+    Each pass sums the counts of a key in at most some 65,000 parts and keeps the parts that hold a middle value, so no
+    task ever sorts all values of a key.
+    """
+    key, ascending = Window.partitionBy("key"), Window.partitionBy("key").orderBy("part")
+    left = counts.select("key", "value", "n", F.lit(0).cast("long").alias("below"), F.lit(None).cast("long").alias("total"))
+    for shift in (32, 16, 0):
+        placed = left.withColumn("part", F.shiftright("value", shift))
+        parts = placed.groupBy("key", "part").agg(F.sum("n").alias("n"), F.min("below").alias("below"), F.min("total").alias("total"))
+        upto = F.min("below").over(key) + F.sum("n").over(ascending)
+        sized = parts.select("key", "part", (upto - F.col("n")).alias("below"), upto.alias("upto"),
+                             F.coalesce("total", F.sum("n").over(key)).alias("total"))
+        middle = sized.where("upto > (total - 1) div 2 and below <= total div 2").drop("upto")
+        left = placed.select("key", "value", "n", "part").join(middle, ["key", "part"])
+    return middle.groupBy("key").agg(F.min("part").alias("lower"), F.max("part").alias("upper"))

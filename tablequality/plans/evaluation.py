@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablequality.operators.backtest import backtest
+from tablequality.operators.calibration import calibrate_intervals
 from tablequality.operators.evaluation import detection_eval as evaluate
 from tablequality.operators.evaluation import dirty_copies
 from tablequality.operators.evaluation import inject_outliers as inject
@@ -62,6 +63,13 @@ def detection_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("subject", "tp", "fp", "fn", "precision", "recall")
 
 
+def calibrate_range_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The limits of each measured column that best separate cells logged as corrupted from all others."""
+    readings = incoming(spark, data_dir).select("reading_id", *MEASURED)
+    logged = readings.join(injected_by_reading(spark, data_dir), "reading_id", "left")
+    return calibrate_intervals(logged, {c: F.col(f"{c}_inj") for c in MEASURED})
+
+
 def detection_recall_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall of learned-range flags per injected column and error kind.
 

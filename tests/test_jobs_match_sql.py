@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from tablequality.plans import completeness, duplicates, evaluation, occurrences, ranges, reports, settling, statistics, user_defined
+from tablequality.plans import completeness, duplicates, evaluation, gaps, occurrences, ranges, reports, settling, statistics, user_defined
 from tablequality.streaming import readings as streams
 from tests.compare import assert_same_rows
 
@@ -86,6 +86,7 @@ CASES = {
     "range_score_by_batch": (ranges.range_score_by_batch, ranges.RANGE_SCORE_BY_BATCH_SQL),
     "out_of_range_cells": (ranges.out_of_range_cells, ranges.OUT_OF_RANGE_CELLS_SQL),
     "copy_groups": (duplicates.copy_groups, duplicates.COPY_GROUPS_SQL),
+    "find_reporting_gaps": (gaps.find_reporting_gaps, gaps.FIND_REPORTING_GAPS_SQL),
     "score_settling_by_day": (settling.score_settling_by_day, settling.SCORE_SETTLING_BY_DAY_SQL),
     "custom_learned_condition": (user_defined.custom_learned_condition, user_defined.CUSTOM_LEARNED_CONDITION_SQL),
     "stuck_sensor_spread": (user_defined.stuck_sensor_spread, user_defined.STUCK_SENSOR_SPREAD_SQL),
