@@ -19,7 +19,7 @@ from tablequality.functions.columns import finite, quoted, without_nan
 from tablequality.operators.base import LOWER, Params, as_list, join_on_keys
 
 
-def _bin(c: Column, low: float, high: float, bins: int) -> Column:
+def bin_number(c: Column, low: float, high: float, bins: int) -> Column:
     """Bin of a number: 1..bins over [low, high] (high in the last bin), 0 below, bins + 1 above.
 
     NaN and null give null; infinity goes to an outer bin.
@@ -81,7 +81,7 @@ class DistanceModel:
         structs = [F.struct(F.lit(c).alias("subject"), quoted(c).cast("string").alias("value"))
                    for c in self.categorical]
         structs += [
-            F.struct(F.lit(c).alias("subject"), _bin(quoted(c), *self.edges[c], self.bins).cast("string").alias("value"))
+            F.struct(F.lit(c).alias("subject"), bin_number(quoted(c), *self.edges[c], self.bins).cast("string").alias("value"))
             for c in self.numeric
         ]
         return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablequality.functions.columns import finite, normalize_text, quoted
 from tablequality.operators.base import StatisticMeasure, join_on_keys
+from tablequality.operators.joint_drift import JointDrift
 from tablequality.operators.statistics import DistributionDistance, SampleTightness, gram_matrix, paired_distance
 from tablequality.plans.common import incoming, trusted
 from tablequality.sources.tables import MEASURED
@@ -48,6 +49,15 @@ def distribution_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(incoming(spark, data_dir)).select("subject", "x")
 
 
+def detect_joint_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model tells incoming from trusted readings by all columns, and by all but each one.
+
+    A column whose absence lowers the score is behind the drift.
+    """
+    drift = JointDrift("reading_id", categorical=["site", "status", "firmware"], numeric=MEASURED)
+    return drift.score(trusted(spark, data_dir), incoming(spark, data_dir))
+
+
 def distance_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of each normalised site: its incoming distributions against its own trusted ones.
 
