@@ -27,8 +27,8 @@ class JointDrift(Params):
     random forest trained on the rows of other keys, so copies of a row never meet the model that learned from it.
 
     The model sees each number as one of ``bins`` parts of the trusted range, or below it, above it, NaN or null, and the
-    ``max_values`` most frequent texts of each column; all rarer texts look alike to it. It learns from the rows of about
-    ``training_rows`` keys, or of all if there are fewer, and rates every row. Equal combinations are rated once.
+    ``max_values`` most frequent texts of each column; all rarer texts look alike to it. It learns from about
+    ``training_rows`` random rows, or from all if there are fewer, and rates every row. Equal combinations are rated once.
     """
 
     key: str
@@ -59,9 +59,9 @@ class JointDrift(Params):
             part = bin_number(quoted(c), *edges[c], self.bins)
             features.append(F.coalesce(part, F.when(quoted(c).isNull(), -2).otherwise(-1)).cast("double"))
 
-        draw = lambda seed, parts: F.pmod(F.xxhash64(F.lit(seed), quoted(self.key)), F.lit(parts))
-        named = both.select("label", draw(self.seed, 2).alias("half"), *[f.alias(f"f{i}") for i, f in enumerate(features)],
-                            (draw(self.seed + 1, 1_000_000) < 1e6 * self.training_rows / max(both.count(), 1)).alias("learn"))
+        half = F.pmod(F.xxhash64(F.lit(self.seed), quoted(self.key)), F.lit(2))
+        named = both.select("label", half.alias("half"), *[f.alias(f"f{i}") for i, f in enumerate(features)],
+                            (F.rand(self.seed) < self.training_rows / max(both.count(), 1)).alias("learn"))
         counts = F.count("*").cast("double").alias("n"), F.count_if("learn").cast("double").alias("learn")
         return materialize(named.groupBy(*named.columns[:-1]).agg(*counts), "combinations")
 
