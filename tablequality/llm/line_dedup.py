@@ -8,10 +8,11 @@ end. So an edited line still has a segment in common with the original, in the s
 place, and lines that share one meet in a bucket.
 
 Most segments stand only once. A count-min sketch rules them out before anything is
-shuffled. The lines of a bucket are never paired with each other: each meets the most
-frequent line of its bucket and one picked at random. Near lines share several buckets,
-and each picks another line. An edit distance in words confirms each pair, and every group
-of connected lines keeps its first occurrence, by document id and then line number.
+shuffled. All lines of a small bucket meet each other. Those of a large one first meet its
+most frequent line and one picked at random, which connects most groups of variants. Then
+every two of its lines that are still in different groups meet. Lengths and parities of
+words drop most pairs at once, and an edit distance in words confirms the others. Every
+group of connected lines keeps its first occurrence, by document id and then line number.
 
 Words are split by numpy on Arrow batches: Spark's own string functions need most of the
 time for the split alone. The rest are DataFrame functions.
@@ -33,6 +34,10 @@ from tablequality.llm.texts import Texts, mix, read_texts, run_hashes, sequence_
 from tablequality.sources.store import materialize
 
 _FILTER_SHIFT = 64 - (FILTER_BITS - 1).bit_length()
+#: Lines in a bucket up to which all of them meet at once.
+SMALL_BUCKET = 32
+#: Lines of a large bucket that meet all its others in one group.
+BLOCK = 2048
 
 
 def _row_key(id_col: Column, text: Column) -> Column:
@@ -81,17 +86,23 @@ def segment_width(words: np.ndarray, similarity: float) -> np.ndarray:
     return np.minimum(shortest // (edits + 1), 8)
 
 
-def line_segments(part: Texts, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each segment of the different lines of some texts that may be edited, and its line.
+def word_parities(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """For each run of words, whether the number of its words is odd in each of 64 classes of words."""
+    return np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), begins) if len(begins) else np.zeros(0, np.uint64)
+
+
+def line_segments(part: Texts, similarity: float) -> tuple[np.ndarray, ...]:
+    """The hash of each segment of the different lines of some texts that may be edited, and its line's hash, words and parities.
 
     A longer line may have wider segments, so each line also has those of the longest one that is near it.
     """
     words, begins, _, _ = part.plain_words_by_line()
     count = np.diff(np.append(begins, len(words)))
     lines, first = np.unique(sequence_hashes(words, begins), return_index=True)
+    odd = word_parities(words, begins)[first]
     begins, count = begins[first], count[first]
     own, wider = segment_width(count, similarity), segment_width((count / max(similarity, 0.5)).astype(np.int64), similarity)
-    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for width in filter(None, np.union1d(own, wider).tolist()):
         chosen = np.flatnonzero((own == width) | (wider == width))
         number = count[chosen] // width
@@ -100,33 +111,25 @@ def line_segments(part: Texts, similarity: float) -> tuple[np.ndarray, np.ndarra
         hashes = run_hashes(words, width)
         for side, at in enumerate((begins[line] + place * width, begins[line] + count[line] - (place + 1) * width)):
             keys.append(mix(hashes[at] ^ mix((place * 32 + width * 2 + side).astype(np.uint64))))
-            owners.append(lines[line])
-    return np.concatenate(keys), np.concatenate(owners)
+            owners.append(line)
+    owner = np.concatenate(owners)
+    return np.concatenate(keys), lines[owner], count[owner], odd[owner]
 
 
 def shared_segments(docs: DataFrame, similarity: float, cells: int = CELLS) -> DataFrame:
-    """``bucket, line, n``: the lines with a segment that another line may have too, and in how many parts of the table each is."""
+    """``bucket, line, words, parity, n``: the lines with a segment that another line may have too, and in how many parts of the table each is."""
     bits = repeated_keys(docs, lambda part: line_segments(part, similarity)[0], cells)
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in read_texts(batch.column(1)):
-                keys, lines = line_segments(part, similarity)
-                again = maybe_repeated(keys, shared.value)
-                yield pa.RecordBatch.from_arrays([pa.array(x[again].view(np.int64)) for x in (keys, lines)], ["bucket", "line"])
-
-    return docs.mapInArrow(choose, "bucket long, line long").groupBy("bucket", "line").agg(F.count("*").alias("n"))
+                found = line_segments(part, similarity)
+                again = maybe_repeated(found[0], shared.value)
+                yield pa.RecordBatch.from_arrays([pa.array(x[again].view(np.int64)) for x in found], ["bucket", "line", "words", "parity"])
 
-
-def proposed_pairs(members: DataFrame) -> DataFrame:
-    """Different pairs ``a, b`` of each line with the most frequent one of its bucket and with one picked by a hash."""
-    leaders = members.groupBy("bucket").agg(
-        F.max_by("line", F.struct("n", "line")).alias("first"), F.min_by("line", F.xxhash64("bucket", "line")).alias("second"), F.count("*").alias("lines")
-    ).where("lines > 1").drop("lines")
-    met = members.join(leaders, "bucket")
-    pairs = met.select("line", F.col("first").alias("other")).union(met.select("line", F.col("second").alias("other"))).where("line != other")
-    return pairs.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct()
+    chosen = docs.mapInArrow(choose, "bucket long, line long, words long, parity long")
+    return chosen.groupBy("bucket", "line").agg(F.first("words").alias("words"), F.first("parity").alias("parity"), F.count("*").alias("n"))
 
 
 def _edits(similarity: float, words: Column) -> Column:
@@ -134,10 +137,51 @@ def _edits(similarity: float, words: Column) -> Column:
     return F.floor(F.lit(1000 - round(1000 * similarity)) * words / 1000).cast("int")
 
 
-def word_codes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``line, codes, parity`` for every ``line`` of ``wanted``, read from the document ``row``.
+def _maybe_near(similarity: float) -> Column:
+    """Whether the lines ``x`` and ``y`` can be near, by their words and parities; an edit changes the parity of two classes at most."""
+    most = _edits(similarity, F.greatest("x.words", "y.words"))
+    return (F.abs(F.col("x.words") - F.col("y.words")) <= most) & (F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) <= 2 * most)
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct()
+
+
+def proposed_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Different pairs ``a, b`` that may be near: all of each small bucket, and each line of a large one with two others.
 
-    ``codes`` has its words as one character each, and ``parity`` tells for 64 classes of words whether their number is odd.
+    These are the most frequent line of the bucket and one picked by a hash.
+    """
+    line = F.struct("line", "words", "parity")
+    buckets = members.groupBy("bucket").agg(
+        F.max_by(line, F.struct("n", "line")).alias("first"), F.min_by(line, F.xxhash64("bucket", "line")).alias("second"), F.count("*").alias("lines"))
+    met = members.select("bucket", line.alias("x")).join(buckets.where("lines > 1"), "bucket")
+    small = met.where(F.col("lines") <= SMALL_BUCKET).select("bucket", "x")
+    every = small.join(members.select("bucket", line.alias("y")), "bucket").where("x.line < y.line")
+    some = met.where(F.col("lines") > SMALL_BUCKET).select("bucket", "x", F.explode(F.array("first", "second")).alias("y")).where("x.line != y.line")
+    return _pairs(every.union(some.select(every.columns)).where(_maybe_near(similarity)))
+
+
+def pairs_between_groups(members: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a, b`` of large buckets that may be near and are in different groups of ``line, component``.
+
+    The lines outside the largest group of a bucket are dealt into blocks, and each block meets the whole bucket.
+    """
+    large = members.groupBy("bucket").agg(F.count("*").alias("lines")).where(F.col("lines") > SMALL_BUCKET)
+    known = members.join(large, "bucket").join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
+    sizes = known.groupBy("bucket", "lines", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("bucket", "lines").agg(F.max(F.struct("size", "component")).alias("most")).where("most.size < lines")
+    blocks = F.ceil((F.col("lines") - F.col("most.size")) / BLOCK)
+    placed = known.drop("lines").join(largest.select("bucket", F.col("most.component").alias("largest"), blocks.alias("blocks")), "bucket")
+    line = F.struct("line", "words", "parity", "component", (F.col("component") != F.col("largest")).alias("outside"))
+    outside = placed.select("bucket", F.pmod(F.xxhash64("line"), "blocks").alias("block"), line.alias("x")).where("x.outside")
+    whole = placed.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), line.alias("y"))
+    met = outside.join(whole, ["bucket", "block"]).where("x.component != y.component and (x.line < y.line or not y.outside)")
+    return _pairs(met.where(_maybe_near(similarity)))
+
+
+def word_codes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``line, codes`` for every ``line`` of ``wanted``, read from the document ``row``; ``codes`` has its words as one character each.
 
     An edit distance over codes counts words, so long lines stay cheap. The character is one of the 27,000 from U+3400
     that the word's hash picks. Filters of fixed size drop nearly all other documents and lines before the join.
@@ -158,12 +202,10 @@ def word_codes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 codes = (words % np.uint64(27000) + np.uint64(0x3400)).astype("<u2").tobytes().decode("utf-16-le")
                 ends = np.append(begins, len(words))
                 texts = [codes[ends[i]: ends[i + 1]] if line else "" for line, i in zip(lines, first)]
-                odd = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), begins)[first] if len(begins) else lines
-                columns = [pa.array(lines.view(np.int64)), pa.array(texts, pa.string()), pa.array(odd.view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["line", "codes", "parity"])
+                yield pa.RecordBatch.from_arrays([pa.array(lines.view(np.int64)), pa.array(texts, pa.string())], ["line", "codes"])
 
     named = docs.select("text", high(_row_key(F.col("id"), F.col("text"))).alias("bit"))
-    coded = named.mapInArrow(read, "line long, codes string, parity long").where("codes != ''")
+    coded = named.mapInArrow(read, "line long, codes string").where("codes != ''")
     return coded.join(wanted, "line", "left_semi").dropDuplicates(["line"])
 
 
@@ -174,20 +216,26 @@ def confirmed(pairs: DataFrame, unique: DataFrame, docs: DataFrame, similarity:
     codes = materialize(word_codes(docs, wanted), "near-lines", compression="zstd")
     # The distances are the work here, so the few pairs are dealt out evenly.
     both = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism * 4, "a", "b")
-    both = both.join(codes.toDF("a", "x", "odd_x"), "a").join(codes.toDF("b", "y", "odd_y"), "b")
+    both = both.join(codes.toDF("a", "x"), "a").join(codes.toDF("b", "y"), "b")
     both = both.withColumn("most", _edits(similarity, F.greatest(F.length("x"), F.length("y"))))
-    # An edit changes the parity of two classes at most, which rules out nearly all pairs that are not near.
-    both = both.where(F.bit_count(F.col("odd_x").bitwiseXOR(F.col("odd_y"))) <= 2 * F.col("most"))
     # Most others differ in very few words, and a distance costs in proportion to its limit.
     return both.where("levenshtein(x, y, most div 10) >= 0 or levenshtein(x, y, most) >= 0").select("a", "b")
 
 
 def near_groups(lines: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """``line, component`` for every line that is nearly equal to another one."""
-    pairs = materialize(proposed_pairs(materialize(shared_segments(docs, similarity), "segments")), "line-pairs")
+    def grouped(links: DataFrame) -> DataFrame:
+        return materialize(connected_components(links).withColumnRenamed("node", "line"), "line-groups")
+
+    members = materialize(shared_segments(docs, similarity), "segments")
     unique = lines.groupBy("line").agg(F.min("row").alias("row"))
-    links = materialize(confirmed(pairs, unique, docs, similarity), "line-links")
-    return materialize(connected_components(links).withColumnRenamed("node", "line"), "line-groups")
+    links = materialize(confirmed(materialize(proposed_pairs(members, similarity), "line-pairs"), unique, docs, similarity), "line-links")
+    groups = grouped(links)
+    left = materialize(pairs_between_groups(members, groups, similarity), "line-pairs")
+    if left.isEmpty():
+        return groups
+    more = materialize(confirmed(left, unique, docs, similarity), "line-links")
+    return groups if more.isEmpty() else grouped(links.union(more))
 
 
 def repeated_lines(

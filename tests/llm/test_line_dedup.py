@@ -79,6 +79,16 @@ def test_most_lines_with_a_tenth_of_their_words_edited_are_found(spark, kind):
         assert sum(got[i][1] for i in some) >= 0.9 * len(some)
 
 
+def test_near_lines_meet_among_many_that_begin_alike(spark):
+    # Each line shares its first half with all others, and only that half with its edited twin.
+    rows = []
+    for i in range(80):
+        words = ["all", "of", "these", "begin", "alike", *[f"w{i}x{j}" for j in range(5)]]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:7], "edited", *words[8:]]))]
+    got = kept(spark, rows)
+    assert {i for i, (_, removed) in got.items() if removed} == set(range(1, 160, 2))
+
+
 def word_edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
