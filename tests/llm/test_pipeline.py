@@ -73,3 +73,12 @@ def test_lines_of_earlier_documents_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     got = corpus_pipeline.drop_repeated_lines(spark, docs, "")
     assert {tuple(r) for r in got.collect()} == {rows[0], (3, "the third", 9), (4, "", 0), (5, None, None)}
+
+
+def test_near_lines_go_though_many_others_begin_alike(spark):
+    rows = []
+    for i in range(40):
+        words = ["all", "of", "these", "begin", "alike", *[f"w{i}x{j}" for j in range(5)]]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:7], "edited", *words[8:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.drop_repeated_lines(spark, docs, "").collect())) == rows[::2]
