@@ -107,7 +107,8 @@ def dirty_copies(
     * ``copy``: a share of the rows appears once more.
 
     Every cell and row has one draw, which tells from which rate on it is dirty. All copies are made while ``df`` is read
-    once. ``key`` must identify rows; rows that share one are altered alike.
+    once. ``key`` must identify rows; rows that share one are altered alike. Rows are dealt out by ``key`` before they are
+    copied, so the copies that a task counts don't grow with the size of a file.
     """
     types, k = {f.name: f.dataType for f in df.schema.fields}, quoted(key)
     draws = {("outlier", c): F.when(in_scope(quoted(c), types[c]), _uniform(seed, k, c, "pick")) for c in bounds}
@@ -124,7 +125,7 @@ def dirty_copies(
     replaced = {c: F.when(dirty["outlier", c], _outlier(*bounds[c], seed, k, c)).otherwise(quoted(c)) for c in bounds}
     replaced |= {c: F.when(dirty["unknown_value", c], F.lit(text)).otherwise(quoted(c)) for c, text in unknown.items()}
     times = F.when(dirty["copy", ""], F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
-    made = df.withColumn("_copy", F.explode(F.array(*copies))).withColumn("_time", F.explode(times))
+    made = df.repartition(k).withColumn("_copy", F.explode(F.array(*copies))).withColumn("_time", F.explode(times))
     return made.select("_copy.error_kind", "_copy.error_rate", *[replaced.get(c, quoted(c)).alias(c) for c in df.columns])
 
 
