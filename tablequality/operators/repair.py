@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +17,15 @@ def merge_versions(df: DataFrame, key: str, order: Column, usable: Mapping[str,
     ``order`` puts the versions in order, greatest newest, and ``usable`` has a condition for every column but ``key``. A
     cell is null in ``after`` where no version is usable. Keys are never null.
 
-    Each row is shuffled once. Only keys whose newest version lacks something, and which have others, are looked at again.
+    Each row is shuffled once, and all values of a key are found where its versions meet.
     """
-    newest = materialize(df.groupBy(key).agg(F.max_by(F.struct(*[quoted(c) for c in df.columns]), order).alias("row"), F.count("*").alias("n"))
-                         .select("row", "n"), "newest")
-    lacking = reduce(Column.__or__, (~F.coalesce(ok, F.lit(False)) for ok in usable.values()))
-    incomplete = newest.where("n > 1").select("row.*").where(lacking).select(key)
-    cells = [F.max_by(quoted(c), F.when(ok, order)).alias(c) for c, ok in usable.items()]
-    older = df.join(incomplete, key, "left_semi").groupBy(quoted(key).alias("key")).agg(F.struct(*cells).alias("older"))
-    # The conditions name plain columns, so they are applied before the rows become structs.
-    kept = newest.select("row.*").select(
-        F.struct(*[quoted(c) for c in df.columns]).alias("before"), F.struct(*[F.when(ok, quoted(c)).alias(c) for c, ok in usable.items()]).alias("good"))
-    joined = kept.join(older, F.col(f"before.`{key}`") == F.col("key"), "left")
-    after = [F.coalesce(F.col(f"good.`{c}`"), F.col(f"older.`{c}`")).alias(c) if c in usable else F.col(f"before.`{c}`").alias(c) for c in df.columns]
-    return joined.select("before", F.struct(*after).alias("after"))
+    newest = F.max_by(F.struct(*[quoted(c) for c in df.columns]), order).alias("before")
+    cells = [F.max_by(quoted(c), F.when(ok, order)).alias(f"c{i}") for i, (c, ok) in enumerate(usable.items())]
+    # Dealt out by key beforehand, versions meet without a copy of their order for every column being shuffled.
+    merged = df.repartition(quoted(key)).groupBy(quoted(key)).agg(newest, *cells)
+    found = {c: F.col(f"c{i}") for i, c in enumerate(usable)}
+    after = [found.get(c, F.col(f"before.`{c}`")).alias(c) for c in df.columns]
+    return materialize(merged.select("before", F.struct(*after).alias("after")), "versions", compression="zstd")
 
 
 def known_spellings(df: DataFrame, clean: DataFrame, columns: Sequence[str]) -> DataFrame:

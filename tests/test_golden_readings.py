@@ -10,7 +10,9 @@ from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tablequality.operators import repair
 from tablequality.plans.golden import build_golden_readings
 from tablequality.sources.store import job_folder
 from tablequality.sources.tables import CATEGORICAL, MEASURED, table_path
@@ -73,3 +75,16 @@ def test_repairing_again_changes_nothing(spark, sf0001, tmp_path):
     spark.read.parquet(table_path(sf0001, "trusted_readings")).write.parquet(table_path(str(tmp_path), "trusted_readings"))
     again = build_golden_readings(spark, str(tmp_path))
     assert again.exceptAll(golden).isEmpty() and golden.exceptAll(again).isEmpty()
+
+
+def test_versions_are_shuffled_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(repair, "materialize", lambda df, *args, **options: df)
+    rows = [(1, 1, 5.0, "a"), (1, 2, None, "b"), (1, 3, -1.0, None), (2, 1, None, None)]
+    df = spark.createDataFrame(rows, "id long, at long, v double, s string")
+    usable = {"at": F.col("at").isNotNull(), "v": F.col("v") >= 0, "s": F.col("s").isNotNull()}
+    merged = repair.merge_versions(df, "id", F.struct("at"), usable)
+    assert sorted(map(tuple, merged.select("after.*").collect())) == [(1, 3, 5.0, "b"), (2, 1, None, None)]
+    capsys.readouterr()
+    merged.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and "Join" not in plan
