@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablequality.functions.columns import quoted, row_keys, trim_white_space
 from tablequality.operators.consistency import COPIES, RecordConsistency
 from tablequality.plans.common import INCOMING_COLUMNS, incoming, incoming_with_position
-from tablequality.sources.store import BucketedTable, FileLog, job_folder, materialize
+from tablequality.sources.store import BucketedTable, FileLog, job_folder
 from tablequality.sources.tables import SCHEMAS, read_table
 
 SCORE_COLUMNS = ("subject", "a", "b", "x")
@@ -112,21 +112,24 @@ def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_order() -> Column:
-    """Orders the versions of a reading: by received_at (null oldest), then batch_id, then all other columns."""
+    """Orders the versions of a reading: by received_at (null oldest), then batch_id, then all other columns.
+
+    The order holds every column but ``reading_id`` under its name, so the greatest one is the latest version itself.
+    """
     rest = [c for c in INCOMING_COLUMNS if c not in ("reading_id", "received_at", "batch_id")]
-    return F.struct(F.col("received_at").isNotNull(), F.col("received_at"), F.col("batch_id"), *[F.col(c) for c in rest])
+    return F.struct(F.col("received_at").isNotNull().alias("received"), F.col("received_at"), F.col("batch_id"), *[F.col(c) for c in rest])
 
 
 def latest_per_reading(df: DataFrame) -> DataFrame:
     """One row per reading_id: latest received_at (null oldest), then greatest batch_id.
 
     Rows still tied are ordered by their remaining columns, so the result never
-    depends on partitioning. ``max_by`` is an ordinary aggregate with a partial
+    depends on partitioning. The maximum is an ordinary aggregate with a partial
     step, so a reading id sent many times costs one row per map task before
     the shuffle.
     """
-    latest = df.groupBy("reading_id").agg(F.max_by(F.struct(*INCOMING_COLUMNS), arrival_order()).alias("row"))
-    return latest.select("row.*")
+    latest = df.groupBy("reading_id").agg(F.max(arrival_order()).alias("row"))
+    return latest.select("reading_id", "row.*").select(*INCOMING_COLUMNS)
 
 
 #: Reading ids in one bucket of the curated table. Gateways number readings in the order of their time.
@@ -137,8 +140,8 @@ def upsert_curated_readings(spark: SparkSession, data_dir: str, ids_per_bucket:
     """Merge incoming readings into the curated table of current rows; the latest arrival wins.
 
     A run reads only the files that came since the last one, and rewrites only the buckets of reading ids that they
-    touch. The merge is a max over an order, so merging the same rows again, or in several slices, gives the same table,
-    and a run that stopped half-way is simply repeated.
+    touch. New and current rows are merged at once. The merge is a max over an order, so merging the same rows again, or
+    in several slices, gives the same table, and a run that stopped half-way is simply repeated.
     """
     folder = job_folder(spark, "curated_readings", data_dir)
     table = BucketedTable(spark, f"{folder}/table", SCHEMAS["incoming_readings"])
@@ -147,9 +150,8 @@ def upsert_curated_readings(spark: SparkSession, data_dir: str, ids_per_bucket:
     if files.isEmpty():
         return table.read()
     bucket = F.floor(F.col("reading_id") / ids_per_bucket)
-    latest = materialize(latest_per_reading(rows), "latest")
-    touched = {r[0] for r in latest.select(bucket).distinct().collect()}
-    table.replace(latest_per_reading(table.read(touched).unionByName(latest)), bucket)
+    touched = {r[0] for r in rows.select(bucket).distinct().collect()}
+    table.replace(latest_per_reading(table.read(touched).unionByName(rows)), bucket)
     merged.take_in(files)
     return table.read()
 

@@ -57,3 +57,11 @@ def test_a_run_that_stopped_before_its_end_is_repeated(spark, loads, monkeypatch
             upsert_curated_readings(spark, folder)
     add(lambda rows, middle: rows.where(F.col("reading_id") > middle))
     assert sorted(map(str, upsert_curated_readings(spark, folder).collect())) == as_merged_at_once(spark, folder)
+
+
+def test_latest_versions_are_shuffled_without_a_second_copy_of_their_columns(spark, sf0001, capsys):
+    latest = latest_per_reading(spark.read.parquet(f"{sf0001}/incoming_readings.parquet"))
+    capsys.readouterr()
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert "max(struct(" in plan and "max_by(" not in plan
