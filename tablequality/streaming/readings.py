@@ -134,7 +134,8 @@ def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     new = arrivals.withWatermark("arrived", COPIES_WITHIN).dropDuplicatesWithinWatermark(["reading_id"]).select("reading_id", F.lit(True).alias("new"))
 
     def write(batch: DataFrame, epoch: int) -> None:
-        first = batch.groupBy("reading_id").agg(F.min_by("row", "place").alias("row"), F.max("new").alias("new"))
+        # Dealt out by id first, rows are sorted in parts of the micro-batch, not a whole file at a time.
+        first = batch.repartition("reading_id").groupBy("reading_id").agg(F.min_by("row", "place").alias("row"), F.max("new").alias("new"))
         sink.append(first.where("new").select("row.*"), label=str(epoch))
 
     run_to_end(rows.unionByName(new, allowMissingColumns=True).writeStream.foreachBatch(write), f"{folder}/checkpoint")

@@ -66,3 +66,16 @@ def test_copies_in_later_runs_are_dropped(spark, growing):
     assert first < {tuple(r) for r in got.select("reading_id", "batch_id", "status").collect()}
     assert got.where("status = 'late copy'").count() == 0
     assert got.count() == got.select("reading_id").distinct().count() == spark.read.parquet(f"{folder}/incoming_readings.parquet").select("reading_id").distinct().count()
+
+
+def test_arrivals_are_dealt_out_before_they_are_sorted(spark, growing, monkeypatch, capsys):
+    append = streams.RunLog.append
+
+    def show(log, df, label=None):
+        df.explain()
+        return append(log, df, label)
+
+    monkeypatch.setattr(streams.RunLog, "append", show)
+    streams.stream_dedupe_readings(spark, growing[0])
+    plan = capsys.readouterr().out.split("== Physical Plan ==")[1]
+    assert 0 < plan.rfind("SortAggregate") < plan.find("REPARTITION_BY_COL")
