@@ -78,8 +78,9 @@ class ReadingProfile:
 
     def score(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Range, occurrence and duplicate rows of one quality report, or of one for each group."""
-        models = (self.ranges, self.occurrences, RecordConsistency().fit(df))
-        ranges, occurrences, copies = (model.score(df, list(by)).select(*by, *REPORT_COLUMNS) for model in models)
+        # The groups hold a copy of the table each, too much for a task to count before the shuffle.
+        scores = (self.ranges.score(df, list(by)), self.occurrences.score(df, list(by)), RecordConsistency().fit(df).score(df, list(by), combine=not by))
+        ranges, occurrences, copies = (score.select(*by, *REPORT_COLUMNS) for score in scores)
         return ranges.unionByName(occurrences).unionByName(copies)
 
 

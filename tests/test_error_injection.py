@@ -79,10 +79,9 @@ def test_the_curve_reads_the_readings_once_per_measure(spark, sf0001, capsys):
     assert len(scans_of(plan_of(one, capsys), "trusted_readings")) == len(scans_of(plan_of(many, capsys), "trusted_readings")) == 3
 
 
-def test_rows_are_dealt_out_before_they_are_copied(spark, capsys):
-    df = spark.createDataFrame([(i, float(i), "s") for i in range(50)], "id long, v double, s string")
-    copies = dirty_copies(df, (0.0, 0.1), {"v": (0.0, 50.0)}, {"s": "?"}, "id")
+def test_copies_are_dealt_out_before_they_are_counted(spark, sf0001, capsys):
+    curve = measure_response_curve(spark, sf0001, rates=(0.1,))
     capsys.readouterr()
-    copies.explain()
+    curve.explain()
     plan = capsys.readouterr().out
-    assert 0 < plan.find("Generate explode") < plan.find("REPARTITION_BY_COL")
+    assert 0 < plan.find("REPARTITION_BY_COL") < plan.rfind("Generate explode")
