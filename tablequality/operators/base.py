@@ -29,6 +29,16 @@ from pyspark.sql import types as T
 HIGHER = "higher-is-better"
 LOWER = "lower-is-better"
 TABLE = "table"
+#: Rows that a task sorts or groups at once; whole readings take some 100 MB.
+ROWS_IN_TASK = 500_000
+
+
+def tasks_for(df: DataFrame) -> int:
+    """Over how many tasks the rows of ``df`` are dealt so that each finds room for its part in memory.
+
+    Rows are counted for it, which reads no columns of a stored table.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_IN_TASK))
 
 
 class NotResolvedError(RuntimeError):

@@ -92,21 +92,21 @@ class DuplicateModel:
             raise ValueError(f"table lacks key columns {missing}")
         return [k.alias(f"_k{i}") for i, k in enumerate(row_keys([(quoted(c), dtypes[c]) for c in self.columns]))]
 
-    def group_sizes(self, df: DataFrame, by: Sequence[str] = (), combine: bool = True) -> DataFrame:
+    def group_sizes(self, df: DataFrame, by: Sequence[str] = (), combine: bool = True, tasks: int | None = None) -> DataFrame:
         """One row per distinct key (within ``by``) with its size in column ``_copies``.
 
         Copies are counted within each task before the shuffle, which needs memory for all its different keys. Without
-        ``combine`` they are shuffled first, which suits tables in which nearly all rows differ.
+        ``combine`` they are shuffled first, to so many ``tasks``, which suits tables in which nearly all rows differ.
         """
         if not combine:
             placed = df.select(*[quoted(c) for c in by], *self.keys(df))
-            return placed.repartition("_k0").groupBy(*[quoted(c) for c in placed.columns]).agg(F.count(F.lit(1)).alias(COPIES))
+            return placed.repartition(*([tasks] if tasks else []), "_k0").groupBy(*[quoted(c) for c in placed.columns]).agg(F.count(F.lit(1)).alias(COPIES))
         return df.groupBy(*[quoted(c) for c in by], *self.keys(df)).agg(F.count(F.lit(1)).alias(COPIES))
 
-    def score(self, df: DataFrame, by: str | Sequence[str] | None = None, combine: bool = True) -> DataFrame:
-        """Score frame with subject ``table``; with ``by``, one row per group. For ``combine``, see :meth:`group_sizes`."""
+    def score(self, df: DataFrame, by: str | Sequence[str] | None = None, combine: bool = True, tasks: int | None = None) -> DataFrame:
+        """Score frame with subject ``table``; with ``by``, one row per group. For the rest, see :meth:`group_sizes`."""
         by = as_list(by)
-        sizes = self.group_sizes(df, by, combine)
+        sizes = self.group_sizes(df, by, combine, tasks)
         by_cols = [quoted(c) for c in by]
         aggs = [F.sum(F.col(COPIES) - 1).alias("_a"), F.sum(COPIES).alias("_b")]
         grouped = sizes.groupBy(*by_cols).agg(*aggs) if by else sizes.agg(*aggs)

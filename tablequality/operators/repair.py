@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablequality.functions.columns import normalize_text, quoted
+from tablequality.operators.base import tasks_for
 from tablequality.sources.store import materialize
 
 
@@ -22,10 +23,10 @@ def merge_versions(df: DataFrame, key: str, order: Column, usable: Mapping[str,
     newest = F.max_by(F.struct(*[quoted(c) for c in df.columns]), order).alias("before")
     cells = [F.max_by(quoted(c), F.when(ok, order)).alias(f"c{i}") for i, (c, ok) in enumerate(usable.items())]
     # Dealt out by key beforehand, versions meet without a copy of their order for every column being shuffled.
-    merged = df.repartition(quoted(key)).groupBy(quoted(key)).agg(newest, *cells)
+    merged = df.repartition(tasks_for(df), quoted(key)).groupBy(quoted(key)).agg(newest, *cells)
     found = {c: F.col(f"c{i}") for i, c in enumerate(usable)}
     after = [found.get(c, F.col(f"before.`{c}`")).alias(c) for c in df.columns]
-    return materialize(merged.select("before", F.struct(*after).alias("after")), "versions", compression="zstd")
+    return merged.select("before", F.struct(*after).alias("after"))
 
 
 def known_spellings(df: DataFrame, clean: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,6 +55,22 @@ def respell(versions: DataFrame, spellings: DataFrame, columns: Sequence[str]) -
     return versions
 
 
+def with_replaced(versions: DataFrame, columns: Sequence[str], name: str = "replaced") -> DataFrame:
+    """The columns of ``after``, and in ``name`` the value in ``before`` of every cell that differs.
+
+    Few cells do, so this takes hardly more room than one version of each row. :func:`before_and_after` undoes it.
+    """
+    old = {c: F.col(f"before.`{c}`") for c in columns}
+    cells = [F.when(~old[c].eqNullSafe(F.col(f"after.`{c}`")), F.struct(old[c].alias("old"))).alias(c) for c in columns]
+    return versions.select("after.*", F.struct(*cells).alias(name))
+
+
+def before_and_after(df: DataFrame, columns: Sequence[str], name: str = "replaced") -> DataFrame:
+    """``before, after`` of a table made by :func:`with_replaced`."""
+    old = [F.when(F.col(f"{name}.`{c}`").isNull(), quoted(c)).otherwise(F.col(f"{name}.`{c}`.old")).alias(c) for c in columns]
+    return df.select(F.struct(*old).alias("before"), F.struct(*[quoted(c) for c in columns]).alias("after"))
+
+
 def changed_cells(columns: Sequence[str]) -> Column:
     """The cells in which ``after`` differs from ``before``, as texts: a list of ``column_name, old, new``."""
     cells = []

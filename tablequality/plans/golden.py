@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablequality.operators.repair import changed_cells, known_spellings, merge_versions, respell
+from tablequality.operators.base import tasks_for
+from tablequality.operators.repair import before_and_after, changed_cells, known_spellings, merge_versions, respell, with_replaced
 from tablequality.plans.common import INCOMING_COLUMNS, incoming, trusted
 from tablequality.plans.duplicates import arrival_order
 from tablequality.plans.reports import ReadingProfile
@@ -28,10 +29,10 @@ def build_golden_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     repaired = respell(versions, known_spellings(readings, clean, CATEGORICAL), CATEGORICAL)
 
     folder = f"{job_folder(spark, 'golden_readings', data_dir)}/{new_run_id()}"
-    table = write_table(repaired.select("after.*", changed_cells(INCOMING_COLUMNS).alias("changes")), f"{folder}/readings")
-    write_table(table.select("reading_id", F.inline("changes")), f"{folder}/changes")
-    golden = table.select(*INCOMING_COLUMNS)
-    stages = {"before": versions.select("before.*"), "after": golden}
-    scores = [profile.score(rows).withColumn("stage", F.lit(stage)) for stage, rows in stages.items()]
+    golden = write_table(with_replaced(repaired, INCOMING_COLUMNS), f"{folder}/readings")
+    stages = before_and_after(golden, INCOMING_COLUMNS)
+    write_table(stages.select("after.reading_id", F.inline(changed_cells(INCOMING_COLUMNS))), f"{folder}/changes")
+    tasks = tasks_for(golden)
+    scores = [profile.score(stages.select(f"{stage}.*"), tasks=tasks).withColumn("stage", F.lit(stage)) for stage in stages.columns]
     write_table(scores[0].unionByName(scores[1]), f"{folder}/scores")
-    return golden
+    return golden.select(*INCOMING_COLUMNS)

@@ -76,10 +76,14 @@ class ReadingProfile:
         occ = stored.where(F.col("measure") == ValueOccurrence.iso_id).select("subject", "value", "proportion")
         return cls(ranges, OccurrenceModel(CATEGORICAL, occ))
 
-    def score(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Range, occurrence and duplicate rows of one quality report, or of one for each group."""
+    def score(self, df: DataFrame, by: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
+        """Range, occurrence and duplicate rows of one quality report, or of one for each group.
+
+        With ``tasks``, rows are dealt over so many before copies are counted, which suits large tables with few copies.
+        """
         # The groups hold a copy of the table each, too much for a task to count before the shuffle.
-        scores = (self.ranges.score(df, list(by)), self.occurrences.score(df, list(by)), RecordConsistency().fit(df).score(df, list(by), combine=not by))
+        copies = RecordConsistency().fit(df).score(df, list(by), combine=not by and not tasks, tasks=tasks)
+        scores = (self.ranges.score(df, list(by)), self.occurrences.score(df, list(by)), copies)
         ranges, occurrences, copies = (score.select(*by, *REPORT_COLUMNS) for score in scores)
         return ranges.unionByName(occurrences).unionByName(copies)
 

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tablequality.operators import repair
+from tablequality.operators import base, repair
 from tablequality.plans.golden import build_golden_readings
 from tablequality.sources.store import job_folder
 from tablequality.sources.tables import CATEGORICAL, MEASURED, table_path
@@ -77,6 +77,21 @@ def test_repairing_again_changes_nothing(spark, sf0001, tmp_path):
     assert again.exceptAll(golden).isEmpty() and golden.exceptAll(again).isEmpty()
 
 
+def test_versions_are_dealt_over_more_tasks_the_more_there_are(spark, monkeypatch):
+    monkeypatch.setattr(base, "ROWS_IN_TASK", 10)
+    df = spark.range(200).selectExpr("id div 2 as id", "id as at", "'a' as s")
+    merged = repair.merge_versions(df, "id", F.struct("at"), {"at": F.lit(True), "s": F.lit(True)})
+    assert merged.count() == 100 and merged.rdd.getNumPartitions() == 20
+
+
+def test_replaced_values_are_kept_beside_the_new_ones(spark):
+    rows = [((1, None, [1]), (1, 2.5, [1])), ((2, float("nan"), None), (2, None, None)), ((3, 1.0, [2]), (3, 1.0, [3]))]
+    versions = spark.createDataFrame(rows, "before struct<id: int, x: double, l: array<int>>, after struct<id: int, x: double, l: array<int>>")
+    stored = repair.with_replaced(versions, ["id", "x", "l"])
+    assert [[c is not None for c in r["replaced"]] for r in stored.collect()] == [[False, True, False], [False, True, False], [False, False, True]]
+    assert str(repair.before_and_after(stored, ["id", "x", "l"]).collect()) == str(versions.collect())
+
+
 def test_versions_are_shuffled_once(spark, monkeypatch, capsys):
     monkeypatch.setattr(repair, "materialize", lambda df, *args, **options: df)
     rows = [(1, 1, 5.0, "a"), (1, 2, None, "b"), (1, 3, -1.0, None), (2, 1, None, None)]
