@@ -34,6 +34,20 @@ def number_rows(docs: DataFrame) -> tuple[DataFrame, str]:
     return materialize(docs.withColumn(name, F.monotonically_increasing_id()), "numbered", compression="zstd"), name
 
 
+def take_rows(docs: DataFrame, row: str, times: DataFrame) -> DataFrame:
+    """Each of the numbered ``docs`` as often as ``row, times`` says: once to three times, or not at all without a row there.
+
+    The times of 32 neighbours are packed into one number. So the table to join takes half a byte a document, and Spark
+    can send it to all tasks instead of shuffling the texts.
+    """
+    block, place = "shiftright({0}, 5)", "cast(2 * ({0} & 31) as int)"
+    bits = F.bit_or(F.expr(f"shiftleft(cast(times as bigint), {place.format('row')})"))
+    packed = materialize(times.groupBy(F.expr(block.format("row")).alias("block")).agg(bits.alias("bits")), "taken-rows")
+    found = docs.select(F.struct("*").alias("doc"), F.col(f"`{row}`").alias("row")).join(packed, F.expr(block.format("row")) == F.col("block"))
+    found = found.withColumn("times", F.expr(f"cast(shiftrightunsigned(bits, {place.format('row')}) & 3 as int)")).where("times > 0")
+    return found.select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model scores under one half.
 
@@ -66,8 +80,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     linked = link_similar(rows, row, width=5, percent=80).select(F.col(row).alias("row"), "component_id")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("text"), F.col(row).alias("row"))
     placed = linked.join(rows.select(F.col(row).alias("row"), place.alias("place")), "row")
-    firsts = materialize(placed.groupBy("component_id").agg(F.min("place")["row"].alias(row)).select(row), "firsts")
-    return rows.join(firsts, row, "left_semi").select(*docs.columns)
+    firsts = placed.groupBy("component_id").agg(F.min("place")["row"].alias("row"))
+    return take_rows(rows, row, firsts.select("row", F.lit(1).alias("times"))).select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -77,10 +91,9 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """
     rows, row = number_rows(docs)
     documents, mix = mix_sources(rows, row_col=row)
-    taken, count = mix.groupBy("row").agg(F.sum("words").alias("taken")), free_name(docs, "_times")
-    times = documents.join(taken, "row").select(F.col("row").alias(row), F.round(F.col("taken") / F.col("size")).cast("int").alias(count))
-    times = materialize(times.where(F.col(count) > 0), "times")
-    return rows.join(times, row).withColumn(count, F.explode(F.sequence(F.lit(1), F.col(count)))).select(*docs.columns)
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    times = documents.join(taken, "row").select("row", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    return take_rows(rows, row, times).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

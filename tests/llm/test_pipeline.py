@@ -38,6 +38,18 @@ def test_only_rows_that_resemble_another_go(spark):
     assert got == Counter(rows[1:5] + rows[7:])
 
 
+def test_rows_are_taken_without_shuffling_their_texts(spark, capsys):
+    docs = spark.range(0, 200, 1, 3).selectExpr("id", "'text' as text", "monotonically_increasing_id() as at")
+    docs = corpus_pipeline.materialize(docs, "numbered")
+    times = docs.selectExpr("at as row", "cast(id % 4 as int) as times").where("times > 0")
+    got = corpus_pipeline.take_rows(docs, "at", times)
+    assert Counter(r["id"] for r in got.collect()) == Counter({i: i % 4 for i in range(200) if i % 4})
+    capsys.readouterr()
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 @pytest.fixture
 def odd_docs(spark):
     """Documents with null and repeated ids and texts, and columns named like those the stages use."""
