@@ -137,10 +137,10 @@ def _edits(similarity: float, words: Column) -> Column:
     return F.floor(F.lit(1000 - round(1000 * similarity)) * words / 1000).cast("int")
 
 
-def _maybe_near(similarity: float) -> Column:
-    """Whether the lines ``x`` and ``y`` can be near, by their words and parities; an edit changes the parity of two classes at most."""
-    most = _edits(similarity, F.greatest("x.words", "y.words"))
-    return (F.abs(F.col("x.words") - F.col("y.words")) <= most) & (F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) <= 2 * most)
+def _maybe_near(similarity: float, x: Column, y: Column) -> Column:
+    """Whether two lines can be near, by their words and parities; an edit changes the parity of two classes at most."""
+    most = _edits(similarity, F.greatest(x["words"], y["words"]))
+    return (F.abs(x["words"] - y["words"]) <= most) & (F.bit_count(x["parity"].bitwiseXOR(y["parity"])) <= 2 * most)
 
 
 def _pairs(met: DataFrame) -> DataFrame:
@@ -152,14 +152,16 @@ def proposed_pairs(members: DataFrame, similarity: float) -> DataFrame:
 
     These are the most frequent line of the bucket and one picked by a hash.
     """
-    line = F.struct("line", "words", "parity")
+    line, x, y = F.struct("line", "words", "parity"), F.col("x"), F.col("y")
     buckets = members.groupBy("bucket").agg(
         F.max_by(line, F.struct("n", "line")).alias("first"), F.min_by(line, F.xxhash64("bucket", "line")).alias("second"), F.count("*").alias("lines"))
     met = members.select("bucket", line.alias("x")).join(buckets.where("lines > 1"), "bucket")
     small = met.where(F.col("lines") <= SMALL_BUCKET).select("bucket", "x")
-    every = small.join(members.select("bucket", line.alias("y")), "bucket").where("x.line < y.line")
-    some = met.where(F.col("lines") > SMALL_BUCKET).select("bucket", "x", F.explode(F.array("first", "second")).alias("y")).where("x.line != y.line")
-    return _pairs(every.union(some.select(every.columns)).where(_maybe_near(similarity)))
+    every = small.join(members.select("bucket", line.alias("y")), "bucket").where("x.line < y.line").where(_maybe_near(similarity, x, y))
+    # Most lines of a large bucket are like neither, so they are compared before any pair becomes a row.
+    near = F.filter(F.array("first", "second"), lambda other: (other["line"] != x["line"]) & _maybe_near(similarity, x, other))
+    some = met.where(F.col("lines") > SMALL_BUCKET).select("bucket", "x", F.explode(near).alias("y"))
+    return _pairs(every.union(some.select(every.columns)))
 
 
 def pairs_between_groups(members: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
@@ -177,7 +179,7 @@ def pairs_between_groups(members: DataFrame, groups: DataFrame, similarity: floa
     outside = placed.select("bucket", F.pmod(F.xxhash64("line"), "blocks").alias("block"), line.alias("x")).where("x.outside")
     whole = placed.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), line.alias("y"))
     met = outside.join(whole, ["bucket", "block"]).where("x.component != y.component and (x.line < y.line or not y.outside)")
-    return _pairs(met.where(_maybe_near(similarity)))
+    return _pairs(met.where(_maybe_near(similarity, F.col("x"), F.col("y"))))
 
 
 def word_codes(docs: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tablequality.llm.line_dedup import _edits, line_hashes, remove_repeated_lines
+from tablequality.llm.line_dedup import _edits, line_hashes, proposed_pairs, remove_repeated_lines
 from tests.llm.odd_texts import ODD_TEXTS
 
 
@@ -89,6 +89,17 @@ def test_near_lines_meet_among_many_that_begin_alike(spark):
     assert {i for i, (_, removed) in got.items() if removed} == set(range(1, 160, 2))
 
 
+def test_lines_unlike_the_first_of_a_large_bucket_make_no_rows(spark, capsys):
+    # Lengths are so far apart that only neighbours can be near.
+    members = spark.range(100).selectExpr("1L as bucket", "id as line", "10 * (id + 1) as words", "0L as parity", "id as n")
+    pairs = proposed_pairs(members, 0.9)
+    got = {tuple(r) for r in pairs.collect()}
+    assert (98, 99) in got and all(10 * (b - a) <= b + 1 for a, b in got)
+    capsys.readouterr()
+    pairs.explain()
+    assert "Generate explode(filter(" in capsys.readouterr().out
+
+
 def word_edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
