@@ -153,15 +153,20 @@ def proposed_pairs(members: DataFrame, similarity: float) -> DataFrame:
     These are the most frequent line of the bucket and one picked by a hash.
     """
     line, x, y = F.struct("line", "words", "parity"), F.col("x"), F.col("y")
-    buckets = members.groupBy("bucket").agg(
-        F.max_by(line, F.struct("n", "line")).alias("first"), F.min_by(line, F.xxhash64("bucket", "line")).alias("second"), F.count("*").alias("lines"))
-    met = members.select("bucket", line.alias("x")).join(buckets.where("lines > 1"), "bucket")
-    small = met.where(F.col("lines") <= SMALL_BUCKET).select("bucket", "x")
-    every = small.join(members.select("bucket", line.alias("y")), "bucket").where("x.line < y.line").where(_maybe_near(similarity, x, y))
+    # Most lines are alone in their bucket. Sizes tell before anything else is asked of it.
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("lines"))
+    small, large = (members.join(sizes.where(size).select("bucket"), "bucket")
+                    for size in (F.col("lines").between(2, SMALL_BUCKET), F.col("lines") > SMALL_BUCKET))
+    # Named after the join, the columns of both sides come from one shuffle.
+    side = lambda name: F.struct(f"{name}.line", f"{name}.words", f"{name}.parity").alias(name)
+    every = small.alias("x").join(members.alias("y"), F.expr("x.bucket = y.bucket and x.line < y.line"))
+    every = every.select(side("x"), side("y")).where(_maybe_near(similarity, x, y))
+    others = large.groupBy("bucket").agg(
+        F.max_by(line, F.struct("n", "line")).alias("first"), F.min_by(line, F.xxhash64("bucket", "line")).alias("second"))
     # Most lines of a large bucket are like neither, so they are compared before any pair becomes a row.
     near = F.filter(F.array("first", "second"), lambda other: (other["line"] != x["line"]) & _maybe_near(similarity, x, other))
-    some = met.where(F.col("lines") > SMALL_BUCKET).select("bucket", "x", F.explode(near).alias("y"))
-    return _pairs(every.union(some.select(every.columns)))
+    some = large.select("bucket", line.alias("x")).join(others, "bucket").select("x", F.explode(near).alias("y"))
+    return _pairs(every.union(some))
 
 
 def pairs_between_groups(members: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:

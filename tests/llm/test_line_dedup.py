@@ -100,6 +100,20 @@ def test_lines_unlike_the_first_of_a_large_bucket_make_no_rows(spark, capsys):
     assert "Generate explode(filter(" in capsys.readouterr().out
 
 
+def test_only_large_buckets_look_for_lines_that_meet_all_others(spark, capsys):
+    # Bucket 0 is large, buckets 1 to 40 have two lines each and all others one.
+    members = spark.range(400).selectExpr("if(id < 100, 0, if(id < 180, (id - 98) div 2, id)) as bucket", "id as line", "50L as words", "0L as parity", "id as n")
+    pairs = proposed_pairs(members, 0.9)
+    got = {tuple(r) for r in pairs.collect()}
+    assert {(a, b) for a, b in got if b >= 100} == {(a, a + 1) for a in range(100, 180, 2)}
+    assert 99 <= len([b for _, b in got if b < 100]) <= 2 * 100
+    capsys.readouterr()
+    pairs.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    # The sorting aggregate that picks them stands above the join that leaves large buckets only.
+    assert all("Join" in part for part in plan.split("partial_max_by")[1:])
+
+
 def word_edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
