@@ -7,129 +7,140 @@ segments, at least one more than the edits allowed, both from its beginning and
 end. So an edited line still has a segment in common with the original, in the same
 place, and lines that share one meet in a bucket.
 
-Most segments stand only once. A count-min sketch rules them out before anything is
-shuffled. All lines of a small bucket meet each other. Those of a large one first meet its
+Most segments stand in one line only and are dropped where they are first gathered. All
+lines of a small bucket meet each other. Those of a large one first meet its
 most frequent line and one picked at random, which connects most groups of variants. Then
 every two of its lines that are still in different groups meet. Lengths and parities of
 words drop most pairs at once, and an edit distance in words confirms the others. Every
 group of connected lines keeps its first occurrence, by document id and then line number.
 
-Words are split by numpy on Arrow batches: Spark's own string functions need most of the
-time for the split alone. The rest are DataFrame functions.
+All of it is DataFrame functions, so no text leaves the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablequality.llm.bit_filter import FILTER_BITS, bit_filter
 from tablequality.llm.graph import connected_components
-from tablequality.llm.passages import CELLS, maybe_repeated, repeated_keys
-from tablequality.llm.texts import Texts, mix, read_texts, run_hashes, sequence_hashes
 from tablequality.sources.store import materialize
 
-_FILTER_SHIFT = 64 - (FILTER_BITS - 1).bit_length()
 #: Lines in a bucket up to which all of them meet at once.
 SMALL_BUCKET = 32
 #: Lines of a large bucket that meet all its others in one group.
 BLOCK = 2048
+#: Most words in a segment.
+WIDEST = 8
+#: A filter has two to this power of cells at most, with 64 bits each.
+CELL_BITS = 18
+_ASCII_SIGNS = r"\p{ASCII}&&\P{Alnum}"
+#: Scripts from U+0800 on mostly write no spaces; U+2000 to U+303F are signs.
+_WORD_EACH = r"[\x{800}-\x{1FFF}\x{3040}-\x{10FFFF}]"
 
 
 def _row_key(id_col: Column, text: Column) -> Column:
     return F.xxhash64(id_col, text)
 
 
-def line_hashes(docs: DataFrame, min_words: int) -> DataFrame:
-    """``id, row, pos, line, words`` for every line of at least ``min_words`` words of ``id, text``.
+def _plain_words(line: Column) -> Column:
+    """The words of a line with one space between them.
 
-    ``row`` names a document and ``line`` the words of a line, both as hashes. The signs of a line without words count
-    as one word.
+    Characters from U+0800 on are a word each. A line of ASCII characters alone needs one quick replacement only.
     """
+    apart = F.regexp_replace(F.translate(line, ascii_uppercase, ascii_lowercase), _WORD_EACH, " $0 ")
+    return F.trim(F.when(_is_ascii(line), F.regexp_replace(F.lower(line), f"[{_ASCII_SIGNS}]+", " "))
+                  .otherwise(F.regexp_replace(apart, rf"[[{_ASCII_SIGNS}]\x{{2000}}-\x{{303F}}]+", " ")))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, part in read_texts(batch.column(2)):
-                words, begins, text, number = part.plain_words_by_line()
-                count = np.diff(np.append(begins, len(words)))
-                found = [c[count >= min_words] for c in (text, number, sequence_hashes(words, begins).view(np.int64), count)]
-                if min_words <= 1:
-                    signs, text, number = part.symbol_lines()
-                    found = [np.concatenate(c) for c in zip(found, [text, number, signs.view(np.int64), np.ones(len(signs), np.int64)])]
-                documents = pa.array(at + found[0])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(documents), batch.column(1).take(documents), *map(pa.array, found[1:])],
-                    ["id", "row", "pos", "line", "words"],
-                )
-
-    named = docs.select("id", _row_key(F.col("id"), F.col("text")).alias("row"), "text")
-    kind = docs.schema["id"].dataType.simpleString()
-    return named.mapInArrow(read, f"id {kind}, row long, pos long, line long, words long")
-
-
-def edits_allowed(words: np.ndarray, similarity: float) -> np.ndarray:
-    """The most edits between lines of which the longer has so many words, in whole numbers."""
-    return (1000 - round(1000 * similarity)) * words // 1000
 
+def _is_ascii(text: Column) -> Column:
+    return F.length(text) == F.octet_length(text)
 
-def segment_width(words: np.ndarray, similarity: float) -> np.ndarray:
-    """Words in a segment of a line: 0 if it may not be edited, else eight at most.
 
-    One more segment than edits fits into the shortest line with as many edits. Longer lines have no narrower segments.
+def _codes(plain: Column) -> Column:
+    """Two bytes for each word: one of the 27,000 characters from U+3400 in UTF-16, picked by the word's hash."""
+    code = lambda word: F.hex(F.pmod(F.hash(word), F.lit(27000)) + 0x3400)
+    return F.unhex(F.array_join(F.transform(F.split(plain, " "), code), ""))
+
+
+def _once(column: Column) -> Column:
+    """The column, for a ``select`` that computes it once: later filters are moved below a plain column and compute it again."""
+    return F.explode_outer(F.array(column))
+
+
+def line_hashes(docs: DataFrame, min_words: int) -> DataFrame:
+    """``id, row, pos, line, words, codes`` for every line of at least ``min_words`` words of ``id, text``.
+
+    ``row`` names a document and ``line`` the words of a line, both as hashes. ``codes`` has two bytes for each word. The
+    signs of a line without words count as one word.
     """
-    edits = edits_allowed(words, similarity)
-    shortest = edits * 1000 // max(1000 - round(1000 * similarity), 1)
-    return np.minimum(shortest // (edits + 1), 8)
+    raw = docs.select("id", _row_key(F.col("id"), F.col("text")).alias("row"), F.posexplode_outer(F.split("text", "\n")).alias("pos", "raw"))
+    lines = raw.select("id", "row", F.col("pos").cast("long").alias("pos"), "raw", _once(_plain_words(F.col("raw"))).alias("plain"))
+    signs = F.when(_is_ascii(F.col("raw")) & F.lit(min_words <= 1), F.trim(F.regexp_replace("raw", r"[ \t\x0B\f\r]+", " ")))
+    lines = lines.where((F.col("plain") != "") | (signs != ""))
+    line = F.xxhash64(F.when(F.col("plain") != "", F.col("plain")).otherwise(signs)).alias("line")
+    coded = lines.select("id", "row", "pos", line, _once(_codes(F.col("plain"))).alias("codes"))
+    words = F.shiftright(F.octet_length("codes"), 1).cast("long").alias("words")
+    return coded.select("id", "row", "pos", "line", words, "codes").where(F.col("words") >= min_words)
+
 
+def segment_width(words: Column, similarity: float) -> Column:
+    """Words in a segment of a line: 0 if it may not be edited, else ``WIDEST`` at most.
 
-def word_parities(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """For each run of words, whether the number of its words is odd in each of 64 classes of words."""
-    return np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), begins) if len(begins) else np.zeros(0, np.uint64)
+    One more segment than edits fits into the shortest line with as many edits. Longer lines have no narrower segments.
+    """
+    edits = _edits(similarity, words)
+    shortest = F.floor(edits * 1000 / max(1000 - round(1000 * similarity), 1))
+    return F.least(F.floor(shortest / (edits + 1)), F.lit(WIDEST)).cast("int")
 
 
-def line_segments(part: Texts, similarity: float) -> tuple[np.ndarray, ...]:
-    """The hash of each segment of the different lines of some texts that may be edited, and its line's hash, words and parities.
+def line_segments(lines: DataFrame, similarity: float) -> DataFrame:
+    """``bucket, line``: the hash of each segment of the lines that may be edited.
 
     A longer line may have wider segments, so each line also has those of the longest one that is near it.
     """
-    words, begins, _, _ = part.plain_words_by_line()
-    count = np.diff(np.append(begins, len(words)))
-    lines, first = np.unique(sequence_hashes(words, begins), return_index=True)
-    odd = word_parities(words, begins)[first]
-    begins, count = begins[first], count[first]
-    own, wider = segment_width(count, similarity), segment_width((count / max(similarity, 0.5)).astype(np.int64), similarity)
-    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for width in filter(None, np.union1d(own, wider).tolist()):
-        chosen = np.flatnonzero((own == width) | (wider == width))
-        number = count[chosen] // width
-        line = np.repeat(chosen, number)
-        place = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
-        hashes = run_hashes(words, width)
-        for side, at in enumerate((begins[line] + place * width, begins[line] + count[line] - (place + 1) * width)):
-            keys.append(mix(hashes[at] ^ mix((place * 32 + width * 2 + side).astype(np.uint64))))
-            owners.append(line)
-    owner = np.concatenate(owners)
-    return np.concatenate(keys), lines[owner], count[owner], odd[owner]
-
-
-def shared_segments(docs: DataFrame, similarity: float, cells: int = CELLS) -> DataFrame:
-    """``bucket, line, words, parity, n``: the lines with a segment that another line may have too, and in how many parts of the table each is."""
-    bits = repeated_keys(docs, lambda part: line_segments(part, similarity)[0], cells)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, part in read_texts(batch.column(1)):
-                found = line_segments(part, similarity)
-                again = maybe_repeated(found[0], shared.value)
-                yield pa.RecordBatch.from_arrays([pa.array(x[again].view(np.int64)) for x in found], ["bucket", "line", "words", "parity"])
-
-    chosen = docs.mapInArrow(choose, "bucket long, line long, words long, parity long")
-    return chosen.groupBy("bucket", "line").agg(F.first("words").alias("words"), F.first("parity").alias("parity"), F.count("*").alias("n"))
+    longest = F.floor(F.col("words") / max(similarity, 0.5))
+    widths = F.array_distinct(F.array(segment_width(F.col("words"), similarity), segment_width(longest, similarity)))
+    cut = lines.select("line", "words", "codes", _once(widths).alias("widths")).select("line", "words", "codes", F.explode("widths").alias("width"))
+    # Even numbers count segments from the beginning of the line, odd ones from its end.
+    hashes = F.expr("""transform(sequence(0, 2 * cast(words div width as int) - 1), i -> xxhash64(substring(codes,
+        cast(2 * if(i % 2 = 0, i div 2 * width, words - (i div 2 + 1) * width) as int) + 1, 2 * width), i, width))""")
+    return cut.where("width > 0 and words >= width").select(F.explode_outer(hashes).alias("bucket"), "line")
+
+
+def _cell(key: Column) -> Column:
+    return F.shiftrightunsigned(key, 64 - CELL_BITS)
+
+
+def _bit(key: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+
+
+def maybe_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``wanted``, and few others.
+
+    The keys are hashes. They set bits in a filter of bounded size, which Spark sends to all tasks, so that the rows stay
+    where they are.
+    """
+    cells = wanted.groupBy(_cell(F.col(key)).alias("cell")).agg(F.bit_or(_bit(F.col(key))).alias("bits"))
+    found = rows.join(F.broadcast(cells), _cell(F.col(key)) == F.col("cell"))
+    return found.where(F.col("bits").bitwiseAND(_bit(F.col(key))) != 0).select(*rows.columns)
+
+
+def shared_segments(lines: DataFrame, similarity: float) -> DataFrame:
+    """``bucket, line, n``: the lines with a segment that another line has too, and how often each stands in the table.
+
+    A few segments of one line only are among them.
+    """
+    each = line_segments(lines, similarity)
+    shared = each.groupBy("bucket").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least < most")
+    return maybe_among(each, "bucket", materialize(shared.select("bucket"), "shared-segments")).groupBy("bucket", "line").agg(F.count("*").alias("n"))
+
+
+def word_parities(text: Column) -> Column:
+    """Whether the number of characters, each of them a word, is odd in each of 64 classes."""
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), lambda odd, c: odd.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c).bitwiseAND(63))))
 
 
 def _edits(similarity: float, words: Column) -> Column:
@@ -187,61 +198,41 @@ def pairs_between_groups(members: DataFrame, groups: DataFrame, similarity: floa
     return _pairs(met.where(_maybe_near(similarity, F.col("x"), F.col("y"))))
 
 
-def word_codes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``line, codes`` for every ``line`` of ``wanted``, read from the document ``row``; ``codes`` has its words as one character each.
+def near_lines(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """``line, words, parity, text`` for every line of ``members``.
 
-    An edit distance over codes counts words, so long lines stay cheap. The character is one of the 27,000 from U+3400
-    that the word's hash picks. Filters of fixed size drop nearly all other documents and lines before the join.
+    ``text`` has one character for each word, so an edit distance counts words and long lines stay cheap.
     """
-    high = lambda c: F.shiftrightunsigned(c, _FILTER_SHIFT)
-    context = docs.sparkSession.sparkContext
-    shared, rows = (context.broadcast(bit_filter(wanted.select(high(c).alias("bit")))) for c in ("line", "row"))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bit = batch.column(1).to_numpy()
-            chosen = batch.filter(pa.array((rows.value[bit >> 3] >> (bit & 7) & 1).astype(bool)))
-            for _, part in read_texts(chosen.column(0)):
-                words, begins, _, _ = part.plain_words_by_line()
-                lines = sequence_hashes(words, begins)
-                at = (lines >> np.uint64(_FILTER_SHIFT)).astype(np.int64)
-                lines, first = np.unique(np.where(shared.value[at >> 3] >> (at & 7) & 1, lines, 0), return_index=True)
-                codes = (words % np.uint64(27000) + np.uint64(0x3400)).astype("<u2").tobytes().decode("utf-16-le")
-                ends = np.append(begins, len(words))
-                texts = [codes[ends[i]: ends[i + 1]] if line else "" for line, i in zip(lines, first)]
-                yield pa.RecordBatch.from_arrays([pa.array(lines.view(np.int64)), pa.array(texts, pa.string())], ["line", "codes"])
-
-    named = docs.select("text", high(_row_key(F.col("id"), F.col("text"))).alias("bit"))
-    coded = named.mapInArrow(read, "line long, codes string").where("codes != ''")
-    return coded.join(wanted, "line", "left_semi").dropDuplicates(["line"])
-
-
-def confirmed(pairs: DataFrame, unique: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    wanted = materialize(members.select("line").distinct(), "near-places")
+    found = maybe_among(lines.select("line", "words", "codes"), "line", wanted).join(wanted, "line", "left_semi").dropDuplicates(["line"])
+    coded = found.select("line", "words", _once(F.decode("codes", "UTF-16BE")).alias("text"))
+    return coded.select("line", "words", word_parities(F.col("text")).alias("parity"), "text")
+
+
+def confirmed(pairs: DataFrame, known: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` of lines that differ by edits of at most ``1 - similarity`` of the longer one's words."""
-    ends = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    wanted = materialize(unique.join(ends, "line").select("line", "row"), "near-places")
-    codes = materialize(word_codes(docs, wanted), "near-lines", compression="zstd")
     # The distances are the work here, so the few pairs are dealt out evenly.
     both = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism * 4, "a", "b")
-    both = both.join(codes.toDF("a", "x"), "a").join(codes.toDF("b", "y"), "b")
+    texts = known.select("line", "text")
+    both = both.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
     both = both.withColumn("most", _edits(similarity, F.greatest(F.length("x"), F.length("y"))))
     # Most others differ in very few words, and a distance costs in proportion to its limit.
     return both.where("levenshtein(x, y, most div 10) >= 0 or levenshtein(x, y, most) >= 0").select("a", "b")
 
 
-def near_groups(lines: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+def near_groups(lines: DataFrame, similarity: float) -> DataFrame:
     """``line, component`` for every line that is nearly equal to another one."""
     def grouped(links: DataFrame) -> DataFrame:
         return materialize(connected_components(links).withColumnRenamed("node", "line"), "line-groups")
 
-    members = materialize(shared_segments(docs, similarity), "segments")
-    unique = lines.groupBy("line").agg(F.min("row").alias("row"))
-    links = materialize(confirmed(materialize(proposed_pairs(members, similarity), "line-pairs"), unique, docs, similarity), "line-links")
+    found = materialize(shared_segments(lines, similarity), "segments")
+    known = materialize(near_lines(lines, found), "near-lines")
+    members = materialize(found.join(known.select("line", "words", "parity"), "line"), "segments")
+    links = materialize(confirmed(proposed_pairs(members, similarity), known, similarity), "line-links")
     groups = grouped(links)
-    left = materialize(pairs_between_groups(members, groups, similarity), "line-pairs")
-    if left.isEmpty():
-        return groups
-    more = materialize(confirmed(left, unique, docs, similarity), "line-links")
+    large = members.groupBy("bucket").agg(F.count("*").alias("lines")).where(F.col("lines") > SMALL_BUCKET)
+    large = materialize(members.join(large.select("bucket"), "bucket"), "large-buckets")
+    more = materialize(confirmed(pairs_between_groups(large, groups, similarity), known, similarity), "line-links")
     return groups if more.isEmpty() else grouped(links.union(more))
 
 
@@ -254,7 +245,7 @@ def repeated_lines(
     """
     slim = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     lines = materialize(line_hashes(slim, min_words), "lines")
-    groups = near_groups(lines, slim, similarity)
+    groups = near_groups(lines, similarity)
     # Most lines stand once and resemble no other; they need no place.
     again = lines.groupBy("line").agg(F.count("*").alias("n")).join(groups, "line", "left").where("n > 1 or component is not null")
     named = again.select("line", F.coalesce("component", "line").alias("component"))

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tablequality.llm.line_dedup import _edits, line_hashes, proposed_pairs, remove_repeated_lines
+from tablequality.llm.line_dedup import _edits, line_hashes, proposed_pairs, remove_repeated_lines, shared_segments
 from tests.llm.odd_texts import ODD_TEXTS
 
 
@@ -156,6 +156,20 @@ def test_lines_are_numbered_and_compared_by_words(spark):
     assert rows[1, 1] == rows[1, 3] == rows[4, 3] != rows[4, 0]
 
 
+def test_lines_are_read_without_python_workers(spark, capsys):
+    docs = spark.createDataFrame([(1, "Été a-B\n今日x\nété A b\n今 日 X\nÉTÉ a b\n。")], "id long, text string")
+    lines = line_hashes(docs, 1)
+    found = {r["pos"]: (r["line"], r["words"]) for r in lines.collect()}
+    # Only A-Z count as a-z, and characters of scripts without spaces are words.
+    assert set(found) == {0, 1, 2, 3, 4} and [found[i][1] for i in range(5)] == [3] * 5
+    assert found[1] == found[3] and len({found[i] for i in (0, 2, 4)}) == 3
+    capsys.readouterr()
+    segments = shared_segments(lines, 0.9)
+    for table in (lines, segments):
+        table.explain()
+    assert "Arrow" not in (plans := capsys.readouterr().out) and "Python" not in plans
+
+
 def test_variants_connect_through_each_other(spark):
     # Each text differs from the one before by a word, so the first and the last are too far apart to be linked directly.
     rng = random.Random(4)
