build_golden_readings: share scans and put versions in order once

Symptom: The job read the repaired table ten times after writing it, and spent most of its time merging versions.
Evidence: On 3,084,000 incoming readings, 47.3 million rows were read. Each of 13 columns compared a copy of the whole order, and texts were normalised row by row, since Spark moved that step below the removal of copies.
Fix: Both stages are scored from the same scans, which read only the columns they need. Versions are put in order once, each text is normalised once, and known texts come from the learned profile instead of two more scans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1942 -> 1207 s, shuffle 4.74 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 7.91 -> 4.03 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 268 -> 185 MB; at 6 GB of input CPU 8850 -> 6070 s, shuffle 28.76 -> 29.21 GB, spill 0.01 -> 0.00 GB, read 51.79 -> 26.06 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1845 -> 1208 s, shuffle 4.75 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 4.08 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -3,46 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablequality.functions.columns import normalize_text, quoted
-from tablequality.operators.base import tasks_for
+from tablequality.operators.base import join_on_keys, tasks_for
 from tablequality.sources.store import materialize
 
+_PLACE = "_place"
 
-def merge_versions(df: DataFrame, key: str, order: Column, usable: Mapping[str, Column]) -> DataFrame:
+
+def merge_versions(df: DataFrame, key: str, order: Column, usable: Mapping[str, Column], tasks: int | None = None) -> DataFrame:
     """One row ``before, after`` for each ``key``: its newest version, and the newest usable value of every column.
 
     ``order`` puts the versions in order, greatest newest, and ``usable`` has a condition for every column but ``key``. A
     cell is null in ``after`` where no version is usable. Keys are never null.
 
-    Each row is shuffled once, and all values of a key are found where its versions meet.
+    Each row is shuffled once, to one of ``tasks``, and all values of a key are found where its versions meet.
     """
-    newest = F.max_by(F.struct(*[quoted(c) for c in df.columns]), order).alias("before")
-    cells = [F.max_by(quoted(c), F.when(ok, order)).alias(f"c{i}") for i, (c, ok) in enumerate(usable.items())]
-    # Dealt out by key beforehand, versions meet without a copy of their order for every column being shuffled.
-    merged = df.repartition(tasks_for(df), quoted(key)).groupBy(quoted(key)).agg(newest, *cells)
+    # Versions are put in order once. Their places then tell which is newer, so no column needs a copy of the whole order.
+    placed = df.repartition(tasks or tasks_for(df), quoted(key)).sortWithinPartitions(quoted(key), order).withColumn(_PLACE, F.monotonically_increasing_id())
+    newest = F.max_by(F.struct(*[quoted(c) for c in df.columns]), _PLACE).alias("before")
+    cells = [F.max_by(quoted(c), F.when(ok, F.col(_PLACE))).alias(f"c{i}") for i, (c, ok) in enumerate(usable.items())]
+    merged = placed.groupBy(quoted(key)).agg(newest, *cells)
     found = {c: F.col(f"c{i}") for i, c in enumerate(usable)}
     after = [found.get(c, F.col(f"before.`{c}`")).alias(c) for c in df.columns]
     return merged.select("before", F.struct(*after).alias("after"))
 
 
-def known_spellings(df: DataFrame, clean: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How texts of ``df`` are written in the same column of ``clean``: ``subject, value, spelling``.
+def known_spellings(df: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How texts of ``df`` are written among the ``known`` ones of the same column: ``subject, value, spelling``.
 
-    Texts match without regard to case, width and surrounding white space. Of several matches, the least by code point is
-    taken. Texts that stand in ``clean`` as they are, and texts without a match, have no row.
+    ``known`` has a row ``subject, value`` for each text of a column. Texts match without regard to case, width and
+    surrounding white space. Of several matches, the least by code point is taken. Texts that are known as they are, and
+    texts without a match, have no row.
     """
-    def texts(rows: DataFrame) -> DataFrame:
-        cells = [F.struct(F.lit(c).alias("subject"), quoted(c).alias("value")) for c in columns]
-        return rows.select(F.inline(F.array(*cells))).where("value is not null").distinct()
-
-    known = texts(clean)
+    cells = [F.struct(F.lit(c).alias("subject"), quoted(c).alias("value")) for c in columns]
+    texts = df.select(F.inline(F.array(*cells))).where("value is not null").distinct()
     spellings = known.groupBy("subject", normalize_text("value").alias("key")).agg(F.min("value").alias("spelling"))
-    unknown = texts(df).join(known, ["subject", "value"], "left_anti").withColumn("key", normalize_text("value"))
-    return materialize(unknown.join(spellings, ["subject", "key"]).select("subject", "value", "spelling"), "spellings")
+    unknown = texts.join(known, ["subject", "value"], "left_anti").withColumn("key", normalize_text("value"))
+    # A plain join would first drop null keys, and for that normalise the text of every row instead of each text once.
+    return materialize(join_on_keys(unknown, spellings, ["subject", "key"]).select("subject", "value", "spelling"), "spellings")
 
 
 def respell(versions: DataFrame, spellings: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -67,10 +71,21 @@ def with_replaced(versions: DataFrame, columns: Sequence[str], name: str = "repl
 
 def before_and_after(df: DataFrame, columns: Sequence[str], name: str = "replaced") -> DataFrame:
     """``before, after`` of a table made by :func:`with_replaced`."""
-    old = [F.when(F.col(f"{name}.`{c}`").isNull(), quoted(c)).otherwise(F.col(f"{name}.`{c}`.old")).alias(c) for c in columns]
+    old = [value_before(c, name) for c in columns]
     return df.select(F.struct(*old).alias("before"), F.struct(*[quoted(c) for c in columns]).alias("after"))
 
 
+def value_before(column: str, name: str = "replaced") -> Column:
+    """The value that ``column`` had in ``before``, in a table made by :func:`with_replaced`."""
+    replaced = F.col(f"{name}.`{column}`")
+    return F.when(replaced.isNull(), quoted(column)).otherwise(replaced["old"]).alias(column)
+
+
+def has_replaced(columns: Sequence[str], name: str = "replaced") -> Column:
+    """Whether any cell differs in a row made by :func:`with_replaced`."""
+    return reduce(or_, [F.col(f"{name}.`{c}`").isNotNull() for c in columns])
+
+
 def changed_cells(columns: Sequence[str]) -> Column:
     """The cells in which ``after`` differs from ``before``, as texts: a list of ``column_name, old, new``."""
     cells = []

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablequality.operators.base import tasks_for
-from tablequality.operators.repair import before_and_after, changed_cells, known_spellings, merge_versions, respell, with_replaced
+from tablequality.operators.repair import before_and_after, changed_cells, has_replaced, known_spellings, merge_versions, respell, value_before, with_replaced
 from tablequality.plans.common import INCOMING_COLUMNS, incoming, trusted
 from tablequality.plans.duplicates import arrival_order
-from tablequality.plans.reports import ReadingProfile
+from tablequality.plans.reports import REPORT_COLUMNS, ReadingProfile
 from tablequality.sources.store import job_folder, new_run_id, write_table
 from tablequality.sources.tables import CATEGORICAL
 
@@ -22,17 +22,27 @@ def build_golden_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     version, and ``scores`` of the newest versions before and after the repair.
     """
     readings, clean = incoming(spark, data_dir), trusted(spark, data_dir)
-    profile = ReadingProfile.learn(clean)
+    profile, tasks = ReadingProfile.learn(clean), tasks_for(readings)
     usable = {c: F.col(c).isNotNull() for c in INCOMING_COLUMNS if c != "reading_id"}
     usable |= {c: ~outside for c, outside in profile.ranges.outside(readings).items()}
-    versions = merge_versions(readings, "reading_id", arrival_order(), usable)
-    repaired = respell(versions, known_spellings(readings, clean, CATEGORICAL), CATEGORICAL)
+    versions = merge_versions(readings, "reading_id", arrival_order(), usable, tasks)
+    # The learned proportions name every text of the trusted readings.
+    spellings = known_spellings(readings, profile.occurrences.profile.select("subject", "value"), CATEGORICAL)
 
     folder = f"{job_folder(spark, 'golden_readings', data_dir)}/{new_run_id()}"
-    golden = write_table(with_replaced(repaired, INCOMING_COLUMNS), f"{folder}/readings")
-    stages = before_and_after(golden, INCOMING_COLUMNS)
-    write_table(stages.select("after.reading_id", F.inline(changed_cells(INCOMING_COLUMNS))), f"{folder}/changes")
-    tasks = tasks_for(golden)
-    scores = [profile.score(stages.select(f"{stage}.*"), tasks=tasks).withColumn("stage", F.lit(stage)) for stage in stages.columns]
-    write_table(scores[0].unionByName(scores[1]), f"{folder}/scores")
+    golden = write_table(with_replaced(respell(versions, spellings, CATEGORICAL), INCOMING_COLUMNS), f"{folder}/readings")
+    changed = before_and_after(golden.where(has_replaced(INCOMING_COLUMNS)), INCOMING_COLUMNS)
+    write_table(changed.select("after.reading_id", F.inline(changed_cells(INCOMING_COLUMNS))), f"{folder}/changes")
+    write_table(score_stages(profile, golden, tasks), f"{folder}/scores")
     return golden.select(*INCOMING_COLUMNS)
+
+
+def score_stages(profile: ReadingProfile, golden: DataFrame, tasks: int) -> DataFrame:
+    """Scores of the newest versions, in ``stage`` before, and of the repaired readings, in ``stage`` after, from the same scans."""
+    each = F.explode(F.array(F.lit(False), F.lit(True))).alias("repaired")
+    stage = F.when(F.col("repaired"), "after").otherwise("before").alias("stage")
+    if golden.isEmpty():  # there is nothing to group, and yet each subject has its scores
+        return profile.score(golden.select(*INCOMING_COLUMNS), tasks=tasks).select("*", each).select(*REPORT_COLUMNS, stage)
+    cells = [F.when(F.col("repaired"), F.col(c)).otherwise(value_before(c)).alias(c) for c in INCOMING_COLUMNS]
+    rows = golden.select("*", each).select("repaired", *cells)
+    return profile.score(rows, ["repaired"], 2 * tasks).select(*REPORT_COLUMNS, stage)

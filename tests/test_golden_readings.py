@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+import re
 import unicodedata
 from itertools import groupby
 
@@ -13,7 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablequality.operators import base, repair
-from tablequality.plans.golden import build_golden_readings
+from tablequality.plans.common import INCOMING_COLUMNS, trusted
+from tablequality.plans.golden import build_golden_readings, score_stages
+from tablequality.plans.reports import REPORT_COLUMNS, ReadingProfile
 from tablequality.sources.store import job_folder
 from tablequality.sources.tables import CATEGORICAL, MEASURED, table_path
 from tests.compare import normalize
@@ -103,3 +106,51 @@ def test_versions_are_shuffled_once(spark, monkeypatch, capsys):
     merged.explain()
     plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_versions_are_put_in_order_once(spark, capsys):
+    df = spark.range(9).selectExpr("id div 3 as id", "id as at", "if(id % 2 = 0, 'a', null) as s")
+    merged = repair.merge_versions(df, "id", F.struct("at", "s"), {"at": F.lit(True), "s": F.col("s").isNotNull()})
+    assert sorted(tuple(r["after"]) for r in merged.collect()) == [(0, 2, "a"), (1, 5, "a"), (2, 8, "a")]
+    capsys.readouterr()
+    merged.explain()
+    plan = capsys.readouterr().out
+    assert "struct(at" in plan.split("Sort [")[1] and not any("struct(at" in line for line in plan.splitlines() if "max_by" in line)
+
+
+def test_each_text_is_normalised_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(repair, "materialize", lambda df, *args, **options: df)
+    df = spark.createDataFrame([("Mill ",), ("mill",), (None,), ("other",)], "site string").repartition(2)
+    known = spark.createDataFrame([("site", "mill"), ("site", "MILL"), ("site", "depot")], "subject string, value string")
+    spellings = repair.known_spellings(df, known, ["site"])
+    assert [tuple(r) for r in spellings.collect()] == [("site", "Mill ", "MILL")]
+    capsys.readouterr()
+    spellings.explain()
+    # Once for the known texts and once for the others, after copies of a text are gone.
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("ArrowEvalPython") == 2
+
+
+def test_both_stages_are_scored_from_the_same_scans(spark, sf0001, capsys):
+    build_golden_readings(spark, sf0001)
+    folder = max(glob.glob(f"{job_folder(spark, 'golden_readings', sf0001).removeprefix('file:')}/*"))
+    golden, profile = spark.read.parquet(f"{folder}/readings"), ReadingProfile.learn(trusted(spark, sf0001))
+    scores = score_stages(profile, golden, 2)
+    values = lambda df: sorted((r["measure"], r["subject"], r["a"], pytest.approx(r["b"]), pytest.approx(r["x"])) for r in df.collect())
+    for stage in ("before", "after"):
+        alone = profile.score(repair.before_and_after(golden, INCOMING_COLUMNS).select(f"{stage}.*"))
+        assert values(scores.where(F.col("stage") == stage)) == values(alone)
+    capsys.readouterr()
+    scores.explain()
+    scans = re.findall(r"FileScan parquet \[(.*replaced)#", re.sub(r"(\w)#\d+L?,", r"\1,", capsys.readouterr().out))
+    assert set(scans) == {",".join([*columns, "replaced"]) for columns in (MEASURED, CATEGORICAL, INCOMING_COLUMNS)}
+
+
+def test_a_table_without_readings_has_scores(spark, sf0001, tmp_path):
+    for table, rows in (("trusted_readings", None), ("incoming_readings", 0)):
+        df = spark.read.parquet(table_path(sf0001, table))
+        (df if rows is None else df.limit(rows)).write.parquet(table_path(str(tmp_path), table))
+    assert build_golden_readings(spark, str(tmp_path)).isEmpty()
+    folder = max(glob.glob(f"{job_folder(spark, 'golden_readings', str(tmp_path)).removeprefix('file:')}/*"))
+    scores = spark.read.parquet(f"{folder}/scores")
+    assert scores.columns == [*REPORT_COLUMNS, "stage"]
+    assert [r["count"] for r in scores.where("b = 0 and x is null").groupBy("stage").count().collect()] == [7, 7]
