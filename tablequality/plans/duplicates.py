upsert_curated_readings: shuffle each row once, to the task that writes its bucket

Symptom: Merging 75 MB of stored readings shuffled 547 MB.
Evidence: Rows were shuffled by reading to be merged (286 MB), and the merged rows again by bucket to be written (261 MB).
Fix: All versions of a reading lie in the same bucket, so rows are dealt out by bucket and merged by the task that writes it. Buckets with many copies of their readings are still merged first, so a reading sent very often doesn't fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 610 -> 624 s, shuffle 5.58 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.73 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 2561 -> 2744 s, shuffle 33.72 -> 15.66 GB, spill 0.00 -> 0.00 GB, read 10.99 -> 15.07 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 623 -> 680 s, shuffle 5.58 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.75 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 705 -> 671 MB.

@@ -8,6 +8,8 @@ other copies are joined back to the rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,28 +122,32 @@ def arrival_order() -> Column:
     return F.struct(F.col("received_at").isNotNull().alias("received"), F.col("received_at"), F.col("batch_id"), *[F.col(c) for c in rest])
 
 
-def latest_per_reading(df: DataFrame) -> DataFrame:
+def latest_per_reading(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per reading_id: latest received_at (null oldest), then greatest batch_id.
 
     Rows still tied are ordered by their remaining columns, so the result never
     depends on partitioning. The maximum is an ordinary aggregate with a partial
     step, so a reading id sent many times costs one row per map task before
-    the shuffle.
+    the shuffle. ``within`` names columns that are the same in all versions of a
+    reading. They are kept, and rows already dealt out by them stay where they are.
     """
-    latest = df.groupBy("reading_id").agg(F.max(arrival_order()).alias("row"))
-    return latest.select("reading_id", "row.*").select(*INCOMING_COLUMNS)
+    latest = df.groupBy(*within, "reading_id").agg(F.max(arrival_order()).alias("row"))
+    return latest.select(*within, "reading_id", "row.*").select(*INCOMING_COLUMNS, *within)
 
 
 #: Reading ids in one bucket of the curated table. Gateways number readings in the order of their time.
 IDS_PER_BUCKET = 1_000_000
+#: Rows for each reading of a bucket, beyond which copies are merged before the rows go to the one task of their bucket.
+MOST_COPIES = 1.25
 
 
 def upsert_curated_readings(spark: SparkSession, data_dir: str, ids_per_bucket: int = IDS_PER_BUCKET) -> DataFrame:
     """Merge incoming readings into the curated table of current rows; the latest arrival wins.
 
     A run reads only the files that came since the last one, and rewrites only the buckets of reading ids that they
-    touch. New and current rows are merged at once. The merge is a max over an order, so merging the same rows again, or
-    in several slices, gives the same table, and a run that stopped half-way is simply repeated.
+    touch. New and current rows are merged at once, in the tasks that write their buckets. The merge is a max over an
+    order, so merging the same rows again, or in several slices, gives the same table, and a run that stopped half-way is
+    simply repeated.
     """
     folder = job_folder(spark, "curated_readings", data_dir)
     table = BucketedTable(spark, f"{folder}/table", SCHEMAS["incoming_readings"])
@@ -150,8 +156,13 @@ def upsert_curated_readings(spark: SparkSession, data_dir: str, ids_per_bucket:
     if files.isEmpty():
         return table.read()
     bucket = F.floor(F.col("reading_id") / ids_per_bucket)
-    touched = {r[0] for r in rows.select(bucket).distinct().collect()}
-    table.replace(latest_per_reading(table.read(touched).unionByName(rows)), bucket)
+    count = F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("reading_id").alias("readings")
+    touched = {r["bucket"]: r["rows"] / r["readings"] for r in rows.groupBy(bucket.alias("bucket")).agg(*count).collect()}
+    if crowded := [b for b, copies in touched.items() if copies > MOST_COPIES]:
+        rows = rows.where(~bucket.isin(crowded)).unionByName(latest_per_reading(rows.where(bucket.isin(crowded))))
+    # Hashes put some buckets into the same task, but only few if there are more tasks than buckets.
+    placed = table.read(set(touched)).unionByName(rows).withColumn("bucket", bucket).repartition(4 * len(touched), "bucket")
+    table.replace(latest_per_reading(placed, ["bucket"]))
     merged.take_in(files)
     return table.read()
 

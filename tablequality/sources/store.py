@@ -25,7 +25,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -204,11 +204,14 @@ class BucketedTable:
         paths = [folder for bucket, folder in self.folders().items() if buckets is None or bucket in buckets]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
-    def replace(self, df: DataFrame, bucket: Column) -> None:
-        """Put the rows of ``df`` in place of all rows of the buckets they lie in, one file for each bucket."""
+    def replace(self, df: DataFrame) -> None:
+        """Put the rows of ``df`` in place of all rows of the buckets that they name in their column ``bucket``.
+
+        Rows that were dealt out by ``bucket`` beforehand make one file for each bucket.
+        """
         folder = new_run_id()
-        rows = df.select(*[F.col(f"`{f.name}`") for f in self.schema.fields], bucket.cast("long").alias("bucket"))
-        rows.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.path}/data/{folder}")
+        rows = df.select(*[F.col(f"`{f.name}`") for f in self.schema.fields], "bucket")
+        rows.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.path}/data/{folder}")
         written = self.spark.read.parquet(f"{self.path}/data/{folder}").select(F.col("bucket").cast("long").alias("bucket")).distinct()
         self.log.append(written.withColumn("folder", F.lit(folder)))
 

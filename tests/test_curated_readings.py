@@ -7,6 +7,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from tablequality.plans import duplicates
 from tablequality.plans.duplicates import latest_per_reading, upsert_curated_readings
 from tablequality.sources.store import job_folder
 
@@ -65,3 +66,23 @@ def test_latest_versions_are_shuffled_without_a_second_copy_of_their_columns(spa
     latest.explain()
     plan = capsys.readouterr().out
     assert "max(struct(" in plan and "max_by(" not in plan
+
+
+def test_rows_dealt_out_by_bucket_are_merged_without_another_shuffle(spark, sf0001, capsys):
+    rows = spark.read.parquet(f"{sf0001}/incoming_readings.parquet").withColumn("bucket", F.expr("reading_id div 2000"))
+    latest = latest_per_reading(rows.repartition(3, "bucket"), ["bucket"])
+    assert sorted(map(str, latest.drop("bucket").collect())) == sorted(map(str, latest_per_reading(rows).collect()))
+    capsys.readouterr()
+    latest.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("Exchange") == 1
+
+
+def test_copies_of_a_reading_sent_very_often_are_merged_before_they_meet(spark, loads, monkeypatch):
+    folder, add = loads
+    often = lambda rows, middle: rows.orderBy("reading_id").limit(1).crossJoin(spark.range(5000).withColumnRenamed("id", "copy"))
+    add(lambda rows, middle: often(rows, middle).withColumn("batch_id", F.col("batch_id") + F.col("copy")).drop("copy"))
+    merges = []
+    monkeypatch.setattr(duplicates, "latest_per_reading", lambda df, *within: merges.append(df.count()) or latest_per_reading(df, *within))
+    assert sorted(map(str, upsert_curated_readings(spark, folder, ids_per_bucket=2000).collect())) == as_merged_at_once(spark, folder)
+    crowded, placed = merges
+    assert crowded > 5000 and placed < spark.read.parquet(f"{folder}/incoming_readings.parquet").count() - 4900
