score_settling_by_day: shuffle each reading once, without columns that scores don't need

Symptom: Scoring 107 MB of stored readings shuffled 643 MB.
Evidence: Versions were shuffled to find the latest for each wait (315 MB), then again for a window over the waits (328 MB). Each carried all columns, to break ties, and its measured values a second time.
Fix: One aggregate finds the latest version that each wait is the first to know, and the greatest of those so far replaces the window. The order ends with the measured columns, since versions tied up to there score the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 648 -> 415 s, shuffle 6.71 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.88 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 3312 -> 1591 s, shuffle 40.76 -> 8.85 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 5.27 GB, longest task 55 -> 26 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 726 -> 418 s, shuffle 6.69 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.88 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -113,12 +113,15 @@ def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.where(F.col("copies") > 1).select("reading_id", "batch_id", "received_at", "copies")
 
 
-def arrival_order() -> Column:
+def arrival_order(needed: Sequence[str] = ()) -> Column:
     """Orders the versions of a reading: by received_at (null oldest), then batch_id, then all other columns.
 
-    The order holds every column but ``reading_id`` under its name, so the greatest one is the latest version itself.
+    The order holds every column but ``reading_id`` under its name, so the greatest one is the latest version itself. If only
+    some columns are ``needed`` of it, the order ends with the last of them: versions tied up to there agree in all of them.
     """
     rest = [c for c in INCOMING_COLUMNS if c not in ("reading_id", "received_at", "batch_id")]
+    if needed:
+        rest = rest[: 1 + max(rest.index(c) for c in needed)]
     return F.struct(F.col("received_at").isNotNull().alias("received"), F.col("received_at"), F.col("batch_id"), *[F.col(c) for c in rest])
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablequality.plans.common import incoming, learned_ranges
@@ -21,19 +21,19 @@ def score_settling_by_day(spark: SparkSession, data_dir: str, waits: Sequence[in
     A score counts the readings received by then, each in the version that was the latest. Readings without an arrival
     time are never known. Every day has a row for each wait, also while nothing is known of it.
 
-    Each reading is shuffled once for every wait that first knows a version of it, which is once for nearly all of them.
+    Each reading is shuffled once, with its latest version of those that each wait is the first to know.
     """
-    every = F.array(*[F.lit(w) for w in sorted(waits)])
+    waits = sorted(waits)
+    every = F.array(*[F.lit(w) for w in waits])
     rows = incoming(spark, data_dir).withColumn("day", F.to_date("ts")).where("day is not null")
     known_after = lambda wait: F.col("received_at") < F.date_add("day", wait + 1).cast("timestamp_ntz")
     first = F.get(F.filter(every, known_after), F.lit(0))
-    versions = rows.withColumn("wait", first).where("wait is not null").groupBy("day", "reading_id", "wait").agg(
-        F.max(F.struct(arrival_order().alias("place"), F.struct(*MEASURED).alias("cells"))).alias("version")
-    )
-    reading = Window.partitionBy("day", "reading_id").orderBy("wait")
-    latest = versions.select("day", "wait", F.max("version").over(reading)["cells"].alias("cells"), F.lead("wait").over(reading).alias("until"))
-    lasting = F.filter(every, lambda wait: (wait >= F.col("wait")) & (F.col("until").isNull() | (wait < F.col("until"))))
-    stood = latest.select("day", F.explode(lasting).alias("wait_days"), "cells.*")
+    new = [F.max(F.when(F.col("wait") == w, arrival_order(MEASURED))).alias(f"new{w}") for w in waits]
+    versions = rows.withColumn("wait", first).where("wait is not null").groupBy("day", "reading_id").agg(*new)
+    # What stood after a wait is the latest of all versions known by then. The first is named twice, as one alone has no greatest.
+    latest = versions.select("day", *[F.greatest(f"new{waits[0]}", *[f"new{v}" for v in waits if v <= w]).alias(f"latest{w}") for w in waits])
+    cells = [F.struct(F.lit(w).alias("wait_days"), *[F.col(f"latest{w}.{c}") for c in MEASURED]) for w in waits]
+    stood = latest.select("day", F.inline(F.array(*cells)))
     # A row without cells keeps the days and waits of which nothing is known.
     nothing = rows.select("day").distinct().select("day", F.explode(every).alias("wait_days"), *[F.lit(None).cast("double").alias(c) for c in MEASURED])
     scores = learned_ranges(spark, data_dir).score(stood.unionByName(nothing), by=["day", "wait_days"])
